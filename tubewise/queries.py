@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tubewise.functions.clock import clean_clock, clock_seconds, day_key, display_time
 from tubewise.functions.equipment import keep_model, normalize_equipment
 from tubewise.functions.text import lookup
+from tubewise.operators import enrich, reports, runs, windows
 from tubewise.operators import readings as rd
-from tubewise.operators import runs
 from tubewise.operators.ordered import block_width
 from tubewise.operators.parse import parse_messages as parse_values
 from tubewise.schema import READING_COLUMNS, TRANSITION_COLUMNS
@@ -143,3 +143,134 @@ def cycle_times(spark: SparkSession, folder: str) -> DataFrame:
 def cycle_times_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Cycle times with true clock seconds, run time in seconds, tube in the row key and missing counters skipped."""
     return runs.cycle_rows(cycles_with_reasons(spark, folder, corrected=True))
+
+
+# ---------------------------------------------------------------- reports
+
+def _readings(spark: SparkSession, folder: str, profile: str = rd.CYCLE) -> DataFrame:
+    """Accepted readings with ingest_ts, copies of a landed record included."""
+    return rd.accepted(readings_with_reasons(spark, folder, profile))
+
+
+def _distinct_readings(spark: SparkSession, folder: str, profile: str = rd.CYCLE) -> DataFrame:
+    return _readings(spark, folder, profile).dropDuplicates(["seq", "prefix"])
+
+
+def cycle_time_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cycle-time statistics per machine tube."""
+    return reports.cycle_time_daily_stats(cycle_times(spark, folder))
+
+
+def recipe_cycle_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle-time statistics per recipe across all machines."""
+    return reports.recipe_cycle_stats(cycle_times(spark, folder))
+
+
+def cycle_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of cycle time per recipe."""
+    return reports.cycle_time_quantiles(cycle_times(spark, folder))
+
+
+def boat_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tubes each boat ran in and when, from the cycle rows."""
+    return reports.boat_run_history(cycle_times(spark, folder))
+
+
+def tube_runs_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tube and day, how often the run counter rose and fell."""
+    return reports.tube_runs_daily(transitions_frame(spark, folder))
+
+
+def sensor_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly gas-sensor means per tube, ignoring missing-value sentinels."""
+    return reports.sensor_hourly_profile(_distinct_readings(spark, folder))
+
+
+def sensor_sentinel_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts of missing-value sentinels per machine."""
+    return reports.sensor_sentinel_report(_distinct_readings(spark, folder))
+
+
+def sensor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentiles of bubbler temperature per tube."""
+    return reports.sensor_quantiles(_distinct_readings(spark, folder))
+
+
+def approx_distinct_boats_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct boats seen per day."""
+    return reports.approx_distinct_boats_daily(_readings(spark, folder))
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and readings the cycle job sets aside, counted by reason."""
+    readings_all, message_rejects = rd.extract(messages(spark, folder))
+    rejects = message_rejects.unionByName(rd.rejected(readings_all))
+    return reports.quarantine_counts(rejects)
+
+
+def _message_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct messages with model, equipment id and raw clock; model null when unparsable."""
+    m = messages(spark, folder)
+    f = F.col("fields")
+    eqp, _ = normalize_equipment(rd.model_of(f))
+    return m.select(
+        "seq", "kafka_partition", "ingest_ts", "value", F.col("fields").isNotNull().alias("parsed"),
+        rd.model_of(f).alias("model"), eqp.alias("eqp_id"), lookup(f, rd.CLOCK_KEY).alias("raw_clock"),
+    )
+
+
+def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How late furnace messages arrive behind their machine clock, per machine and arrival day."""
+    m = _message_columns(spark, folder).filter(keep_model(F.col("model")))
+    return reports.late_message_report(m)
+
+
+def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated landings and redeliveries per raw model."""
+    raw = parse_values(tables.furnace_messages(spark, folder))
+    return reports.duplicate_message_report(raw.select("seq", "value", rd.model_of(F.col("fields")).alias("model")))
+
+
+def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, models, bytes and ingest range per topic partition."""
+    return reports.partition_load(_message_columns(spark, folder))
+
+
+def busiest_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten models sending the most messages, with their share."""
+    return reports.busiest_models(_message_columns(spark, folder))
+
+
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings with event time, lag behind arrival, and a flag when the lag exceeds 3 s."""
+    return reports.late_readings(_distinct_readings(spark, folder))
+
+
+def clean_key_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw key name with its two column-safe renderings and message count."""
+    return reports.clean_key_names(parse_messages(spark, folder))
+
+
+def sliding_min_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tube and sliding hour window (by arrival time): the reading with the lowest run counter."""
+    return windows.sliding_min_run(_readings(spark, folder, rd.MONITOR))
+
+
+def sliding_run_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tube, run counter and sliding hour window: the earliest reading by machine time."""
+    return windows.sliding_run_start(_readings(spark, folder))
+
+
+def earliest_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that are the first, or earlier than all before, for their tube and run counter."""
+    return windows.earliest_updates(_readings(spark, folder), seq_block_width(spark, folder))
+
+
+def attach_standard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's equipment ST constant (null when the equipment is not listed)."""
+    return enrich.attach_standard(_distinct_readings(spark, folder), tables.equipment_standards(spark, folder))
+
+
+def unknown_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment that reports readings but has no ST constant."""
+    return enrich.unknown_equipment(_distinct_readings(spark, folder), tables.equipment_standards(spark, folder))
