@@ -71,3 +71,27 @@ def with_previous(
         "_local_prev", "_block_last", "_carry"
     )
 
+
+
+def global_rank(df: DataFrame, order_col: str, name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based rank of each row in ascending ``order_col`` over the whole table.
+
+    Rows are range-partitioned on ``order_col``; each partition numbers its own
+    rows and adds the row count of all lower partitions, taken from a table
+    with one row per partition. No single task sees the whole table.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(parts, order_col).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    local = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_off") + F.col("_r")).cast("long"))
+        .drop("_pid", "_r", "_off")
+    )

@@ -31,16 +31,19 @@ def is_whole_object(text: Column) -> Column:
     return F.trim(text).rlike(r"^\{[\s\S]*\}$")
 
 
-def parse_object(df: DataFrame, text: Column, name: str = "fields") -> DataFrame:
+def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wins: bool = True) -> DataFrame:
     """Add column ``name``: ``text`` parsed as a JSON object of strings (null when it is not one).
 
     Non-string values keep their JSON text and a JSON null stays a null value.
+    With ``first_key_wins`` false, repeated keys are all kept in text order.
     The map is produced by a generator so that the parse runs once per row:
     filters and projections on the map are never rewritten into repeated
     ``from_json`` calls by predicate pushdown.
     """
     raw = F.when(is_whole_object(text), F.from_json(text, MAP_OF_STRINGS))
     once = df.select("*", F.explode(F.array(raw)).alias("_parsed"))
+    if not first_key_wins:
+        return once.withColumnRenamed("_parsed", name)
     return once.select(
         *[F.col(c) for c in df.columns], F.explode(F.array(dedupe_keys(F.col("_parsed")))).alias(name)
     )

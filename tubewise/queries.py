@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tubewise.functions.clock import clean_clock, clock_seconds, day_key, display_time
 from tubewise.functions.equipment import keep_model, normalize_equipment
 from tubewise.functions.text import lookup
-from tubewise.operators import enrich, reports, runs, windows
+from tubewise.functions.routing import route_partition_of, string_hash32
+from tubewise.operators import cells, devices, enrich, records, reports, runs, windows
 from tubewise.operators import readings as rd
 from tubewise.operators.ordered import block_width
 from tubewise.operators.parse import parse_messages as parse_values
@@ -274,3 +275,144 @@ def attach_standard(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_equipment(spark: SparkSession, folder: str) -> DataFrame:
     """Equipment that reports readings but has no ST constant."""
     return enrich.unknown_equipment(_distinct_readings(spark, folder), tables.equipment_standards(spark, folder))
+
+
+# ---------------------------------------------------------------- cell table
+
+def cell_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state of the keyed cell table after its whole change log."""
+    return cells.resolve(tables.cell_log(spark, folder))[0]
+
+
+def resolve_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells (rowkey, family, qualifier, value, version) after applying the change log."""
+    return cell_state(spark, folder).select("rowkey", "family", "qualifier", "value", "version")
+
+
+def _log_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.cell_log(spark, folder).select("rowkey").distinct()
+
+
+def get_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored cycle time (info:ct) of every row key ever written, null when absent."""
+    return cells.get_cell(cell_state(spark, folder), _log_keys(spark, folder), "info", "ct", None)
+
+
+def get_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty info cells ct, ds, eqpID and hits of every row key ever written, as a map."""
+    return cells.get_columns(cell_state(spark, folder), _log_keys(spark, folder), "info", ["ct", "ds", "eqpID", "hits"])
+
+
+def delete_rows(spark: SparkSession, folder: str, suffix: str = "|Z2-DF-07731") -> DataFrame:
+    """The cell table without the rows of one machine (row keys ending in ``suffix``)."""
+    keys = _log_keys(spark, folder).filter(F.col("rowkey").endswith(suffix))
+    return cells.delete_rows(cell_state(spark, folder), keys).select(
+        "rowkey", "family", "qualifier", "value", "version"
+    )
+
+
+def list_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row key with a cell and its position in byte order."""
+    return cells.list_keys(cell_state(spark, folder))
+
+
+def sorted_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric cells of each row ranked by value across families."""
+    return cells.sorted_cells(cell_state(spark, folder))[0]
+
+
+def cells_to_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell table read back as one wide row of the 22 cycle cells per row key."""
+    return cells.cells_to_cycles(cell_state(spark, folder))
+
+
+def cycle_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The 22 string cells the cycle job stores for each cycle row with a row key."""
+    return cells.cycle_cells(cycle_times(spark, folder))
+
+
+def apply_cycle_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell table after upserting the cycle cells over its change log."""
+    state = cell_state(spark, folder)
+    return cells.apply_puts(state, cells.cycle_cells(cycle_times(spark, folder)), ["pos", "pos_prefix"])
+
+
+# ---------------------------------------------------------------- devices
+
+ALLOW_LIST = "abc,kestrel"
+
+
+def _decoded_devices(spark: SparkSession, folder: str) -> DataFrame:
+    raw = tables.device_messages(spark, folder).dropDuplicates(["seq"])
+    return devices.decode_events(raw)[0]
+
+
+def decode_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Device events with their embedded payload decoded and a validity flag."""
+    return _decoded_devices(spark, folder)
+
+
+def filter_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid device events whose partner passes the allow-list."""
+    return devices.filter_partners(_decoded_devices(spark, folder), ALLOW_LIST)
+
+
+def daily_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First allowed event per device, day and partner."""
+    return devices.daily_first_seen(filter_partners(spark, folder))
+
+
+def purge_seen_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The device seen-set with two days purged."""
+    return devices.purge_seen_days(devices.seen_set(daily_first_seen(spark, folder)), ["20310303", "20310304"])
+
+
+def device_partner_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner and day: allowed events and newly seen devices."""
+    return devices.partner_daily_counts(filter_partners(spark, folder))
+
+
+def approx_distinct_devices_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct devices per partner and day."""
+    return devices.approx_devices_daily(_decoded_devices(spark, folder))
+
+
+# ---------------------------------------------------------------- tester, routing, output records
+
+def decode_tester_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell-tester records as seven string fields, names matched regardless of case."""
+    raw = tables.tester_messages(spark, folder).dropDuplicates(["seq"])
+    return records.decode_tester_records(raw)[0]
+
+
+def tester_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily tested-cell volume per tester."""
+    return records.tester_daily_counts(decode_tester_records(spark, folder))
+
+
+def route_json_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Routing requests as data cells of their named tables (greatest seq wins)."""
+    req = tables.route_requests(spark, folder).dropDuplicates(["seq"])
+    return records.route_json_rows(req)[0]
+
+
+def encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle rows as keyed JSON records with their output-topic partition."""
+    return records.encode_records(cycle_times(spark, folder))
+
+
+def route_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Output-topic partition of every equipment id of the cycle rows."""
+    ids = cycle_times(spark, folder).select("eqp_id").distinct()
+    h = string_hash32(F.col("eqp_id"))
+    return ids.select("eqp_id", h.alias("hash"), route_partition_of(h, 12).alias("partition"))
+
+
+def decode_cycle_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Output records decoded back into typed cycle rows."""
+    return records.decode_records(encode_records(spark, folder))
+
+
+def first_records(spark: SparkSession, folder: str, cap: int = 3000) -> DataFrame:
+    """The first ``cap`` output records in topic order."""
+    return encode_records(spark, folder).orderBy("pos", "pos_prefix").limit(cap)
