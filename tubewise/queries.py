@@ -416,3 +416,24 @@ def decode_cycle_records(spark: SparkSession, folder: str) -> DataFrame:
 def first_records(spark: SparkSession, folder: str, cap: int = 3000) -> DataFrame:
     """The first ``cap`` output records in topic order."""
     return encode_records(spark, folder).orderBy("pos", "pos_prefix").limit(cap)
+
+
+# ---------------------------------------------------------------- jobs
+
+def _messages_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/furnace_messages.parquet"
+
+
+def cycle_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cycle job end to end as a stream; returns the cycle rows it wrote."""
+    from tubewise.plans.cycle_job import read_cycles, run_cycle_job
+    from tubewise.session import work_dir
+
+    out = work_dir(spark, "cycle_time_job")
+    run_cycle_job(spark, _messages_path(folder), out)
+    return read_cycles(spark, out)
+
+
+def stream_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle times computed incrementally from the message stream with keyed state."""
+    return cycle_time_job(spark, folder)
