@@ -437,3 +437,43 @@ def cycle_time_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
     """Cycle times computed incrementally from the message stream with keyed state."""
     return cycle_time_job(spark, folder)
+
+
+# ---------------------------------------------------------------- folder outputs
+
+BACKFILL_DAYS = ("20310305", "20310307")
+
+
+def cycle_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute cycles over the whole history and replace only the chosen days of the cycle table."""
+    from tubewise.plans.outputs import backfill_days
+    from tubewise.session import work_dir
+
+    return backfill_days(cycle_times(spark, folder), work_dir(spark, "cycle_backfill"), *BACKFILL_DAYS)
+
+
+def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump the raw message text to a text folder, one line per message."""
+    from tubewise.plans.outputs import archive_raw
+    from tubewise.session import work_dir
+
+    raw = tables.furnace_messages(spark, folder).dropDuplicates(["seq"])
+    return archive_raw(raw, work_dir(spark, "raw_archive"))
+
+
+def publish_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the scrubbed message strings, unkeyed, as topic records in a folder."""
+    from tubewise.plans.outputs import publish_raw
+    from tubewise.session import work_dir
+
+    raw = tables.furnace_messages(spark, folder).dropDuplicates(["seq"])
+    return publish_raw(raw, work_dir(spark, "raw_topic"))
+
+
+def write_csv_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle rows written as UTF-8 CSV without header, read back as strings."""
+    from tubewise.plans.outputs import write_csv
+    from tubewise.schema import CYCLE_COLUMNS
+    from tubewise.session import work_dir
+
+    return write_csv(cycle_times(spark, folder).select(*CYCLE_COLUMNS), work_dir(spark, "cycle_csv"))
