@@ -477,3 +477,43 @@ def write_csv_table(spark: SparkSession, folder: str) -> DataFrame:
     from tubewise.session import work_dir
 
     return write_csv(cycle_times(spark, folder).select(*CYCLE_COLUMNS), work_dir(spark, "cycle_csv"))
+
+
+# ---------------------------------------------------------------- streaming readings and state
+
+def stream_tube_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Tube readings extracted from the message stream into day-partitioned files."""
+    from tubewise.session import ship_package, work_dir
+    from tubewise.streaming.readings import read_readings, run_readings_stream
+
+    ship_package(spark)
+    out = work_dir(spark, "stream_readings")
+    run_readings_stream(spark, _messages_path(folder), out)
+    return read_readings(spark, out)
+
+
+def latest_tube_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tube's most recent reading, kept as a keyed table merged batch by batch from the stream."""
+    from tubewise.session import ship_package, work_dir
+    from tubewise.streaming.readings import read_latest_state, run_latest_state
+
+    ship_package(spark)
+    out = work_dir(spark, "latest_tube_state")
+    run_latest_state(spark, _messages_path(folder), f"{out}/table", f"{out}/_checkpoint")
+    return read_latest_state(spark, f"{out}/table")
+
+
+def device_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The device-event job on the stream: each device's first allowed event per day and partner."""
+    from tubewise.session import ship_package, work_dir
+    from tubewise.streaming.devices import read_first_seen, run_first_seen_job
+
+    ship_package(spark)
+    out = work_dir(spark, "device_first_seen")
+    run_first_seen_job(spark, f"{folder.rstrip('/')}/device_messages.parquet", out, ALLOW_LIST)
+    return read_first_seen(spark, out)
+
+
+def stream_device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily first-seen device events on the stream, with state bounded by a 24-hour watermark."""
+    return device_first_seen_job(spark, folder)
