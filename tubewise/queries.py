@@ -517,3 +517,25 @@ def device_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Daily first-seen device events on the stream, with state bounded by a 24-hour watermark."""
     return device_first_seen_job(spark, folder)
+
+
+def json_cell_sink_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Routing requests written from the stream as one keyed table of data cells per namespace:table."""
+    from tubewise.session import ship_package, work_dir
+    from tubewise.streaming.sinks import read_json_cells, run_json_cell_sink
+
+    ship_package(spark)
+    out = work_dir(spark, "json_cell_sink")
+    run_json_cell_sink(spark, f"{folder.rstrip('/')}/route_requests.parquet", out)
+    return read_json_cells(spark, out)
+
+
+def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and bytes per model and arrival hour, counted on the stream."""
+    from tubewise.session import ship_package, work_dir
+    from tubewise.streaming.sinks import read_hourly_counts, run_hourly_counts
+
+    ship_package(spark)
+    out = work_dir(spark, "hourly_message_counts")
+    run_hourly_counts(spark, _messages_path(folder), out)
+    return read_hourly_counts(spark, out)
