@@ -95,3 +95,20 @@ def global_rank(df: DataFrame, order_col: str, name: str = "position") -> DataFr
         .withColumn(name, (F.col("_off") + F.col("_r")).cast("long"))
         .drop("_pid", "_r", "_off")
     )
+
+
+def running_max(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the rows of the same ``key`` up to and including
+    this one in ``order``. ``df`` must carry the block column.
+
+    Computed per ``(key, block)`` plus the greatest value of all earlier
+    blocks, taken from a per-block aggregate, so a key's history is never
+    gathered in one task.
+    """
+    block_max = df.groupBy(key, BLOCK).agg(F.max(value).alias("_bmax"))
+    before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = block_max.select(key, BLOCK, F.max("_bmax").over(before).alias("_carry"))
+    w = Window.partitionBy(key, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn("_local", F.max(value).over(w))
+    out = local.join(carry, [key, BLOCK], "left")
+    return out.withColumn(name, F.greatest(F.col("_local"), F.col("_carry"))).drop("_local", "_carry")

@@ -539,3 +539,54 @@ def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "hourly_message_counts")
     run_hourly_counts(spark, _messages_path(folder), out)
     return read_hourly_counts(spark, out)
+
+
+# ---------------------------------------------------------------- sessions and components
+
+MIN_SESSION_TIME = 946684800  # 2000-01-01 00:00:00 UTC
+
+
+def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's activity sessions: snapshots separated by silences longer than ten minutes."""
+    from tubewise.operators.sessions import sessions
+
+    m = messages(spark, folder).filter(F.col("fields").isNotNull())
+    f = F.col("fields")
+    model = rd.model_of(f)
+    m = m.filter(keep_model(model))
+    eqp, _ = normalize_equipment(model)
+    clock = clean_clock(lookup(f, rd.CLOCK_KEY), F.map_contains_key(f, F.lit(rd.CLOCK_KEY)))
+    timed = m.select("seq", eqp.alias("eqp_id"), clock_seconds(clock).alias("time_second"))
+    timed = timed.filter(F.col("time_second") >= MIN_SESSION_TIME)
+    return sessions(timed)
+
+
+def boat_tube_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Tubes and boats grouped into connected components of the boat-tube graph."""
+    from tubewise.operators.graph import boat_tube_components
+
+    r = _distinct_readings(spark, folder).filter(F.col("boat_id") != "")
+    return boat_tube_components(r.select("boat_id", "id"), materialize)
+
+
+# ---------------------------------------------------------------- sensor analytics
+
+def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each reading's gas-sensor values are for its tube (z-scores and their maximum)."""
+    from tubewise.operators.analytics import anomaly_scores
+
+    return anomaly_scores(_distinct_readings(spark, folder))
+
+
+def sensor_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily tube sensor profiles clustered with k-means, flagging tubes that change cluster."""
+    from tubewise.operators.analytics import sensor_clusters as clusters
+
+    return clusters(_distinct_readings(spark, folder))
+
+
+def cycle_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle-time predictions from recipe, tube, starting sensors and the previous cycle, with a held-out split."""
+    from tubewise.operators.analytics import cycle_time_model as model
+
+    return model(cycle_times(spark, folder), seq_block_width(spark, folder))
