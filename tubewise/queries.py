@@ -590,3 +590,19 @@ def cycle_time_model(spark: SparkSession, folder: str) -> DataFrame:
     from tubewise.operators.analytics import cycle_time_model as model
 
     return model(cycle_times(spark, folder), seq_block_width(spark, folder))
+
+
+def sliding_min_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The sliding-minimum job on the stream: each tube's lowest-counter reading per closed hour window."""
+    from tubewise.session import ship_package, work_dir
+    from tubewise.streaming.windows import read_windows, run_sliding_min_job
+
+    ship_package(spark)
+    out = work_dir(spark, "sliding_min")
+    run_sliding_min_job(spark, _messages_path(folder), out)
+    return read_windows(spark, out)
+
+
+def stream_sliding_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding-window lowest-counter readings computed on the message stream."""
+    return sliding_min_job(spark, folder)
