@@ -23,12 +23,14 @@ def dedupe_keys(m: Column) -> Column:
 
 
 def is_whole_object(text: Column) -> Column:
-    """True when the text is one JSON object with nothing after its closing brace.
+    """True when the text, trimmed of spaces, starts with '{' and ends with '}'.
 
     Spark's JSON reader stops at the end of the first value and would accept
-    trailing text; such messages are treated as unparsable.
+    trailing text; such messages are treated as unparsable. Two character
+    tests instead of a pattern keep this cheap on multi-kilobyte messages.
     """
-    return F.trim(text).rlike(r"^\{[\s\S]*\}$")
+    t = F.trim(text)
+    return t.startswith("{") & t.endswith("}")
 
 
 def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wins: bool = True) -> DataFrame:
@@ -40,8 +42,10 @@ def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wi
     filters and projections on the map are never rewritten into repeated
     ``from_json`` calls by predicate pushdown.
     """
-    raw = F.when(is_whole_object(text), F.from_json(text, MAP_OF_STRINGS))
-    once = df.select("*", F.explode(F.array(raw)).alias("_parsed"))
+    with_text = df.select("*", text.alias("_text"))
+    t = F.col("_text")
+    raw = F.when(is_whole_object(t), F.from_json(t, MAP_OF_STRINGS))
+    once = with_text.select(*[F.col(c) for c in df.columns], F.explode(F.array(raw)).alias("_parsed"))
     if not first_key_wins:
         return once.withColumnRenamed("_parsed", name)
     return once.select(

@@ -167,60 +167,55 @@ def tube_records(frame: DataFrame, profile: str = CYCLE) -> DataFrame:
     """Explode accepted messages of a :func:`message_frame` into one row per tube prefix.
 
     Returns every reading column plus ``reason`` (``bad_tube``, ``bad_number`` or null).
+    The prefixes are exploded first, so every per-tube value is an ordinary
+    expression over ``fields`` and ``prefix`` that runs in generated code.
     """
     f = F.col("fields")
+    p = F.col("prefix")
 
-    def tube_struct(p):
-        def val(suffix):
-            return lookup(f, F.concat(p, F.lit(suffix)))
-
-        def present(suffix):
-            return F.map_contains_key(f, F.concat(p, F.lit(suffix)))
-
-        tube_id = F.substring(p, 5, 1)
-        digit = tube_id.rlike("^[0-9]$")
-        boat = boat_on_tube(F.col("boats"), F.when(digit, tube_id.cast("int")))
-        level, bad_level = _number_or(val(LEVEL_SUFFIX), -100.0)
-        volume, bad_volume = _number_or(val(VOLUME_SUFFIX), -100.0)
-        temp, bad_temp = _number_or(val(TEMP_SUFFIX), -100.0)
-        run_count, bad_count = _counter_or(val(RUN_COUNT_SUFFIX))
-        run_no_lef, bad_lef = _counter_or(val(RUN_NO_LEF_SUFFIX))
-        if profile == CYCLE:
-            pressure = F.when(is_blank(val(PRESSURE_SUFFIX)), F.lit("-1")).otherwise(val(PRESSURE_SUFFIX))
-            run_time = F.when(is_blank(val(RUN_TIME_SUFFIX)), F.lit("-1")).otherwise(val(RUN_TIME_SUFFIX))
-        else:
-            pressure = F.when(present(PRESSURE_SUFFIX), val(PRESSURE_SUFFIX)).otherwise(F.lit("-1"))
-            run_time = F.when(present(RUN_TIME_SUFFIX), val(RUN_TIME_SUFFIX)).otherwise(F.lit("-1"))
-        texts = [F.when(present(s), val(s)).otherwise(F.lit("")) for s in TEXT_SUFFIXES]
-        reason = F.when(~digit, F.lit("bad_tube")).when(
-            bad_level | bad_volume | bad_temp | bad_count | bad_lef, F.lit("bad_number")
-        )
-        return F.struct(
-            p.alias("prefix"),
-            tube_id.alias("tube_id"),
-            *[t.alias(f"text{i + 1}") for i, t in enumerate(texts)],
-            F.when(boat.isNull(), F.lit("")).otherwise(boat["boat_id"]).alias("boat_id"),
-            level.alias("gas_poci_bubb_leve"),
-            volume.alias("gas_n2_poci3_volume_act"),
-            temp.alias("gas_poci_bubb_temp_act"),
-            run_count.alias("run_count"),
-            run_no_lef.alias("run_no_lef"),
-            pressure.alias("vacuum_door_Pressure"),
-            run_time.alias("run_time"),
-            reason.alias("reason"),
-        )
+    def val(suffix):
+        return lookup(f, F.concat(p, F.lit(suffix)))
+
+    def present(suffix):
+        return F.map_contains_key(f, F.concat(p, F.lit(suffix)))
 
     shared = ["seq", "eqp_id", "site", "clock", "recipe", "time_second", "ds", "test_time"]
     extra = [c for c in ("ingest_ts", "kafka_partition") if c in frame.columns]
     tubes = frame.filter(F.col("reason").isNull()).select(
-        *shared, *extra, F.explode(F.transform("prefixes", tube_struct)).alias("t")
+        *shared, *extra, "fields", "boats", F.explode("prefixes").alias("prefix")
+    )
+    tube_id = F.substring(p, 5, 1)
+    digit = tube_id.rlike("^[0-9]$")
+    boat = boat_on_tube(F.col("boats"), F.when(digit, tube_id.cast("int")))
+    level, bad_level = _number_or(val(LEVEL_SUFFIX), -100.0)
+    volume, bad_volume = _number_or(val(VOLUME_SUFFIX), -100.0)
+    temp, bad_temp = _number_or(val(TEMP_SUFFIX), -100.0)
+    run_count, bad_count = _counter_or(val(RUN_COUNT_SUFFIX))
+    run_no_lef, bad_lef = _counter_or(val(RUN_NO_LEF_SUFFIX))
+    if profile == CYCLE:
+        pressure = F.when(is_blank(val(PRESSURE_SUFFIX)), F.lit("-1")).otherwise(val(PRESSURE_SUFFIX))
+        run_time = F.when(is_blank(val(RUN_TIME_SUFFIX)), F.lit("-1")).otherwise(val(RUN_TIME_SUFFIX))
+    else:
+        pressure = F.when(present(PRESSURE_SUFFIX), val(PRESSURE_SUFFIX)).otherwise(F.lit("-1"))
+        run_time = F.when(present(RUN_TIME_SUFFIX), val(RUN_TIME_SUFFIX)).otherwise(F.lit("-1"))
+    texts = [F.when(present(s), val(s)).otherwise(F.lit("")) for s in TEXT_SUFFIXES]
+    reason = F.when(~digit, F.lit("bad_tube")).when(
+        bad_level | bad_volume | bad_temp | bad_count | bad_lef, F.lit("bad_number")
     )
     out = tubes.select(
         *[F.col(c) for c in shared + extra],
-        *[F.col("t")[c].alias(c) for c in (
-            "prefix", "tube_id", "text1", "text2", "text3", "text4", "boat_id",
-            "gas_poci_bubb_leve", "gas_n2_poci3_volume_act", "gas_poci_bubb_temp_act",
-            "run_count", "run_no_lef", "vacuum_door_Pressure", "run_time", "reason")],
+        p.alias("prefix"),
+        tube_id.alias("tube_id"),
+        *[t.alias(f"text{i + 1}") for i, t in enumerate(texts)],
+        F.when(boat.isNull(), F.lit("")).otherwise(boat["boat_id"]).alias("boat_id"),
+        level.alias("gas_poci_bubb_leve"),
+        volume.alias("gas_n2_poci3_volume_act"),
+        temp.alias("gas_poci_bubb_temp_act"),
+        run_count.alias("run_count"),
+        run_no_lef.alias("run_no_lef"),
+        pressure.alias("vacuum_door_Pressure"),
+        run_time.alias("run_time"),
+        reason.alias("reason"),
     ).withColumn("id", F.concat(F.col("eqp_id"), F.lit("-"), F.col("tube_id")))
     return out.select(*READING_COLUMNS, *extra, "reason")
 

@@ -27,10 +27,19 @@ from tubewise.sources import tables
 
 # ---------------------------------------------------------------- messages
 
+def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed furnace messages without landed copies.
+
+    Copies of a record are identical rows, so a plain ``distinct`` removes
+    them: a hash aggregate that drops copies map-side, and that reuses the
+    hash partitioning on ``seq`` when the reader already spread the table.
+    """
+    return tables.furnace_messages(spark, folder).distinct()
+
+
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed furnace messages, one row per distinct seq, with parsed ``fields``."""
-    raw = tables.furnace_messages(spark, folder).dropDuplicates(["seq"])
-    return parse_values(raw)
+    return parse_values(distinct_messages(spark, folder))
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,27 +94,31 @@ def attach_boat(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- readings
 
-def _extract(spark: SparkSession, folder: str, profile: str = rd.CYCLE, clock_mode: str = "reference"):
-    raw = tables.furnace_messages(spark, folder)
+def _extract(spark: SparkSession, folder: str, profile: str = rd.CYCLE, clock_mode: str = "reference",
+             distinct: bool = True):
+    raw = distinct_messages(spark, folder) if distinct else tables.furnace_messages(spark, folder)
     return rd.extract(parse_values(raw), profile=profile, clock_mode=clock_mode)
 
 
 def readings_with_reasons(spark: SparkSession, folder: str, profile: str = rd.CYCLE,
-                          clock_mode: str = "reference") -> DataFrame:
-    """Every extracted tube row (copies included) with its quarantine ``reason``."""
-    return _extract(spark, folder, profile, clock_mode)[0]
+                          clock_mode: str = "reference", distinct: bool = True) -> DataFrame:
+    """Every extracted tube row with its quarantine ``reason``.
+
+    With ``distinct`` false, landed copies of a message are extracted too;
+    the run-transition window skips such copies itself, which saves a
+    shuffle of the raw messages.
+    """
+    return _extract(spark, folder, profile, clock_mode, distinct)[0]
 
 
 def tube_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed tube readings in the cycle profile, one per (seq, prefix)."""
-    r = rd.accepted(readings_with_reasons(spark, folder))
-    return r.dropDuplicates(["seq", "prefix"]).select(*READING_COLUMNS)
+    return rd.accepted(readings_with_reasons(spark, folder)).select(*READING_COLUMNS)
 
 
 def tube_readings_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Typed tube readings in the monitor profile (every model, raw blank strings kept)."""
-    r = rd.accepted(readings_with_reasons(spark, folder, rd.MONITOR))
-    return r.dropDuplicates(["seq", "prefix"]).select(*READING_COLUMNS)
+    return rd.accepted(readings_with_reasons(spark, folder, rd.MONITOR)).select(*READING_COLUMNS)
 
 
 # ---------------------------------------------------------------- runs and cycles
@@ -119,7 +132,7 @@ def seq_block_width(spark: SparkSession, folder: str, blocks: int | None = None)
 def transitions_frame(spark: SparkSession, folder: str, clock_mode: str = "reference",
                       skip_missing_counter: bool = False) -> DataFrame:
     width = seq_block_width(spark, folder)
-    readings = rd.accepted(readings_with_reasons(spark, folder, clock_mode=clock_mode))
+    readings = rd.accepted(readings_with_reasons(spark, folder, clock_mode=clock_mode, distinct=False))
     return runs.run_transitions(readings, width, materialize, skip_missing_counter)
 
 
@@ -149,12 +162,11 @@ def cycle_times_corrected(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _readings(spark: SparkSession, folder: str, profile: str = rd.CYCLE) -> DataFrame:
-    """Accepted readings with ingest_ts, copies of a landed record included."""
+    """Accepted readings with ingest_ts, one per (seq, prefix)."""
     return rd.accepted(readings_with_reasons(spark, folder, profile))
 
 
-def _distinct_readings(spark: SparkSession, folder: str, profile: str = rd.CYCLE) -> DataFrame:
-    return _readings(spark, folder, profile).dropDuplicates(["seq", "prefix"])
+_distinct_readings = _readings
 
 
 def cycle_time_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +355,7 @@ ALLOW_LIST = "abc,kestrel"
 
 
 def _decoded_devices(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.device_messages(spark, folder).dropDuplicates(["seq"])
+    raw = tables.device_messages(spark, folder).distinct()
     return devices.decode_events(raw)[0]
 
 
@@ -381,7 +393,7 @@ def approx_distinct_devices_daily(spark: SparkSession, folder: str) -> DataFrame
 
 def decode_tester_records(spark: SparkSession, folder: str) -> DataFrame:
     """Cell-tester records as seven string fields, names matched regardless of case."""
-    raw = tables.tester_messages(spark, folder).dropDuplicates(["seq"])
+    raw = tables.tester_messages(spark, folder).distinct()
     return records.decode_tester_records(raw)[0]
 
 
@@ -392,7 +404,7 @@ def tester_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_json_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Routing requests as data cells of their named tables (greatest seq wins)."""
-    req = tables.route_requests(spark, folder).dropDuplicates(["seq"])
+    req = tables.route_requests(spark, folder).distinct()
     return records.route_json_rows(req)[0]
 
 
@@ -457,7 +469,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     from tubewise.plans.outputs import archive_raw
     from tubewise.session import work_dir
 
-    raw = tables.furnace_messages(spark, folder).dropDuplicates(["seq"])
+    raw = tables.furnace_messages(spark, folder).distinct()
     return archive_raw(raw, work_dir(spark, "raw_archive"))
 
 
@@ -466,7 +478,7 @@ def publish_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     from tubewise.plans.outputs import publish_raw
     from tubewise.session import work_dir
 
-    raw = tables.furnace_messages(spark, folder).dropDuplicates(["seq"])
+    raw = tables.furnace_messages(spark, folder).distinct()
     return publish_raw(raw, work_dir(spark, "raw_topic"))
 
 
