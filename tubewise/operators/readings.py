@@ -167,7 +167,9 @@ def tube_records(frame: DataFrame, profile: str = CYCLE) -> DataFrame:
     """Explode accepted messages of a :func:`message_frame` into one row per tube prefix.
 
     Returns every reading column plus ``reason`` (``bad_tube``, ``bad_number`` or null).
-    The prefixes are exploded first, so every per-tube value is an ordinary
+    A quarantined message gives one row with a null ``prefix`` and the
+    message's reason, so readings and rejects come out of one pass. The
+    prefixes are exploded first, so every per-tube value is an ordinary
     expression over ``fields`` and ``prefix`` that runs in generated code.
     """
     f = F.col("fields")
@@ -181,8 +183,10 @@ def tube_records(frame: DataFrame, profile: str = CYCLE) -> DataFrame:
 
     shared = ["seq", "eqp_id", "site", "clock", "recipe", "time_second", "ds", "test_time"]
     extra = [c for c in ("ingest_ts", "kafka_partition") if c in frame.columns]
-    tubes = frame.filter(F.col("reason").isNull()).select(
-        *shared, *extra, "fields", "boats", F.explode("prefixes").alias("prefix")
+    none = F.array(F.lit(None).cast("string"))
+    tubes = frame.select(
+        *shared, *extra, "fields", "boats", F.col("reason").alias("_message_reason"),
+        F.explode(F.when(F.col("reason").isNull(), F.col("prefixes")).otherwise(none)).alias("prefix"),
     )
     tube_id = F.substring(p, 5, 1)
     digit = tube_id.rlike("^[0-9]$")
@@ -199,9 +203,9 @@ def tube_records(frame: DataFrame, profile: str = CYCLE) -> DataFrame:
         pressure = F.when(present(PRESSURE_SUFFIX), val(PRESSURE_SUFFIX)).otherwise(F.lit("-1"))
         run_time = F.when(present(RUN_TIME_SUFFIX), val(RUN_TIME_SUFFIX)).otherwise(F.lit("-1"))
     texts = [F.when(present(s), val(s)).otherwise(F.lit("")) for s in TEXT_SUFFIXES]
-    reason = F.when(~digit, F.lit("bad_tube")).when(
-        bad_level | bad_volume | bad_temp | bad_count | bad_lef, F.lit("bad_number")
-    )
+    reason = F.when(F.col("_message_reason").isNotNull(), F.col("_message_reason")).when(
+        ~digit, F.lit("bad_tube")
+    ).when(bad_level | bad_volume | bad_temp | bad_count | bad_lef, F.lit("bad_number"))
     out = tubes.select(
         *[F.col(c) for c in shared + extra],
         p.alias("prefix"),
@@ -227,9 +231,9 @@ def extract(parsed: DataFrame, profile: str = CYCLE, clock_mode: str = "referenc
     ``readings`` holds every tube row with its ``reason`` (null when accepted);
     ``message_rejects`` holds (seq, reason) of quarantined messages.
     """
-    frame = message_frame(parsed, profile, model_prefix, clock_mode)
-    rejects = frame.filter(F.col("reason").isNotNull()).select("seq", F.lit(None).cast("string").alias("prefix"), "reason")
-    return tube_records(frame, profile), rejects
+    rows = tube_records(message_frame(parsed, profile, model_prefix, clock_mode), profile)
+    rejects = rows.filter(F.col("prefix").isNull()).select("seq", "prefix", "reason")
+    return rows.filter(F.col("prefix").isNotNull()), rejects
 
 
 def accepted(df: DataFrame) -> DataFrame:

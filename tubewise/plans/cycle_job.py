@@ -18,6 +18,7 @@ from tubewise.operators.parse import parse_messages
 from tubewise.schema import CYCLE_COLUMNS
 from tubewise.session import ship_package
 from tubewise.streaming.cycles import stream_cycle_times
+from tubewise.streaming.readings import run_readings_stream
 from tubewise.streaming.sources import furnace_stream, run_available
 
 
@@ -42,22 +43,21 @@ def _write_batch(out: str, partitions: int):
 
 
 def run_cycle_job(spark: SparkSession, source: str, out: str, max_files: int | None = None,
-                  partitions: int = 12, corrected: bool = False) -> None:
+                  partitions: int = 12, corrected: bool = False, keep_readings: bool = True) -> None:
     """Run the cycle job over the message files at ``source``, writing under ``out``.
 
     Outputs: ``readings`` (day-partitioned typed readings), ``rejects``
     (quarantined messages and readings with their reason), ``cycles``,
     ``cell_puts`` (the cell table's change log), ``records`` (keyed JSON
-    records with their topic partition) and ``cycle_rejects``.
+    records with their topic partition) and ``cycle_rejects``. With
+    ``keep_readings`` false only the cycle outputs are written.
     """
     ship_package(spark)
     clock_mode = "exact" if corrected else "reference"
+    if keep_readings:
+        run_readings_stream(spark, source, out, max_files, clock_mode=clock_mode)
     parsed = parse_messages(furnace_stream(spark, source, max_files))
-    readings, message_rejects = rd.extract(parsed, rd.CYCLE, clock_mode)
-    run_available(rd.accepted(readings).drop("ingest_ts", "kafka_partition"),
-                  f"{out}/_checkpoints/readings", sink=f"{out}/readings", partition_by=["ds"])
-    run_available(message_rejects.unionByName(rd.rejected(readings)), f"{out}/_checkpoints/rejects",
-                  sink=f"{out}/rejects")
+    readings, _ = rd.extract(parsed, rd.CYCLE, clock_mode)
     good = rd.accepted(readings)
     if corrected:
         good = good.filter(F.col("run_count") != -1)

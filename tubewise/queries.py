@@ -448,7 +448,12 @@ def cycle_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
     """Cycle times computed incrementally from the message stream with keyed state."""
-    return cycle_time_job(spark, folder)
+    from tubewise.plans.cycle_job import read_cycles, run_cycle_job
+    from tubewise.session import work_dir
+
+    out = work_dir(spark, "stream_cycle_times")
+    run_cycle_job(spark, _messages_path(folder), out, keep_readings=False)
+    return read_cycles(spark, out)
 
 
 # ---------------------------------------------------------------- folder outputs

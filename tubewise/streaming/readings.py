@@ -27,33 +27,53 @@ def distinct_messages(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
     return stream.withWatermark("ingest_ts", delay).dropDuplicates(["seq", "ingest_ts"])
 
 
-def extract_stream(spark: SparkSession, source: str, profile: str = rd.CYCLE, max_files: int | None = None):
+def extract_stream(spark: SparkSession, source: str, profile: str = rd.CYCLE, max_files: int | None = None,
+                   clock_mode: str = "reference"):
     """(readings with reason, message rejects) of the message files at ``source``, as streams."""
     parsed = parse_messages(distinct_messages(furnace_stream(spark, source, max_files)))
-    return rd.extract(parsed, profile)
+    return rd.extract(parsed, profile, clock_mode)
 
 
-def run_readings_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
+def run_readings_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
+                        clock_mode: str = "reference") -> None:
     """Continuously write accepted readings to ``out/readings`` (partitioned by ``ds``) and the
     quarantined messages and readings to ``out/rejects`` (seq, prefix, reason).
 
-    Both are file sinks whose commit logs make the output exactly-once
-    across restarts from ``out/_checkpoints``.
+    The stream only removes landed copies; each micro-batch is then parsed
+    once and feeds both outputs. Each batch writes under its own
+    ``batch_id`` partition (below ``ds`` for readings), which a retry of the
+    batch overwrites, so restarts neither lose nor repeat rows.
     """
-    readings, message_rejects = extract_stream(spark, source, max_files=max_files)
-    run_available(rd.accepted(readings).select(*READING_COLUMNS), f"{out}/_checkpoints/readings",
-                  sink=f"{out}/readings", partition_by=["ds"])
-    run_available(message_rejects.unionByName(rd.rejected(readings)), f"{out}/_checkpoints/rejects",
-                  sink=f"{out}/rejects")
+    stream = distinct_messages(furnace_stream(spark, source, max_files))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        frame = rd.message_frame(parse_messages(df), rd.CYCLE, clock_mode=clock_mode)
+        rows = rd.tube_records(frame, rd.CYCLE).persist()
+        try:
+            (
+                rd.accepted(rows.filter(F.col("prefix").isNotNull())).select(*READING_COLUMNS)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("ds", "batch_id")
+                .parquet(f"{out}/readings")
+            )
+            rd.rejected(rows).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    run_available(stream, f"{out}/_checkpoints/readings", batch=write)
 
 
 def read_readings(spark: SparkSession, out: str) -> DataFrame:
     """Readings written by :func:`run_readings_stream` (the day key stays a string)."""
-    return spark.read.schema(ddl(READING_COLUMNS)).parquet(f"{out}/readings").select(*READING_COLUMNS)
+    return spark.read.schema(ddl(READING_COLUMNS) + ", batch_id bigint").parquet(f"{out}/readings").select(
+        *READING_COLUMNS
+    )
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/rejects")
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/rejects").select("seq", "prefix", "reason")
 
 
 def latest_per_tube(readings: DataFrame) -> DataFrame:

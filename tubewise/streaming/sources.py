@@ -38,7 +38,15 @@ def file_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None
 
 
 def furnace_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    return file_stream(spark, path, schema.FURNACE_MESSAGE_SCHEMA, max_files)
+    """The furnace message files as a stream, hash-spread on ``seq`` over the shuffle partitions.
+
+    A few large files would otherwise be parsed by as many tasks as they have
+    splits; the spread lets every core parse. (A broker source already
+    arrives in one task per topic partition.)
+    """
+    stream = file_stream(spark, path, schema.FURNACE_MESSAGE_SCHEMA, max_files)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return stream.repartition(parts, "seq")
 
 
 def device_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
