@@ -211,3 +211,56 @@ def clean_key_names(parsed: DataFrame) -> DataFrame:
     keys = parsed.select("seq", F.explode(F.map_keys("fields")).alias("key"))
     g = keys.groupBy("key").agg(F.countDistinct("seq").alias("messages"))
     return g.select("key", clean_key(F.col("key")).alias("cleaned"), cut_key(F.col("key")).alias("cut"), "messages")
+
+
+# Messages without landed copies, scrubbed, with their raw model when the text is a JSON object.
+_MESSAGE_MODELS_SQL = r"""
+WITH scrubbed AS (
+    SELECT seq, kafka_partition, ingest_ts, value,
+           replace(value, 'C:\CIMConnectProjects\CMI4\Nvs', '') AS text
+    FROM furnace_messages
+),
+parsed AS (
+    SELECT *,
+        CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS is_object
+    FROM scrubbed
+),
+landed AS (
+    SELECT *, CASE WHEN is_object THEN json_extract_string(text, '$."MDLN%String"') END AS model FROM parsed
+)
+"""
+
+# Deliveries, models, bytes and ingest range per topic partition.
+PARTITION_LOAD_SQL = _MESSAGE_MODELS_SQL + """
+, messages AS (SELECT DISTINCT seq, kafka_partition, ingest_ts, value, model FROM landed)
+SELECT kafka_partition, count(*) AS deliveries, count(DISTINCT model) AS models,
+       CAST(sum(coalesce(strlen(value), 0)) AS BIGINT) AS bytes,
+       min(ingest_ts) AS first_ingest, max(ingest_ts) AS last_ingest
+FROM messages GROUP BY kafka_partition
+"""
+
+# Landed rows, deliveries and distinct payloads per raw model.
+DUPLICATE_COUNTS_SQL = _MESSAGE_MODELS_SQL + """
+SELECT model, count(*) AS rows, count(DISTINCT seq) AS deliveries, count(DISTINCT value) AS payloads,
+       count(*) - count(DISTINCT seq) AS landed_twice, count(DISTINCT seq) - count(DISTINCT value) AS redelivered
+FROM landed GROUP BY model
+"""
+
+# The ten models sending the most messages.
+TOP_MODELS_SQL = _MESSAGE_MODELS_SQL + """
+, counts AS (
+    SELECT model, count(DISTINCT seq) AS messages FROM landed WHERE is_object AND model IS NOT NULL GROUP BY model
+)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, model) AS INTEGER) AS rank, model, messages,
+       messages / sum(messages) OVER () AS share
+FROM counts QUALIFY rank <= 10
+"""
+
+# Per raw model: whether the cycle job keeps it, its equipment id, site and distinct messages.
+EQUIPMENT_IDS_SQL = _MESSAGE_MODELS_SQL + """
+SELECT model, coalesce(starts_with(model, 'DF'), false) AS keep,
+       CASE WHEN len(string_split(rtrim(model, '-'), '-')) = 2 THEN 'Z2-' || model ELSE model END AS eqp_id,
+       CASE WHEN len(string_split(rtrim(model, '-'), '-')) = 2 THEN 'Z2' END AS site,
+       count(DISTINCT seq) AS messages
+FROM landed WHERE is_object GROUP BY model
+"""
