@@ -113,14 +113,14 @@ def cycle_time_model(cycles: DataFrame, width: int, train_share: float = 0.8, re
     """Learn cycle time from recipe, tube, starting sensors and the previous cycle time.
 
     The earliest ``train_share`` of cycles by machine time train a ridge
-    regression over one-hot recipe and tube plus the numeric features
-    (medians fill missing values); every cycle gets a ``prediction`` and a
+    regression over one-hot recipe and tube plus the numeric features (a
+    missing value is 0 with a missing-indicator feature); every cycle gets a ``prediction`` and a
     ``split`` ('train' or 'test'), so the held-out error can be read off
     the later cycles. The penalty keeps the model near the mean when the
     features carry little signal, instead of fitting noise.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     data = materialize(cycle_features(cycles, width))
@@ -129,9 +129,11 @@ def cycle_time_model(cycles: DataFrame, width: int, train_share: float = 0.8, re
     nums = ["level", "volume", "temp", "prev_ct"]
     pipe = Pipeline(stages=[
         StringIndexer(inputCols=["_recipe_s", "_tube_s"], outputCols=["_recipe", "_tube"], handleInvalid="keep"),
-        Imputer(inputCols=nums, outputCols=[f"_{n}" for n in nums], strategy="median"),
         OneHotEncoder(inputCols=["_recipe", "_tube"], outputCols=["_recipe_v", "_tube_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["_recipe_v", "_tube_v"] + [f"_{n}" for n in nums], outputCol="_x"),
+        VectorAssembler(
+            inputCols=["_recipe_v", "_tube_v"] + [f"_{n}" for n in nums] + [f"_{n}_missing" for n in nums],
+            outputCol="_x",
+        ),
         LinearRegression(featuresCol="_x", labelCol="label", regParam=reg, elasticNetParam=0.0),
     ])
     # Category names are prefixed so that an empty recipe still names a feature.
@@ -139,6 +141,8 @@ def cycle_time_model(cycles: DataFrame, width: int, train_share: float = 0.8, re
         "*", F.col("ct").cast("double").alias("label"),
         F.concat(F.lit("recipe:"), F.coalesce("recipe", F.lit(""))).alias("_recipe_s"),
         F.concat(F.lit("tube:"), F.coalesce("tube_id", F.lit(""))).alias("_tube_s"),
+        *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(f"_{n}") for n in nums],
+        *[F.col(n).isNull().cast("double").alias(f"_{n}_missing") for n in nums],
     )
     model = pipe.fit(data.filter(F.col("split") == "train"))
     return model.transform(data).select(
