@@ -9,6 +9,8 @@ associative, so the result equals the direct computation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,17 +77,21 @@ def sliding_run_start(readings: DataFrame, time_col: str = "ingest_ts") -> DataF
     return out
 
 
-def earliest_updates(readings: DataFrame, width: int) -> DataFrame:
+def earliest_updates(readings: DataFrame, width: int,
+                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Readings that are the first, or strictly earlier by machine time than all before, for their
     (id, run_count), in (seq, prefix) order.
 
     The running minimum is split into seq blocks of ``width``: a per-block
     running minimum plus the minimum of all earlier blocks, taken from a
     small per-block aggregate. A long-lived counter value never lands in a
-    single task.
+    single task. ``materialize`` (for example a reliable checkpoint) keeps
+    the readings from being extracted twice for the two branches.
     """
     keys = ["id", "run_count"]
     r = assign_blocks(readings, "seq", width)
+    if materialize is not None:
+        r = materialize(r)
     block_min = r.groupBy(*keys, BLOCK).agg(F.min("time_second").alias("_bmin"))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = block_min.select(*keys, BLOCK, F.min("_bmin").over(before).alias("_carry"))

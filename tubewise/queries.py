@@ -276,7 +276,7 @@ def sliding_run_start(spark: SparkSession, folder: str) -> DataFrame:
 
 def earliest_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that are the first, or earlier than all before, for their tube and run counter."""
-    return windows.earliest_updates(_readings(spark, folder), seq_block_width(spark, folder))
+    return windows.earliest_updates(_readings(spark, folder), seq_block_width(spark, folder), materialize)
 
 
 def attach_standard(spark: SparkSession, folder: str) -> DataFrame:

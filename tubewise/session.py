@@ -19,14 +19,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of a job.
+    """A fresh folder for one run of a job, under the shared checkpoint folder.
 
     Jobs write their tables and streaming checkpoints here when the caller
-    names no target. The checkpoint folder must be set on the session.
+    names no target. Without ``spark.checkpoint.dir`` the session's
+    warehouse folder (``spark.sql.warehouse.dir``) serves instead.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir (a shared folder) or pass explicit output paths")
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/tubewise/{name}-{uuid.uuid4().hex[:12]}"
 
 
