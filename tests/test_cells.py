@@ -85,3 +85,19 @@ def test_global_rank_is_byte_order(spark):
     df = spark.createDataFrame([(k,) for k in keys], "rowkey string")
     got = [r.rowkey for r in global_rank(df, "rowkey").orderBy("position").collect()]
     assert got == sorted(keys, key=lambda s: s.encode("utf-8"))
+
+
+def test_increment_cells(spark):
+    state = spark.createDataFrame(
+        [("r1", "info", "n", "5"), ("r1", "info", "t", "x"), ("r2", "info", "n", "2147483647")],
+        "rowkey string, family string, qualifier string, value string",
+    )
+    touches = spark.createDataFrame(
+        [("r1", "info", "n")] * 3 + [("r1", "info", "t"), ("r3", "info", "n")] + [("r2", "info", "n")] * 2,
+        "rowkey string, family string, qualifier string",
+    )
+    out, rejects = cells.increment_cells(state, touches)
+    assert {(r.rowkey, r.qualifier): r.value for r in out.collect()} == {
+        ("r1", "n"): "8", ("r1", "t"): "x", ("r2", "n"): "2147483648", ("r3", "n"): "1"}
+    assert {(r.rowkey, r.qualifier, r.reason, r.cases) for r in rejects.collect()} == {
+        ("r1", "t", "not_integer", 1), ("r2", "n", "overflow", 1)}

@@ -96,7 +96,7 @@ def boat_on_tube(boat_list: Column, tube_no: Column) -> Column:
 
 
 def message_frame(parsed: DataFrame, profile: str = CYCLE, model_prefix: str = FURNACE_PREFIX,
-                  clock_mode: str = "reference") -> DataFrame:
+                  clock_mode: str = "historical") -> DataFrame:
     """Per-message columns shared by every tube: model, equipment, clock, recipe, boats and a reason.
 
     ``reason`` is the first message-level failure: ``bad_json``, ``bad_clock``,
@@ -116,7 +116,7 @@ def message_frame(parsed: DataFrame, profile: str = CYCLE, model_prefix: str = F
         clock = clean_clock(raw_clock, clock_present)
     else:
         clock = F.when(~clock_present, F.lit("")).otherwise(raw_clock)
-    seconds_of = clock_seconds if clock_mode == "reference" else clock_seconds_exact
+    seconds_of = clock_seconds if clock_mode == "historical" else clock_seconds_exact
     blank_clock = is_blank(F.col("clock"))
     recipe_present = F.map_contains_key(f, F.lit(RECIPE_KEY))
     frame = parsed.select(
@@ -224,7 +224,7 @@ def tube_records(frame: DataFrame, profile: str = CYCLE) -> DataFrame:
     return out.select(*READING_COLUMNS, *extra, "reason")
 
 
-def extract(parsed: DataFrame, profile: str = CYCLE, clock_mode: str = "reference",
+def extract(parsed: DataFrame, profile: str = CYCLE, clock_mode: str = "historical",
             model_prefix: str = FURNACE_PREFIX) -> tuple[DataFrame, DataFrame]:
     """(readings, message_rejects) of parsed messages (with a ``fields`` column).
 

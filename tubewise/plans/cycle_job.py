@@ -53,7 +53,7 @@ def run_cycle_job(spark: SparkSession, source: str, out: str, max_files: int | N
     ``keep_readings`` false only the cycle outputs are written.
     """
     ship_package(spark)
-    clock_mode = "exact" if corrected else "reference"
+    clock_mode = "exact" if corrected else "historical"
     if keep_readings:
         run_readings_stream(spark, source, out, max_files, clock_mode=clock_mode)
     parsed = parse_messages(furnace_stream(spark, source, max_files))

@@ -94,14 +94,14 @@ def attach_boat(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- readings
 
-def _extract(spark: SparkSession, folder: str, profile: str = rd.CYCLE, clock_mode: str = "reference",
+def _extract(spark: SparkSession, folder: str, profile: str = rd.CYCLE, clock_mode: str = "historical",
              distinct: bool = True):
     raw = distinct_messages(spark, folder) if distinct else tables.furnace_messages(spark, folder)
     return rd.extract(parse_values(raw), profile=profile, clock_mode=clock_mode)
 
 
 def readings_with_reasons(spark: SparkSession, folder: str, profile: str = rd.CYCLE,
-                          clock_mode: str = "reference", distinct: bool = True) -> DataFrame:
+                          clock_mode: str = "historical", distinct: bool = True) -> DataFrame:
     """Every extracted tube row with its quarantine ``reason``.
 
     With ``distinct`` false, landed copies of a message are extracted too;
@@ -129,7 +129,7 @@ def seq_block_width(spark: SparkSession, folder: str, blocks: int | None = None)
     return block_width(spark, lo, hi, blocks)
 
 
-def transitions_frame(spark: SparkSession, folder: str, clock_mode: str = "reference",
+def transitions_frame(spark: SparkSession, folder: str, clock_mode: str = "historical",
                       skip_missing_counter: bool = False) -> DataFrame:
     width = seq_block_width(spark, folder)
     readings = rd.accepted(readings_with_reasons(spark, folder, clock_mode=clock_mode, distinct=False))

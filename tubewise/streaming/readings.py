@@ -28,14 +28,14 @@ def distinct_messages(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
 
 
 def extract_stream(spark: SparkSession, source: str, profile: str = rd.CYCLE, max_files: int | None = None,
-                   clock_mode: str = "reference"):
+                   clock_mode: str = "historical"):
     """(readings with reason, message rejects) of the message files at ``source``, as streams."""
     parsed = parse_messages(distinct_messages(furnace_stream(spark, source, max_files)))
     return rd.extract(parsed, profile, clock_mode)
 
 
 def run_readings_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
-                        clock_mode: str = "reference") -> None:
+                        clock_mode: str = "historical") -> None:
     """Continuously write accepted readings to ``out/readings`` (partitioned by ``ds``) and the
     quarantined messages and readings to ``out/rejects`` (seq, prefix, reason).
 
