@@ -61,7 +61,15 @@ def number(v):
     return float(v.strip().rstrip("dDfF"))
 
 
-def clock_seconds(clock):
+def clock_seconds(clock, exact=False):
+    if exact:
+        if not re.fullmatch(r"[0-9]{14,}", clock):
+            return None
+        try:
+            t = dt.datetime.strptime(clock[:14], "%Y%m%d%H%M%S")
+        except ValueError:
+            return None
+        return calendar.timegm(t.timetuple()) if clock[:14] == t.strftime("%Y%m%d%H%M%S") else None
     if not re.fullmatch(r"[0-9]{12,}", clock):
         return None
     try:
@@ -78,22 +86,22 @@ def show(seconds, fmt):
     return (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)).strftime(fmt)
 
 
-def extract(fields, seq):
-    """(readings, message_reason) of one parsed cycle-profile message."""
+def extract(fields, seq, monitor=False, exact=False):
+    """(readings, message_reason) of one parsed message, in the cycle or monitor profile."""
     model = fields.get("MDLN%String")
     parts = re.sub("-+$", "", model).split("-")
     eqp, site = (f"Z2-{model}", "Z2") if len(parts) == 2 else (model, None)
     if "Clock%String" not in fields:
-        clock = SENTINEL
+        clock = "" if monitor else SENTINEL
     else:
         raw = fields["Clock%String"]
         if raw is None:
             return [], "bad_clock"
-        clock = raw if blank(raw) or re.fullmatch(r"[0-9]+", raw) else SENTINEL
+        clock = raw if monitor or blank(raw) or re.fullmatch(r"[0-9]+", raw) else SENTINEL
     if blank(clock):
         secs, ds, tt = -1, "", ""
     else:
-        secs = clock_seconds(clock)
+        secs = clock_seconds(clock, exact)
         if secs is None:
             return [], "bad_clock"
         ds, tt = show(secs, "%Y%m%d"), show(secs, "%Y-%m-%d %H:%M:%S")
@@ -149,15 +157,20 @@ def extract(fields, seq):
         boat = boats.get(int(tube))
         pressure = fields.get(p + "@Vacuum@Door@Pressure%Float")
         run_time = fields.get(p + "@DataVar@All@RunTime%Double")
+        if monitor:
+            pressure = pressure if (p + "@Vacuum@Door@Pressure%Float") in fields else "-1"
+            run_time = run_time if (p + "@DataVar@All@RunTime%Double") in fields else "-1"
+        else:
+            pressure = "-1" if blank(pressure) else pressure
+            run_time = "-1" if blank(run_time) else run_time
         row = (seq, p, f"{eqp}-{tube}", eqp, site, clock, tube,
                *[fields.get(p + s, "") if (p + s) in fields else "" for s in TEXT_KEYS],
-               "" if boat is None else boat[1], lv, vo, te, recipe, rc, rn,
-               "-1" if blank(pressure) else pressure, "-1" if blank(run_time) else run_time, secs, ds, tt)
+               "" if boat is None else boat[1], lv, vo, te, recipe, rc, rn, pressure, run_time, secs, ds, tt)
         out.append(((seq, p), reason, row))
     return out, None
 
 
-def model_of_table(folder):
+def model_of_table(folder, monitor=False, exact=False):
     rows = pq.read_table(os.path.join(folder, "furnace_messages.parquet"), columns=["seq", "value"]).to_pylist()
     seen = {}
     for r in rows:
@@ -169,9 +182,9 @@ def model_of_table(folder):
             reasons["bad_json"] = reasons.get("bad_json", 0) + 1
             continue
         model = fields.get("MDLN%String")
-        if model is None or not model.startswith("DF"):
+        if model is None or not (monitor or model.startswith("DF")):
             continue
-        out, why = extract(fields, seq)
+        out, why = extract(fields, seq, monitor, exact)
         if why:
             reasons[why] = reasons.get(why, 0) + 1
         for _, reason, row in out:
@@ -213,9 +226,11 @@ COLS = ["seq", "prefix", "id", "eqp_id", "site", "clock", "tube_id", "text1", "t
         "run_count", "run_no_lef", "vacuum_door_Pressure", "run_time", "time_second", "ds", "test_time"]
 
 
-def cycles_of(readings):
+def cycles_of(readings, corrected=False):
     """Cycle rows by the transition and cycle rules, from plain-Python readings."""
     by_id = {}
+    if corrected:
+        readings = [r for r in readings if r[COLS.index("run_count")] != -1]
     for row in sorted(readings, key=lambda r: (r[0], r[1])):
         by_id.setdefault(row[2], []).append(dict(zip(COLS, row)))
     out = []
@@ -233,7 +248,7 @@ def cycles_of(readings):
             if d == 0:
                 continue
             lo, hi = (prev, t) if prev["run_count"] < t["run_count"] else (t, prev)
-            key = str(lo["time_second"])[::-1] + "|" + lo["eqp_id"]
+            key = str(lo["time_second"])[::-1] + "|" + (lo["id"] if corrected else lo["eqp_id"])
             base = tuple(lo[c] for c in COLS)
             if d > 1:
                 out.append(base + (key, -1, "1970-01-01 01:01:00", "gap", pos, pos_prefix))
@@ -244,7 +259,7 @@ def cycles_of(readings):
             ct = int(n)
             if ct == -100:
                 continue
-            end = show(lo["time_second"] + ct // 1000, "%Y-%m-%d %H:%M:%S")
+            end = show(lo["time_second"] + (ct if corrected else ct // 1000), "%Y-%m-%d %H:%M:%S")
             out.append(base + (key, ct, end, "adjacent", pos, pos_prefix))
     return out
 
@@ -254,3 +269,16 @@ def test_cycle_times_match_the_rules(spark, folder):
     want = cycles_of(readings)
     got = [tuple(r) for r in q.cycle_times(spark, folder).collect()]
     assert sorted(map(_key, got)) == sorted(map(_key, want))
+
+
+def test_monitor_readings_match_the_rules(spark, folder):
+    want, _ = model_of_table(folder, monitor=True)
+    got = [tuple(r) for r in q.tube_readings_monitor(spark, folder).collect()]
+    assert sorted(map(_key, got)) == sorted(map(_key, want))
+
+
+def test_corrected_cycles_match_the_rules(spark, folder):
+    readings, _ = model_of_table(folder, exact=True)
+    want = cycles_of(readings, corrected=True)
+    got = [tuple(r) for r in q.cycle_times_corrected(spark, folder).collect()]
+    assert sorted(map(_key, got)) == sorted(map(_key, want))
