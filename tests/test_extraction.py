@@ -282,3 +282,52 @@ def test_corrected_cycles_match_the_rules(spark, folder):
     want = cycles_of(readings, corrected=True)
     got = [tuple(r) for r in q.cycle_times_corrected(spark, folder).collect()]
     assert sorted(map(_key, got)) == sorted(map(_key, want))
+
+
+def _parsed_df_messages(folder):
+    rows = pq.read_table(os.path.join(folder, "furnace_messages.parquet"), columns=["seq", "value"]).to_pylist()
+    seen = {}
+    for r in rows:
+        seen.setdefault(r["seq"], r["value"])
+    return {seq: f for seq, f in ((s, parse(v)) for s, v in seen.items())
+            if f is not None and (f.get("MDLN%String") or "").startswith("DF")}
+
+
+def test_boats_and_clocks_match_the_rules(spark, folder):
+    msgs = _parsed_df_messages(folder)
+    boats, clocks = set(), set()
+    for seq, f in msgs.items():
+        placed, bad = {}, False
+        for k, v in f.items():
+            if k.startswith("Boat") and "@Tube%String" in k and v is not None and "-" in v:
+                tok = v.split("-")[1]
+                if not re.fullmatch(r"[+-]?[0-9]+", tok) or not -(2**31) <= int(tok) < 2**31:
+                    bad = True
+                    break
+                prefix = k.split("@")[0]
+                if int(tok) not in placed or prefix > placed[int(tok)][0]:
+                    placed[int(tok)] = (prefix, f.get(prefix + "@BoatID%String"))
+        if not bad:
+            boats |= {(seq, n, p, b) for n, (p, b) in placed.items()}
+        absent = "Clock%String" not in f
+        raw = f.get("Clock%String")
+        if absent:
+            clock = SENTINEL
+        elif raw is None:
+            clock = None
+        else:
+            clock = raw if blank(raw) or re.fullmatch(r"[0-9]+", raw) else SENTINEL
+        if clock is None:
+            clocks.add((raw, absent, None, False, None, None, None))
+        elif blank(clock):
+            clocks.add((raw, absent, clock, True, -1, "", ""))
+        else:
+            secs = clock_seconds(clock)
+            if secs is None:
+                clocks.add((raw, absent, clock, False, None, None, None))
+            else:
+                clocks.add((raw, absent, clock, True, secs, show(secs, "%Y%m%d"), show(secs, "%Y-%m-%d %H:%M:%S")))
+    assert {tuple(r) for r in q.attach_boat(spark, folder).collect()} == boats
+    got = [tuple(r) for r in q.parse_clock(spark, folder).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == clocks
