@@ -105,7 +105,7 @@ def cycle_features(cycles: DataFrame, width: int) -> DataFrame:
         *[sensor_value(c).alias(n) for c, n in SENSORS],
     )
     done = assign_blocks(done, "pos", width)
-    done = with_previous(done, "id", ["pos", "pos_prefix"], ["ct"], "_prev")
+    done = with_previous(done, "id", ["pos", "pos_prefix"], ["ct"], "_prev", materialize)
     return done.withColumn("prev_ct", F.col("_prev")["ct"].cast("double")).drop("_prev", BLOCK)
 
 

@@ -575,7 +575,7 @@ def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
     clock = clean_clock(lookup(f, rd.CLOCK_KEY), F.map_contains_key(f, F.lit(rd.CLOCK_KEY)))
     timed = m.select("seq", eqp.alias("eqp_id"), clock_seconds(clock).alias("time_second"))
     timed = timed.filter(F.col("time_second") >= MIN_SESSION_TIME)
-    return sessions(timed)
+    return sessions(timed, materialize=materialize)
 
 
 def boat_tube_groups(spark: SparkSession, folder: str) -> DataFrame:
