@@ -131,3 +131,51 @@ def approx_devices_daily(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (partner, day) of valid events: approximate distinct devices."""
     v = decoded.filter("valid").select("partner", "device_id", event_day(F.col("gmt_create")).alias("day"))
     return v.groupBy("partner", "day").agg(F.approx_count_distinct("device_id", rsd).alias("devices"))
+
+
+# Valid, allowed device events stated in SQL over ``device_messages`` (allow-list 'abc,kestrel').
+_ALLOWED_EVENTS_SQL = r"""
+WITH landed AS (SELECT DISTINCT seq, value FROM device_messages),
+envelopes AS (
+    SELECT seq,
+        CASE WHEN starts_with(trim(value), '{') AND ends_with(trim(value), '}') AND json_valid(value)
+             THEN value END AS env
+    FROM landed
+),
+fields AS (
+    SELECT seq, json_extract_string(env, '$.gmtCreate') AS gmt, json_extract_string(env, '$.data') AS data_text
+    FROM envelopes WHERE env IS NOT NULL
+),
+timed AS (
+    SELECT seq, CAST(gmt AS BIGINT) AS gmt_create, coalesce(data_text <> '', false) AS has_data,
+        CASE WHEN starts_with(trim(data_text), '{') AND ends_with(trim(data_text), '}') AND json_valid(data_text)
+             THEN data_text END AS data
+    FROM fields
+    WHERE regexp_full_match(gmt, '-?[0-9]+') AND TRY_CAST(gmt AS BIGINT) IS NOT NULL
+),
+valid AS (
+    SELECT seq, gmt_create, json_extract_string(data, '$.partner') AS partner,
+           json_extract_string(data, '$.deviceId') AS device_id
+    FROM timed WHERE NOT (has_data AND data IS NULL) AND gmt_create <> 0
+),
+allowed AS (
+    SELECT seq, partner, device_id, gmt_create, strftime(make_timestamp(gmt_create * 1000), '%Y%m%d') AS day
+    FROM valid
+    WHERE regexp_matches(partner, '[^ \t\n\x0b\f\r]') AND regexp_matches(device_id, '[^ \t\n\x0b\f\r]')
+      AND contains('abc,kestrel', partner)
+)
+"""
+
+# Allowed events: seq, partner, device_id, gmt_create, day.
+ALLOWED_EVENTS_SQL = _ALLOWED_EVENTS_SQL + "SELECT * FROM allowed"
+
+# The first allowed event per device, day and partner.
+FIRST_SEEN_SQL = _ALLOWED_EVENTS_SQL + """
+SELECT seq, partner, device_id, gmt_create, day FROM allowed
+QUALIFY row_number() OVER (PARTITION BY device_id, day, partner ORDER BY seq) = 1
+"""
+
+# Per partner and day: allowed events and newly seen devices.
+PARTNER_DAY_COUNTS_SQL = _ALLOWED_EVENTS_SQL + """
+SELECT partner, day, count(*) AS events, count(DISTINCT device_id) AS first_seen FROM allowed GROUP BY partner, day
+"""
