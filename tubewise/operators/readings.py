@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tubewise.functions.clock import (
     SENTINEL_CLOCK,
+    SENTINEL_END_TIME,
     clean_clock,
     clock_seconds,
     clock_seconds_exact,
@@ -250,3 +251,275 @@ __all__ = [
     "CYCLE", "MONITOR", "SENTINEL_CLOCK", "extract", "accepted", "rejected", "message_frame",
     "tube_records", "boats", "boat_on_tube", "tube_prefixes", "model_of",
 ]
+
+
+def _sql_blank(v: str) -> str:
+    return f"({v} IS NULL OR NOT regexp_matches({v}, '[^ \\t\\n\\x0b\\f\\r]'))"
+
+
+def _sql_number(v: str) -> str:
+    """A string as a double the way Spark's cast reads it (spaces, a trailing d or f, inf and nan allowed)."""
+    t = f"trim({v}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    pattern = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?|(?i:inf|infinity|nan))"
+    return (f"CASE WHEN regexp_full_match({t}, '{pattern}') "
+            f"THEN TRY_CAST(regexp_replace({t}, '[dDfF]$', '') AS DOUBLE) END")
+
+
+def _sql_value(suffix: str) -> str:
+    return f"json_extract_string(text, '$.\"' || prefix || '{suffix}\"')"
+
+
+def _sql_present(suffix: str) -> str:
+    return f"json_exists(text, '$.\"' || prefix || '{suffix}\"')"
+
+
+def _reading_sql() -> str:
+    level, volume, temp = (_sql_value(s) for s in (LEVEL_SUFFIX, VOLUME_SUFFIX, TEMP_SUFFIX))
+    count, lef = _sql_value(RUN_COUNT_SUFFIX), _sql_value(RUN_NO_LEF_SUFFIX)
+    pressure, run_time = _sql_value(PRESSURE_SUFFIX), _sql_value(RUN_TIME_SUFFIX)
+
+    def gas(v):
+        return f"CASE WHEN {_sql_blank(v)} THEN -100.0 ELSE {_sql_number(v)} END"
+
+    def bad_gas(v):
+        return f"(NOT {_sql_blank(v)} AND {_sql_number(v)} IS NULL)"
+
+    def counter(v):
+        n = _sql_number(v)
+        return (f"CASE WHEN {_sql_blank(v)} THEN -1 WHEN isfinite({n}) AND trunc({n}) BETWEEN -2147483648 AND 2147483647 "
+                f"THEN CAST(trunc({n}) AS INTEGER) END")
+
+    texts = ",\n        ".join(
+        f"CASE WHEN {_sql_present(s)} THEN {_sql_value(s)} ELSE '' END AS text{i + 1}"
+        for i, s in enumerate(TEXT_SUFFIXES)
+    )
+    return rf"""
+WITH landed AS (SELECT DISTINCT seq, ingest_ts, value FROM furnace_messages),
+scrubbed AS (SELECT seq, ingest_ts, replace(value, 'C:\CIMConnectProjects\CMI4\Nvs', '') AS text FROM landed),
+objects AS (
+    SELECT * FROM scrubbed
+    WHERE starts_with(trim(text), '{{') AND ends_with(trim(text), '}}')
+      AND CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END
+),
+furnaces AS (
+    SELECT *, json_extract_string(text, '$."{MODEL_KEY}"') AS model,
+        json_exists(text, '$."{CLOCK_KEY}"') AS clock_present, json_extract_string(text, '$."{CLOCK_KEY}"') AS raw_clock,
+        json_exists(text, '$."{RECIPE_KEY}"') AS recipe_present, json_extract_string(text, '$."{RECIPE_KEY}"') AS raw_recipe
+    FROM objects WHERE starts_with(json_extract_string(text, '$."{MODEL_KEY}"'), 'DF')
+),
+clocked AS (
+    SELECT *,
+        CASE WHEN len(string_split(rtrim(model, '-'), '-')) = 2 THEN 'Z2-' || model ELSE model END AS eqp_id,
+        CASE WHEN len(string_split(rtrim(model, '-'), '-')) = 2 THEN 'Z2' END AS site,
+        CASE WHEN NOT clock_present THEN '{SENTINEL_CLOCK}'
+             WHEN raw_clock IS NULL THEN NULL
+             WHEN {_sql_blank('raw_clock')} OR regexp_full_match(raw_clock, '[0-9]+') THEN raw_clock
+             ELSE '{SENTINEL_CLOCK}' END AS clock,
+        CASE WHEN recipe_present THEN raw_recipe ELSE '' END AS recipe
+    FROM furnaces
+),
+timed AS (
+    SELECT *,
+        CASE WHEN clock IS NULL THEN NULL
+             WHEN {_sql_blank('clock')} THEN -1
+             WHEN regexp_full_match(clock, '[0-9]{{12,}}')
+                THEN CAST(epoch(try_strptime(substr(clock, 1, 12), '%Y%m%d%H%M')) AS BIGINT)
+                     + CASE WHEN length(clock) > 12 THEN TRY_CAST(substr(clock, 13) AS BIGINT) ELSE 0 END
+        END AS time_second
+    FROM clocked
+),
+boat_keys AS (
+    SELECT t.seq, k AS key, json_extract_string(t.text, '$."' || k || '"') AS position
+    FROM timed t, unnest(json_keys(t.text)) AS u(k)
+    WHERE starts_with(k, 'Boat') AND contains(k, '@Tube%String')
+),
+boats AS (
+    SELECT seq, split_part(key, '@', 1) AS boat_prefix, split_part(position, '-', 2) AS token,
+        json_extract_string((SELECT text FROM timed x WHERE x.seq = b.seq), '$."' || split_part(key, '@', 1) || '@BoatID%String"') AS boat_id
+    FROM boat_keys b WHERE contains(position, '-')
+),
+placed AS (
+    SELECT seq, boat_prefix, boat_id,
+        CASE WHEN regexp_full_match(token, '[+-]?[0-9]+') THEN TRY_CAST(token AS INTEGER) END AS tube_no
+    FROM boats
+),
+messages AS (
+    SELECT t.*,
+        CASE WHEN t.time_second IS NULL THEN 'bad_clock'
+             WHEN t.recipe_present AND t.raw_recipe IS NULL THEN 'null_recipe'
+             WHEN EXISTS (SELECT 1 FROM placed p WHERE p.seq = t.seq AND p.tube_no IS NULL) THEN 'bad_boat'
+        END AS message_reason
+    FROM timed t
+),
+tubes AS (
+    SELECT DISTINCT m.seq, split_part(k, '@', 1) AS prefix
+    FROM messages m, unnest(json_keys(m.text)) AS u(k)
+    WHERE m.message_reason IS NULL AND starts_with(k, 'Tube') AND k <> '{TUBE_ID_KEY}'
+),
+winners AS (
+    SELECT seq, tube_no, boat_id FROM placed
+    QUALIFY row_number() OVER (PARTITION BY seq, tube_no ORDER BY boat_prefix DESC) = 1
+),
+fields AS (
+    SELECT m.seq, m.ingest_ts, m.eqp_id, m.site, m.clock, m.recipe, m.time_second, m.text, t.prefix,
+        substr(t.prefix, 5, 1) AS tube_id
+    FROM messages m JOIN tubes t ON m.seq = t.seq
+),
+readings AS (
+    SELECT f.seq, f.prefix, f.eqp_id || '-' || f.tube_id AS id, f.eqp_id, f.site, f.clock, f.tube_id,
+        {texts.replace("text,", "f.text,").replace("(text,", "(f.text,")},
+        CASE WHEN w.seq IS NULL THEN '' ELSE w.boat_id END AS boat_id,
+        {gas(level)} AS gas_poci_bubb_leve,
+        {gas(volume)} AS gas_n2_poci3_volume_act,
+        {gas(temp)} AS gas_poci_bubb_temp_act,
+        f.recipe,
+        {counter(count)} AS run_count,
+        {counter(lef)} AS run_no_lef,
+        CASE WHEN {_sql_blank(pressure)} THEN '-1' ELSE {pressure} END AS vacuum_door_Pressure,
+        CASE WHEN {_sql_blank(run_time)} THEN '-1' ELSE {run_time} END AS run_time,
+        f.time_second,
+        CASE WHEN f.time_second = -1 THEN '' ELSE strftime(make_timestamp(f.time_second * 1000000), '%Y%m%d') END AS ds,
+        CASE WHEN f.time_second = -1 THEN '' ELSE strftime(make_timestamp(f.time_second * 1000000), '%Y-%m-%d %H:%M:%S') END
+            AS test_time,
+        f.ingest_ts,
+        CASE WHEN NOT regexp_full_match(f.tube_id, '[0-9]') THEN 'bad_tube'
+             WHEN {bad_gas(level)} OR {bad_gas(volume)} OR {bad_gas(temp)}
+               OR (NOT {_sql_blank(count)} AND ({counter(count)}) IS NULL)
+               OR (NOT {_sql_blank(lef)} AND ({counter(lef)}) IS NULL) THEN 'bad_number'
+        END AS reading_reason
+    FROM fields f LEFT JOIN winners w ON w.seq = f.seq AND w.tube_no = TRY_CAST(f.tube_id AS INTEGER)
+        AND regexp_full_match(f.tube_id, '[0-9]')
+),
+accepted AS (SELECT * FROM readings WHERE reading_reason IS NULL)
+"""
+
+
+# Accepted cycle-profile readings stated in SQL over ``furnace_messages``: a CTE ``accepted``
+# with every reading column plus ``ingest_ts``, and ``readings`` with ``reading_reason``.
+READINGS_CTE_SQL = _reading_sql()
+
+# Typed tube readings (cycle profile), one per (seq, prefix).
+TUBE_READINGS_SQL = READINGS_CTE_SQL + "SELECT " + ", ".join(READING_COLUMNS) + " FROM accepted"
+
+_R = ", ".join(READING_COLUMNS)
+
+# Hourly gas-sensor means per tube, ignoring the -100 fallback.
+SENSOR_HOURLY_SQL = READINGS_CTE_SQL + """
+SELECT id, make_timestamp((time_second - time_second % 3600) * 1000000) AS hour, count(*) AS readings,
+    avg(CASE WHEN gas_poci_bubb_leve <> -100 THEN gas_poci_bubb_leve END) AS level_avg,
+    avg(CASE WHEN gas_n2_poci3_volume_act <> -100 THEN gas_n2_poci3_volume_act END) AS volume_avg,
+    avg(CASE WHEN gas_poci_bubb_temp_act <> -100 THEN gas_poci_bubb_temp_act END) AS temp_avg
+FROM accepted WHERE time_second >= 0 GROUP BY 1, 2
+"""
+
+# Daily counts of missing-value fallbacks per machine.
+SENTINEL_COUNTS_SQL = READINGS_CTE_SQL + f"""
+SELECT eqp_id, ds, count(*) AS readings,
+    count(*) FILTER (WHERE gas_poci_bubb_leve = -100) AS no_level,
+    count(*) FILTER (WHERE gas_n2_poci3_volume_act = -100) AS no_volume,
+    count(*) FILTER (WHERE gas_poci_bubb_temp_act = -100) AS no_temp,
+    count(*) FILTER (WHERE run_count = -1) AS no_count,
+    count(*) FILTER (WHERE run_time = '-1') AS no_run_time,
+    count(*) FILTER (WHERE boat_id = '') AS no_boat,
+    count(*) FILTER (WHERE clock = '{SENTINEL_CLOCK}') AS sentinel_clock
+FROM accepted GROUP BY eqp_id, ds
+"""
+
+# Each reading's equipment constant (null when unlisted).
+READING_STANDARDS_SQL = READINGS_CTE_SQL + """
+SELECT a.seq, a.prefix, a.id, a.eqp_id, s.st FROM accepted a LEFT JOIN equipment_standards s ON s.eqp_id = a.eqp_id
+"""
+
+# Equipment with readings but no constant.
+UNLISTED_EQUIPMENT_SQL = READINGS_CTE_SQL + """
+SELECT eqp_id, count(*) AS readings, min(seq) AS first_seq, max(seq) AS last_seq FROM accepted
+WHERE eqp_id NOT IN (SELECT eqp_id FROM equipment_standards) GROUP BY eqp_id
+"""
+
+# Event time and arrival lag of each reading (late beyond 3 s).
+READING_LAGS_SQL = READINGS_CTE_SQL + """
+SELECT seq, prefix, id,
+    CASE WHEN time_second <> -1 THEN make_timestamp(time_second * 1000000) END AS event_time, ingest_ts,
+    CASE WHEN time_second <> -1 THEN epoch_us(ingest_ts) / 1e6 - time_second END AS lag_seconds,
+    CASE WHEN time_second <> -1 THEN epoch_us(ingest_ts) / 1e6 - time_second > 3 END AS late
+FROM accepted
+"""
+
+# Run transitions: per tube in (seq, prefix) order, the newer reading on a rise, the older on a fall.
+TRANSITIONS_CTE_SQL = READINGS_CTE_SQL + f""",
+pairs AS (
+    SELECT {_R}, struct_pack({_R}) AS cur,
+        lag(struct_pack({_R})) OVER (PARTITION BY id ORDER BY seq, prefix) AS prev
+    FROM accepted
+),
+transitions AS (
+    SELECT seq AS pos, prefix AS pos_prefix,
+        unnest(CASE WHEN run_count > prev.run_count THEN cur ELSE prev END)
+    FROM pairs WHERE prev IS NOT NULL AND run_count <> prev.run_count
+)
+"""
+
+RUN_TRANSITIONS_SQL = TRANSITIONS_CTE_SQL + f"SELECT pos, pos_prefix, {_R} FROM transitions"
+
+# Cycles: of two consecutive transitions, the lower counter with the higher's run time.
+CYCLES_CTE_SQL = TRANSITIONS_CTE_SQL + f""",
+tpairs AS (
+    SELECT pos, pos_prefix, run_count, struct_pack({_R}) AS cur,
+        lag(struct_pack({_R})) OVER (PARTITION BY id ORDER BY pos, pos_prefix) AS prev
+    FROM transitions
+),
+shaped AS (
+    SELECT pos, pos_prefix, prev IS NULL AS is_first,
+        CASE WHEN prev IS NULL THEN 0 ELSE abs(CAST(run_count AS BIGINT) - prev.run_count) END AS diff,
+        CASE WHEN prev IS NULL OR prev.run_count >= run_count THEN cur ELSE prev END AS lo,
+        CASE WHEN prev IS NOT NULL AND prev.run_count < run_count THEN cur ELSE prev END AS hi
+    FROM tpairs
+),
+costed AS (
+    SELECT *, CAST(trunc({_sql_number('hi.run_time')}) AS BIGINT) AS adj_ct FROM shaped
+    WHERE is_first OR diff <> 0
+),
+cycles AS (
+    SELECT unnest(lo),
+        CASE WHEN is_first THEN '' ELSE reverse(CAST(lo.time_second AS VARCHAR)) || '|' || lo.eqp_id END AS rowkey,
+        CASE WHEN is_first OR diff > 1 THEN -1 ELSE adj_ct END AS ct,
+        CASE WHEN is_first OR diff > 1 THEN '{SENTINEL_END_TIME}'
+             ELSE strftime(make_timestamp((lo.time_second + CAST(floor(adj_ct / 1000) AS BIGINT)) * 1000000),
+                           '%Y-%m-%d %H:%M:%S') END AS end_time,
+        CASE WHEN is_first THEN 'first' WHEN diff = 1 THEN 'adjacent' ELSE 'gap' END AS kind,
+        pos, pos_prefix
+    FROM costed
+    WHERE is_first OR diff > 1
+       OR (adj_ct IS NOT NULL AND trim(lo.test_time) <> '' AND adj_ct <> -100)
+)
+"""
+
+CYCLE_TIMES_SQL = CYCLES_CTE_SQL + "SELECT " + _R + ", rowkey, ct, end_time, kind, pos, pos_prefix FROM cycles"
+
+# Daily cycle-time statistics per machine tube.
+CYCLE_DAILY_STATS_SQL = CYCLES_CTE_SQL + """
+SELECT eqp_id, tube_id, ds, count(*) AS cycles, min(ct) AS ct_min, max(ct) AS ct_max, CAST(sum(ct) AS BIGINT) AS ct_sum,
+    sum(ct) / count(*) AS ct_avg
+FROM cycles WHERE kind = 'adjacent' AND ct >= 0 GROUP BY eqp_id, tube_id, ds
+"""
+
+# Cycle-time statistics per recipe.
+RECIPE_STATS_SQL = CYCLES_CTE_SQL + """
+SELECT recipe, count(*) AS cycles, count(DISTINCT id) AS tubes, min(ct) AS ct_min, max(ct) AS ct_max,
+    avg(ct) AS ct_avg, stddev_samp(ct) AS ct_stddev
+FROM cycles WHERE kind = 'adjacent' AND ct >= 0 GROUP BY recipe
+"""
+
+# Tubes each boat ran in, from the cycle rows.
+BOAT_HISTORY_SQL = CYCLES_CTE_SQL + """
+SELECT boat_id, id, count(*) AS cycles, min(time_second) FILTER (WHERE time_second >= 0) AS first_time_second,
+    max(time_second) FILTER (WHERE time_second >= 0) AS last_time_second
+FROM cycles WHERE boat_id IS NOT NULL AND boat_id <> '' GROUP BY boat_id, id
+"""
+
+# Counter rises and falls per tube and day.
+RUNS_DAILY_SQL = TRANSITIONS_CTE_SQL + """
+SELECT id, ds, count(*) FILTER (WHERE seq = pos AND prefix = pos_prefix) AS rises,
+    count(*) FILTER (WHERE NOT (seq = pos AND prefix = pos_prefix)) AS falls
+FROM transitions GROUP BY id, ds
+"""
