@@ -523,3 +523,33 @@ SELECT id, ds, count(*) FILTER (WHERE seq = pos AND prefix = pos_prefix) AS rise
     count(*) FILTER (WHERE NOT (seq = pos AND prefix = pos_prefix)) AS falls
 FROM transitions GROUP BY id, ds
 """
+
+# Messages and readings set aside, by reason.
+QUARANTINE_COUNTS_SQL = READINGS_CTE_SQL + """
+SELECT reason, level, count(*) AS cases FROM (
+    SELECT 'bad_json' AS reason, 'message' AS level FROM scrubbed
+    WHERE NOT (starts_with(trim(text), '{') AND ends_with(trim(text), '}')
+               AND CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END)
+       OR text IS NULL
+    UNION ALL SELECT message_reason, 'message' FROM messages WHERE message_reason IS NOT NULL
+    UNION ALL SELECT reading_reason, 'reading' FROM readings WHERE reading_reason IS NOT NULL
+) GROUP BY reason, level
+"""
+
+# Per tube, counter and sliding hour of arrival: the reading earliest by machine time.
+RUN_START_WINDOWS_SQL = READINGS_CTE_SQL + f""",
+slots AS (SELECT *, CAST(floor(epoch_us(ingest_ts) / 300000000) AS BIGINT) AS slot FROM accepted),
+spread AS (SELECT s.*, w FROM slots s, unnest(range(s.slot - 11, s.slot + 1)) AS u(w))
+SELECT make_timestamp(w * 300000000) AS window_start, make_timestamp(w * 300000000 + 3600000000) AS window_end, {_R}
+FROM spread
+QUALIFY row_number() OVER (PARTITION BY id, run_count, w ORDER BY time_second, seq, prefix) = 1
+"""
+
+# Readings first, or earlier by machine time than all before, for their tube and counter.
+EARLIEST_UPDATES_SQL = READINGS_CTE_SQL + f"""
+SELECT {_R} FROM (
+    SELECT *, min(time_second) OVER (PARTITION BY id, run_count ORDER BY seq, prefix
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+    FROM accepted
+) WHERE prior IS NULL OR time_second < prior
+"""
