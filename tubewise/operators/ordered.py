@@ -52,7 +52,11 @@ def with_previous(
     When ``repartition`` is false the input must already be hash-partitioned on
     ``(key, block)``, as the output of this function is.
     """
-    part = df.repartition(key, BLOCK) if repartition else df
+    # An explicit partition count keeps adaptive execution from coalescing this
+    # exchange, so the checkpointed rows keep their hash partitioning and the
+    # carry join below needs no second exchange of the big side.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    part = df.repartition(parts, key, BLOCK) if repartition else df
     w = Window.partitionBy(key, BLOCK).orderBy(*order)
     row = F.struct(*[F.col(c) for c in payload])
     win = part.select(

@@ -56,12 +56,16 @@ def run_transitions(
     copy = (prev["seq"] == F.col("seq")) & (prev["prefix"] == F.col("prefix"))
     changed = prev.isNotNull() & ~F.coalesce(copy, F.lit(False)) & (prev["run_count"] != F.col("run_count"))
     emitted = F.when(F.col("run_count") > prev["run_count"], _reading_struct()).otherwise(prev)
+    # The emitted reading always belongs to the same tube, so ``id`` is taken from
+    # the row itself: the output then keeps the (id, block) hash partitioning and
+    # the cycle step needs no new exchange.
     return r.filter(changed).select(
         F.col("seq").alias("pos"),
         F.col("prefix").alias("pos_prefix"),
         BLOCK,
+        "id",
         emitted.alias("e"),
-    ).select("pos", "pos_prefix", BLOCK, *[F.col("e")[c].alias(c) for c in READING_COLUMNS])
+    ).select("pos", "pos_prefix", BLOCK, *[F.col(c) if c == "id" else F.col("e")[c].alias(c) for c in READING_COLUMNS])
 
 
 def cycle_times(

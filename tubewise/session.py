@@ -32,13 +32,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint when a checkpoint folder is set.
 
-    The checkpoint keeps the output partitioning, so a following window on the
-    same keys needs no new shuffle. Without a checkpoint folder the plan is
-    returned unchanged and recomputed by each consumer.
+    The checkpoint job runs with adaptive execution switched off for its
+    duration: an adaptive plan does not report its output partitioning, and
+    without it every later join or window on the same keys would shuffle the
+    checkpointed rows again. With it, they are read in place. Without a
+    checkpoint folder the plan is returned unchanged and recomputed by each
+    consumer.
     """
-    if checkpoint_dir(df.sparkSession):
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return df
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
         return df.checkpoint(eager=True)
-    return df
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 _SHIPPED: set[str] = set()
