@@ -264,3 +264,20 @@ SELECT model, coalesce(starts_with(model, 'DF'), false) AS keep,
        count(DISTINCT seq) AS messages
 FROM landed WHERE is_object GROUP BY model
 """
+
+# Arrival delay behind the machine clock, per machine and arrival day.
+LATE_MESSAGES_SQL = _MESSAGE_MODELS_SQL + """
+, furnaces AS (
+    SELECT DISTINCT seq, ingest_ts, model, json_extract_string(text, '$."Clock%String"') AS clock
+    FROM landed WHERE is_object AND starts_with(model, 'DF')
+),
+timed AS (
+    SELECT seq, ingest_ts,
+        CASE WHEN len(string_split(rtrim(model, '-'), '-')) = 2 THEN 'Z2-' || model ELSE model END AS eqp_id,
+        epoch_us(ingest_ts) / 1e6 - epoch(try_strptime(substr(clock, 1, 14), '%Y%m%d%H%M%S')) AS delay
+    FROM furnaces WHERE regexp_full_match(clock, '[0-9]{14,}')
+)
+SELECT eqp_id, CAST(timezone('UTC', ingest_ts) AS DATE) AS day, count(*) AS messages,
+    count(*) FILTER (WHERE delay > 300) AS late, max(delay) AS max_delay
+FROM timed WHERE delay IS NOT NULL GROUP BY 1, 2
+"""
