@@ -96,3 +96,12 @@ def test_json_cell_sink_equals_batch(spark, sf_small, cut_dir, tmp_path):
     run_json_cell_sink(spark, os.path.join(cut_dir, "route_requests"), out, max_files=1)
     run_json_cell_sink(spark, os.path.join(cut_dir, "route_requests"), out, max_files=1)
     _same(read_json_cells(spark, out), q.route_json_rows(spark, sf_small))
+
+
+def test_session_stream_equals_batch(spark, sf_small, cut_dir, tmp_path):
+    from tubewise.streaming.sessions import read_sessions, run_session_points
+
+    out = str(tmp_path / "sessions")
+    run_session_points(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1)
+    run_session_points(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1)
+    _same(read_sessions(spark, out), q.machine_sessions(spark, sf_small))

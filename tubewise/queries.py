@@ -563,19 +563,23 @@ def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 MIN_SESSION_TIME = 946684800  # 2000-01-01 00:00:00 UTC
 
 
-def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each machine's activity sessions: snapshots separated by silences longer than ten minutes."""
+def machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's activity sessions, in batch: snapshots separated by silences over ten minutes."""
     from tubewise.operators.sessions import sessions
+    from tubewise.streaming.sessions import timed_points
 
-    m = messages(spark, folder).filter(F.col("fields").isNotNull())
-    f = F.col("fields")
-    model = rd.model_of(f)
-    m = m.filter(keep_model(model))
-    eqp, _ = normalize_equipment(model)
-    clock = clean_clock(lookup(f, rd.CLOCK_KEY), F.map_contains_key(f, F.lit(rd.CLOCK_KEY)))
-    timed = m.select("seq", eqp.alias("eqp_id"), clock_seconds(clock).alias("time_second"))
-    timed = timed.filter(F.col("time_second") >= MIN_SESSION_TIME)
-    return sessions(timed, materialize=materialize)
+    return sessions(timed_points(messages(spark, folder), MIN_SESSION_TIME), materialize=materialize)
+
+
+def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's activity sessions from the message stream, final over everything delivered."""
+    from tubewise.session import ship_package, work_dir
+    from tubewise.streaming.sessions import read_sessions, run_session_points
+
+    ship_package(spark)
+    out = work_dir(spark, "machine_sessions")
+    run_session_points(spark, _messages_path(folder), out)
+    return read_sessions(spark, out)
 
 
 def boat_tube_groups(spark: SparkSession, folder: str) -> DataFrame:
