@@ -553,3 +553,20 @@ SELECT {_R} FROM (
     FROM accepted
 ) WHERE prior IS NULL OR time_second < prior
 """
+
+# Activity sessions per machine: snapshots more than 600 s apart in machine time start a new one.
+MACHINE_SESSIONS_SQL = READINGS_CTE_SQL + """,
+points AS (SELECT DISTINCT seq, eqp_id, time_second FROM timed WHERE time_second >= 946684800),
+flagged AS (
+    SELECT *, CASE WHEN lag(time_second) OVER w IS NULL OR time_second - lag(time_second) OVER w > 600
+                   THEN 1 ELSE 0 END AS starts
+    FROM points WINDOW w AS (PARTITION BY eqp_id ORDER BY time_second, seq)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY eqp_id ORDER BY time_second, seq ROWS UNBOUNDED PRECEDING) AS session
+    FROM flagged
+)
+SELECT eqp_id, make_timestamp(min(time_second) * 1000000) AS session_start,
+    make_timestamp(max(time_second) * 1000000) AS session_end, count(*) AS messages
+FROM numbered GROUP BY eqp_id, session
+"""
