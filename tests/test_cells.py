@@ -101,3 +101,15 @@ def test_increment_cells(spark):
         ("r1", "n"): "8", ("r1", "t"): "x", ("r2", "n"): "2147483648", ("r3", "n"): "1"}
     assert {(r.rowkey, r.qualifier, r.reason, r.cases) for r in rejects.collect()} == {
         ("r1", "t", "not_integer", 1), ("r2", "n", "overflow", 1)}
+
+
+def test_ensure_table_is_idempotent(spark, tmp_path):
+    from tubewise.plans.keyed import ensure_table
+
+    loc = str(tmp_path / "cells")
+    name = ensure_table(spark, "plant_a", "cycles", loc)
+    spark.createDataFrame([("k", "info", "ct", "1", 1)], "rowkey string, family string, qualifier string, "
+                          "value string, version bigint").write.mode("append").parquet(loc)
+    assert ensure_table(spark, "plant_a", "cycles", loc) == name
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).count() == 1

@@ -68,3 +68,17 @@ def merge_batch(
     if previous is not None:
         rows = previous.select(*cols).unionByName(rows)
     fold(rows).select(*cols).write.mode("overwrite").parquet(version_path(table, version))
+
+
+def ensure_table(spark: SparkSession, namespace: str, table: str, location: str,
+                 ddl: str = "rowkey string, family string, qualifier string, value string, version bigint") -> str:
+    """Create the namespace and a Parquet cell table at ``location`` in the session catalog when absent.
+
+    Returns the qualified table name. Existing namespaces and tables are left
+    as they are, so calling it before every write is safe.
+    """
+    ns = namespace.replace("`", "``")
+    name = f"`{ns}`.`{table.replace('`', '``')}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+    return name
