@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import given, settings, strategies as st
 
 from tubewise.operators import windows
-from tubewise.operators.graph import boat_tube_components
+from tubewise.operators.graph import boat_tube_components, connected_components
 from tubewise.operators.sessions import sessions
 from tubewise.schema import READING_COLUMNS, ddl
 
@@ -104,3 +104,15 @@ def test_components_match_union_find(spark, edges):
     df = spark.createDataFrame(edges, "boat_id string, id string")
     got = {(r.kind, r.name, r.component, r.size) for r in boat_tube_components(df).collect()}
     assert got == brute_components(edges)
+
+
+def test_a_long_chain_ends_in_few_rounds(spark, monkeypatch):
+    from tubewise.operators import graph
+
+    rounds, save = [], graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda edges: rounds.append(1) or save(edges))
+    order = [(i * 379) % 1000 for i in range(1000)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(5000, 5000), (None, 7)], "a bigint, b bigint")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(range(1000), 0), 5000: 5000}
+    assert len(rounds) <= 14

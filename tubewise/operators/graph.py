@@ -1,57 +1,71 @@
-"""Connected components of the boat-tube graph.
-
-Nodes are tubes and boats; an edge joins a boat and a tube when some
-reading placed that boat on that tube. Components are labelled by their
-smallest tube id through min-label propagation: each round, a boat takes
-the smallest label of its tubes and a tube the smallest label of its boats
-(or its own). Every round is two joins and two grouped minimums, combined
-map-side, so a boat that visited thousands of tubes is never one task's
-list. The loop stops when no label changes; lineage is cut with a reliable
-checkpoint each round.
+"""Connected components, and the groups of tubes that shared boats.
+
+Components come from repeated star contraction: each round links every larger
+neighbour of a node to the smallest node the node knows, then every node's
+smaller neighbours to the smallest of them. Paths shorten by a constant factor
+per round, so a chain of a thousand nodes takes about a dozen rounds, and there
+is no limit on rounds. Each round is grouped minimums, combined map-side, and
+joins whose skewed keys adaptive execution splits; no task holds a component.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from tubewise.session import checkpoint_dir
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
+def _checkpoint(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The distinct edges, checkpointed, with a count and a hash that change when the edges do."""
+    saved = edges.distinct().checkpoint()
+    state = saved.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+    return saved, tuple(state)
 
 
-def boat_tube_components(
-    edges: DataFrame,
-    materialize: Callable[[DataFrame], DataFrame] = _identity,
-    max_rounds: int = MAX_ROUNDS,
-) -> DataFrame:
-    """Per node: kind ('tube' or 'boat'), name, component (smallest tube id in it), size (tubes in it).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per node of ``edges``: node, component (the smallest node it is linked to, itself included).
 
-    ``edges`` holds (boat_id, id) pairs; repeats are allowed.
+    ``edges`` has two columns of one type, in either direction and with repeats;
+    an edge with a null end is ignored, and one from a node to itself makes a
+    component of one node.
     """
-    e = materialize(edges.select("boat_id", "id").distinct())
-    tubes = materialize(e.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        boats = e.join(tubes, "id").groupBy("boat_id").agg(F.min("label").alias("label"))
-        offered = e.join(boats, "boat_id").groupBy("id").agg(F.min("label").alias("offer"))
-        nxt = tubes.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        nxt = materialize(nxt)
-        changed = nxt.filter("_changed").limit(1).count()
-        tubes = nxt.drop("_changed")
-        if not changed:
+    checkpoint_dir(edges.sparkSession)
+    one, other = (F.col(c) for c in edges.columns)
+    pairs = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), (one.isNotNull() & other.isNotNull()).alias("whole"))
+    links, state = _checkpoint(pairs.filter("whole").drop("whole"))
+    alone = links.filter("high = low").select(F.col("high").alias("node"), F.col("low").alias("component"))
+    links = links.filter("high > low")
+    while True:
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("next")).union(links.select("low", "high"))
+        least = both.groupBy("node").agg(F.min("next").alias("root"))
+        links = both.join(least, "node").filter("next > node").select(
+            F.col("next").alias("high"), F.least("node", "root").alias("low"))
+        least = links.groupBy("high").agg(F.min("low").alias("root"))
+        links = links.join(least, "high").select(
+            F.explode(F.array(F.struct("high", F.col("root").alias("low")), F.struct(F.col("low").alias("high"), F.col("root").alias("low")))).alias("link")
+        ).select("link.*").filter("high > low")
+        links, new = _checkpoint(links)
+        if new == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    boats = e.join(tubes, "id").groupBy("boat_id").agg(F.min("label").alias("label"))
-    sizes = tubes.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    nodes = tubes.select(F.lit("tube").alias("kind"), F.col("id").alias("name"), "label").unionByName(
-        boats.select(F.lit("boat").alias("kind"), F.col("boat_id").alias("name"), "label")
+        state = new
+    stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component"))
+    return stars.union(roots).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def boat_tube_components(edges: DataFrame) -> DataFrame:
+    """Per node: kind ('tube' or 'boat'), name, component (smallest tube id in it), size (tubes in it).
+
+    ``edges`` holds (boat_id, id) pairs: a reading placed that boat on that
+    tube. Repeats are allowed. A leading digit keeps boats and tubes of one name
+    apart and puts every tube before every boat.
+    """
+    named = edges.select(F.concat(F.lit("1"), "boat_id"), F.concat(F.lit("0"), "id"))
+    found = connected_components(named).select(
+        F.when(F.col("node").startswith("0"), "tube").otherwise("boat").alias("kind"),
+        F.expr("substring(node, 2)").alias("name"),
+        F.expr("substring(component, 2)").alias("component"),
     )
-    return nodes.join(sizes, "label").select("kind", "name", F.col("label").alias("component"), "size")
+    sizes = found.filter("kind = 'tube'").groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select("kind", "name", "component", "size")

@@ -587,7 +587,7 @@ def boat_tube_groups(spark: SparkSession, folder: str) -> DataFrame:
     from tubewise.operators.graph import boat_tube_components
 
     r = _distinct_readings(spark, folder).filter(F.col("boat_id") != "")
-    return boat_tube_components(r.select("boat_id", "id"), materialize)
+    return boat_tube_components(r.select("boat_id", "id"))
 
 
 # ---------------------------------------------------------------- sensor analytics
