@@ -25,7 +25,7 @@ def normalised(text: Column) -> Column:
 
 
 def text_groups(docs: DataFrame, keep: str = "largest", leaves: int = 256, fan_in: int = 16) -> DataFrame:
-    """Per document: doc_id, keep_id, group_size, kept, text_sha256 (lowercase hex), n_bytes.
+    """Per document: doc_id, keep_id, group_size, kept, text_sha256 (lowercase hex), text_hash.
 
     Reads ``doc_id`` and ``text``. Of equal texts the document with the largest
     (or ``keep="smallest"``) id stays. Two texts are equal when digest and length
@@ -38,7 +38,7 @@ def text_groups(docs: DataFrame, keep: str = "largest", leaves: int = 256, fan_i
     digests = stored(
         docs.select(
             "doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(leaves)).cast("int").alias("run"),
+            F.xxhash64("text").alias("text_hash"), F.pmod(F.xxhash64("doc_id"), F.lit(leaves)).cast("int").alias("run"),
         ), "digests")
     level = runs = digests.groupBy("digest", "n_bytes", "run").agg(
         best("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -52,9 +52,21 @@ def text_groups(docs: DataFrame, keep: str = "largest", leaves: int = 256, fan_i
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return digests.join(decided, ["digest", "n_bytes", "run"], "left").select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), "n_bytes")
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), "text_hash")
+
+
+def without_rows(docs: DataFrame, lost: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``lost`` names by doc_id and text_hash (xxhash64 of the text); null equals null."""
+    lost = stored(lost.select(F.col("doc_id").alias("lost_id"), F.col("text_hash").alias("lost_hash")), "lost_documents")
+    same = docs["doc_id"].eqNullSafe(lost["lost_id"]) & (F.xxhash64(docs["text"]) == lost["lost_hash"])
+    return docs.join(lost, same, "left_anti")
+
+
+def one_of_each_text(docs: DataFrame) -> DataFrame:
+    """``docs``, all columns, with only the document of the largest id among equal texts."""
+    return without_rows(docs, text_groups(docs).filter("not kept"))
 
 
 def exact_duplicates(spark, folder: str) -> DataFrame:
     """Every document with the document that stays for its text: the largest id among equal texts."""
-    return text_groups(spark.read.parquet(f"{folder}/documents.parquet")).drop("n_bytes")
+    return text_groups(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_hash")

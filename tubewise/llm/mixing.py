@@ -124,6 +124,17 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("preference"))
 
 
+def mixed_documents(docs: DataFrame, weights: tuple = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
+    """The mix itself: the rows of ``docs``, all columns, each as often as it is taken.
+
+    Documents are taken whole, so a source may miss its target by half a document.
+    """
+    plan = sampling_plan(stored(document_sizes(docs), "sizes"), weights, share, repeats, seed)
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("preference"), F.struct("*").alias("document"))
+    taken = mixed(rows, plan, seed).filter("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+
+
 def source_mix(spark, folder: str) -> DataFrame:
     """How many words of every document a mix takes that is half as large again as the corpus.
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubewise.llm.exact_dedup import UPPER, LOWER
+from tubewise.llm.exact_dedup import LOWER, UPPER, without_rows
 from tubewise.operators.graph import connected_components
 from tubewise.session import stored
 
@@ -126,7 +126,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = 2, crowded: int =
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """Per document: doc_id, fingerprint (16 hex digits), component_id.
+    """Per document: doc_id, fingerprint (16 hex digits), component_id, text_hash.
 
     Reads ``doc_id`` and ``text``. Documents whose fingerprints differ in at most
     ``max_distance`` bits are linked; ``component_id`` is the smallest id that
@@ -139,7 +139,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(_signed([fingerprint(t, shingle) for t in texts]))
 
-    prints = stored(docs.select("doc_id", simhash("text").alias("print")), "fingerprints")
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("print")), "fingerprints")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct_fingerprints")
     found = stored(connected_components(linked_fingerprints(distinct.select("print"), max_distance)), "fingerprint_components")
     linked = found.join(distinct, F.col("node") == F.col("print"))
@@ -147,9 +147,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     alone = distinct.filter("copies > 1").join(found, F.col("print") == F.col("node"), "left_anti")
     shared = linked.join(smallest, "component").select("print", "component_id").union(alone.select("print", "first_id"))
     return prints.join(shared, "print", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs``, all columns, with only the document of the smallest id in each group of near-duplicates."""
+    groups = near_duplicates(docs, shingle, max_distance)
+    return without_rows(docs, groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def simhash_groups(spark, folder: str) -> DataFrame:
     """Every document with its fingerprint and the group of near-duplicates it belongs to."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_hash")

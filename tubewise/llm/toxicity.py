@@ -167,6 +167,11 @@ def document_model(spark, docs: DataFrame, folder: str) -> FactorizationMachine:
     return fit_documents(docs, labels.filter(~held_out(F.col("doc_id"))))
 
 
+def without_toxic(spark, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs``, all columns, without those that a model of the labels in ``folder`` scores at one half or more."""
+    return docs.filter(toxicity_score(F.col("text"), document_model(spark, docs, folder), spark) < 0.5)
+
+
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Every document with its toxicity score and the class that follows at one half."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
