@@ -184,7 +184,7 @@ def repeated_windows(texts: DataFrame, length: int = 400, gram: int = 48, crowde
     places = "first int, last int, anchor int"
     long_enough = texts.filter(F.octet_length("text") >= length)
     pieces = stored(long_enough.mapInPandas(cut, f"doc binary, anchor_hash bigint, content bigint, {places}"), "pieces")
-    anchors = pieces.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    anchors = stored(pieces.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "shared_anchors")
     shared = stored(pieces.join(anchors, "anchor_hash", "left_semi"), "shared_pieces")
     contents = stored(shared.groupBy("anchor_hash", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "first", "last", "anchor")).alias("one")), "piece_contents")
