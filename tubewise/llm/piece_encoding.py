@@ -1,22 +1,26 @@
 """SentencePiece encoding and decoding with the ``tokenizers`` library.
 
 The model file is parsed and rebuilt as a tokenizer: its normaliser, the marker
-for spaces, unigram scores or byte-pair merges, and the fall-back to bytes. Whole
-batches are encoded in one call, which uses several threads where the worker may
-(``TOKENIZERS_PARALLELISM``), and decoded again to check that no text changes.
+for spaces, unigram scores or byte-pair merges, and the fall-back to bytes.
+Batches are encoded in one call by two threads, or by as many as the task has CPUs
+(``spark.task.cpus``), and decoded again to check that no text changes.
 ``check_parity`` compares the rebuilt tokenizer with the model's own library.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from tubewise.llm.piece_model import BPE, NORMAL, SPACE, UNIGRAM, UNKNOWN, PieceModel, read_model, splits_at_spaces
+from tubewise.llm.worker_memory import release_memory
 
 #: Texts in which spaces, bytes outside the vocabulary and marker characters meet.
 PARITY_TEXTS = (
@@ -70,6 +74,13 @@ def check_parity(tokenizer: Tokenizer, model_file: str, texts: tuple | list = PA
             raise ValueError(f"the rebuilt tokenizer differs on {text!r}: {got.ids} instead of {want}")
 
 
+@cache
+def _worker_tokenizer(state: str) -> Tokenizer:
+    """The tokenizer that this Python process keeps from one task to the next."""
+    os.environ.setdefault("RAYON_NUM_THREADS", str(max(2, TaskContext.get().cpus())))
+    return Tokenizer.from_str(state)
+
+
 def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document: doc_id, tokens (ids), n_tokens, round_trip (whether decoding gives the text back).
 
@@ -82,16 +93,17 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     state = tokenizer.to_str()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = Tokenizer.from_str(state)
+        worker = _worker_tokenizer(state)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids = [e.ids for e in worker.encode_batch_fast(texts, add_special_tokens=False)]
                 same = [a == b for a, b in zip(texts, worker.decode_batch(ids, skip_special_tokens=False))]
                 sizes = np.fromiter(map(len, ids), np.int32, len(ids))
                 tokens = pa.ListArray.from_arrays(np.concatenate(([0], sizes.cumsum())).astype(np.int32), np.concatenate([np.array(i, np.int32) for i in ids]))
                 yield pa.RecordBatch.from_arrays([part.column(0), tokens, pa.array(sizes), pa.array(same)], ["doc_id", "tokens", "n_tokens", "round_trip"])
+            release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, tokens array<int>, n_tokens int, round_trip boolean")
@@ -99,6 +111,4 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
 
 def document_tokens(spark, folder: str) -> DataFrame:
     """The tokens of every document, with a check that they decode to its text."""
-    import os
-
     return encoded(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -19,6 +19,7 @@ finds the same components.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubewise.llm.exact_dedup import LOWER, UPPER, without_rows
+from tubewise.llm.worker_memory import release_memory
 from tubewise.operators.graph import connected_components
 from tubewise.session import stored
 
@@ -136,8 +138,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     """
 
     @F.pandas_udf("bigint")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series(_signed([fingerprint(t, shingle) for t in texts]))
+    def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(_signed([fingerprint(t, shingle) for t in texts]))
+            release_memory()
 
     prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("print")), "fingerprints")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct_fingerprints")

@@ -9,6 +9,7 @@ merges. Words repeat, so each Python worker keeps the counts of those it has see
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -113,7 +114,5 @@ def with_token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> Da
 
 def document_token_counts(spark, folder: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds 4,096 tokens."""
-    import os
-
     return with_token_counts(
         spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -16,12 +16,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from zlib import crc32
+
+from tubewise.llm.worker_memory import release_memory
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -29,7 +31,7 @@ WORD = re.compile(r"[^\W\d_]+")
 class TermSlots(dict):
     """The slots of a word and of its beginning, filled on demand and emptied when it holds ``most`` words."""
 
-    def __init__(self, bits: int, stem: int = 4, most: int = 500_000):
+    def __init__(self, bits: int, stem: int = 4, most: int = 100_000):
         self.mask, self.stem, self.most = (1 << bits) - 1, stem, most
 
     def __missing__(self, word: str) -> tuple[int, int]:
@@ -135,6 +137,7 @@ def fit_documents(docs: DataFrame, labels: DataFrame, bits: int = 18, most_rows:
         slots = TermSlots(bits)
         for texts in batches:
             yield pd.Series([term_slots(t, slots).tobytes() for t in texts])
+            release_memory()
 
     sample = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("doc_id", terms("text").alias("terms"), "label")
     sample = sample.toPandas().sort_values("doc_id", kind="stable")
@@ -152,6 +155,7 @@ def toxicity_score(text: Column, model: FactorizationMachine, spark) -> Column:
         for texts in batches:
             parts = [texts.iloc[i:i + 512] for i in range(0, len(texts), 512)]
             yield pd.Series(np.concatenate([shared.value.scores([term_slots(t, slots) for t in part]) for part in parts] or [np.empty(0)]))
+            release_memory()
 
     return score(text)
 
