@@ -22,6 +22,10 @@ SENTINEL_CLOCK = "1970010101010100"
 SENTINEL_END_TIME = "1970-01-01 01:01:00"
 
 
+#: Epoch seconds of the first second of year 1 and the last of year 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
 def _utc_epoch(text: Column, pattern: str) -> Column:
     """Epoch seconds of ``text`` read with ``pattern`` as a UTC wall time; null when impossible."""
     return F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(pattern + "Z")))
@@ -37,7 +41,7 @@ def clean_clock(raw: Column, present: Column, absent_value: str = SENTINEL_CLOCK
         F.when(~present, F.lit(absent_value))
         .when(raw.isNull(), F.lit(None).cast("string"))
         .when(is_blank(raw), raw)
-        .when(raw.rlike("^[0-9]+$"), raw)
+        .when(raw.rlike(r"^[0-9]+\z"), raw)
         .otherwise(F.lit(SENTINEL_CLOCK))
     )
 
@@ -46,12 +50,12 @@ def clock_seconds(clock: Column) -> Column:
     """Epoch seconds as the cycle job computes them: the first 12 digits as
     ``yyyyMMddHHmm`` (UTC) plus every remaining digit read as one number of seconds.
 
-    Null for fewer than 12 digits, an impossible date, or a non-digit clock.
+    Null for fewer than 12 digits, an impossible date, a non-digit clock or a time after the year 9999.
     """
     base = _utc_epoch(F.substring(clock, 1, 12), "yyyyMMddHHmm")
     rest = F.substring(clock, 13, 1 << 20)
     extra = F.when(rest == "", F.lit(0).cast("long")).otherwise(rest.try_cast("long"))
-    return F.when(clock.rlike("^[0-9]{12,}$"), base + extra)
+    return F.when(clock.rlike(r"^[0-9]{12,}\z") & (extra <= LAST_SECOND) & (base + F.least(extra, F.lit(LAST_SECOND)) <= LAST_SECOND), base + F.least(extra, F.lit(LAST_SECOND)))
 
 
 def clock_seconds_exact(clock: Column) -> Column:
@@ -59,10 +63,12 @@ def clock_seconds_exact(clock: Column) -> Column:
 
     Null for fewer than 14 digits, an impossible date or a non-digit clock.
     """
-    return F.when(clock.rlike("^[0-9]{14,}$"), _utc_epoch(F.substring(clock, 1, 14), "yyyyMMddHHmmss"))
+    return F.when(clock.rlike(r"^[0-9]{14,}\z"), _utc_epoch(F.substring(clock, 1, 14), "yyyyMMddHHmmss"))
 
 
 def _wall(seconds: Column) -> Column:
+    """Wall time of epoch seconds; null beyond the years 1 to 9999."""
+    seconds = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
     return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 

@@ -150,8 +150,8 @@ def message_frame(parsed: DataFrame, profile: str = CYCLE, model_prefix: str = F
 
 
 def _number_or(raw: Column, default: float) -> tuple[Column, Column]:
-    """(value, bad) of a gas value: blank -> default; bad when non-blank and not a number."""
-    d = raw.try_cast("double")
+    """(value, bad) of a gas value: blank -> default; bad when non-blank and not a number (``NaN`` included)."""
+    d = F.nanvl(raw.try_cast("double"), F.lit(None).cast("double"))
     blank = is_blank(raw)
     return F.when(blank, F.lit(default)).otherwise(d), ~blank & d.isNull()
 

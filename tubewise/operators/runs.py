@@ -110,10 +110,11 @@ def cycle_times(
         F.when(F.col("_first"), F.lit("")).otherwise(row_key(lo_c["time_second"], key)).alias("rowkey"),
     )
     blank_test_time = F.coalesce(F.trim(lo_c["test_time"]) == "", F.lit(True))
-    reason = F.when(adjacent & F.col("ct").isNull(), F.lit("bad_run_time")).when(
+    end_time = F.when(adjacent, display_time(lo_c["time_second"] + shift)).otherwise(F.lit(SENTINEL_END_TIME))
+    beyond = lo_c["time_second"].isNotNull() & end_time.isNull()
+    reason = F.when(adjacent & (F.col("ct").isNull() | beyond), F.lit("bad_run_time")).when(
         adjacent & blank_test_time, F.lit("blank_test_time")
     )
-    end_time = F.when(adjacent, display_time(lo_c["time_second"] + shift)).otherwise(F.lit(SENTINEL_END_TIME))
     t = t.select("*", reason.alias("reason"), end_time.alias("end_time"))
     t = t.filter(F.col("reason").isNotNull() | (F.col("ct") != -100) | ~adjacent)
     return t.select(

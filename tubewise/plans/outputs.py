@@ -74,9 +74,10 @@ def write_csv(df: DataFrame, target: str) -> DataFrame:
     folder read back with every column as a string.
     """
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode("overwrite").option("header", False).option("encoding", "UTF-8").csv(target)
+    options = {"header": False, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    text.write.mode("overwrite").options(**options).csv(target)
     schema = ", ".join(f"`{c}` string" for c in df.columns)
-    return df.sparkSession.read.schema(schema).option("header", False).option("encoding", "UTF-8").csv(target)
+    return df.sparkSession.read.schema(schema).options(multiLine=True, **options).csv(target)
 
 
 def read_csv_table(spark: SparkSession, path: str, encoding: str = "UTF-8", columns: list[str] | None = None) -> DataFrame:
