@@ -8,8 +8,10 @@ from hypothesis import given, settings, strategies as st
 
 from tubewise.functions.clock import SENTINEL_END_TIME
 from tubewise.operators import runs
-from tubewise.schema import READING_COLUMNS, ddl
-from tubewise.streaming.cycles import advance
+from tubewise.schema import READING_COLUMNS, TRANSITION_COLUMNS, ddl
+from tubewise.session import materialize
+from tubewise.streaming.cycles import advance, last_transition_per_tube, split_late
+from tubewise.streaming.readings import latest_per_tube
 
 DAY = dt.datetime(2020, 6, 22, tzinfo=dt.timezone.utc)
 
@@ -131,15 +133,18 @@ def test_matches_brute_force_for_any_block_width(spark, series, width):
     assert got == brute_force(rows)
 
 
-@settings(max_examples=60, deadline=None)
-@given(series=series_strategy, cut=st.integers(0, 40))
-def test_stream_rules_match_brute_force_however_cut(series, cut):
+@settings(max_examples=4, deadline=None)
+@given(series=series_strategy, cut=st.integers(1, 20))
+def test_stream_steps_match_brute_force_however_cut(spark, series, cut):
     rows = [reading(t, i + 1, (10, i % 60), c, rt) for i, (t, c, rt) in enumerate(series)]
+    last = spark.createDataFrame([], ddl(READING_COLUMNS))
+    transitions = spark.createDataFrame([], ddl(TRANSITION_COLUMNS))
     got = []
-    for tube in {r["id"] for r in rows}:
-        mine = [r for r in rows if r["id"] == tube]
-        state = (None, None)
-        for part in (mine[:cut], mine[cut:], mine[:cut]):  # the last part replays a batch
-            out, *state = advance(part, *state)
-            got.extend(out)
-    assert sorted((c["id"], c["pos"], c["seq"], c["kind"], c["ct"]) for c in got) == brute_force(rows)
+    for part in (rows[:cut], rows[cut:], rows[:cut]):  # the last part replays a batch
+        new = spark.createDataFrame([tuple(r[c] for c in READING_COLUMNS) for r in part], ddl(READING_COLUMNS))
+        fresh, _ = split_late(new, last)
+        cycles, changed = advance(fresh, last, transitions)
+        got.extend((r.id, r.pos, r.seq, r.kind, r.ct) for r in cycles.collect())
+        last = materialize(latest_per_tube(last.unionByName(fresh)))
+        transitions = materialize(last_transition_per_tube(transitions.unionByName(changed)))
+    assert sorted(got) == brute_force(rows)

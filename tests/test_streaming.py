@@ -77,12 +77,12 @@ def test_sliding_min_stream_equals_batch(spark, sf_small, cut_dir, tmp_path):
 
 
 def test_hourly_counts_stream_equal_batch(spark, sf_small, cut_dir, tmp_path):
-    from tubewise.streaming.sinks import hourly_counts
+    from tubewise.streaming.sinks import hourly_counts, message_sizes
     from tubewise.sources import tables
 
     out = str(tmp_path / "hourly")
     run_hourly_counts(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1)
-    _same(read_hourly_counts(spark, out), hourly_counts(tables.furnace_messages(spark, sf_small)))
+    _same(read_hourly_counts(spark, out), hourly_counts(message_sizes(tables.furnace_messages(spark, sf_small))))
 
 
 def test_device_first_seen_stream_equals_batch(spark, sf_small, cut_dir, tmp_path):

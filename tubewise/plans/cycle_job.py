@@ -15,31 +15,28 @@ from pyspark.sql import functions as F
 from tubewise.operators import cells, records
 from tubewise.operators import readings as rd
 from tubewise.operators.parse import parse_messages
-from tubewise.schema import CYCLE_COLUMNS
-from tubewise.session import ship_package
-from tubewise.streaming.cycles import stream_cycle_times
-from tubewise.streaming.readings import run_readings_stream
+from tubewise.plans import keyed
+from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS, TRANSITION_COLUMNS, ddl
+from tubewise.streaming.cycles import advance, last_transition_per_tube, split_late
+from tubewise.streaming.readings import latest_per_tube, run_readings_stream
 from tubewise.streaming.sources import furnace_stream, run_available
 
 
-def _write_batch(out: str, partitions: int):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            tag = f"batch_id={batch_id}"
-            ok = df.filter(F.col("reason").isNull()).select(*CYCLE_COLUMNS)
-            ok.write.mode("overwrite").parquet(f"{out}/cycles/{tag}")
-            keyed = ok.filter(F.col("rowkey") != "")
-            cells.cycle_cells(keyed).write.mode("overwrite").parquet(f"{out}/cell_puts/{tag}")
-            records.encode_records(ok, partitions).write.mode("overwrite").json(f"{out}/records/{tag}")
-            bad = df.filter(F.col("reason").isNotNull()).select("pos", "pos_prefix", "reason").unionByName(
-                ok.filter(F.col("rowkey") == "").select("pos", "pos_prefix", F.lit("empty_rowkey").alias("reason"))
-            )
-            bad.write.mode("overwrite").parquet(f"{out}/cycle_rejects/{tag}")
-        finally:
-            df.unpersist()
-
-    return write
+def _write_cycles(cycles: DataFrame, late: DataFrame, out: str, batch_id: int, partitions: int) -> None:
+    cycles = cycles.persist()
+    try:
+        tag = f"batch_id={batch_id}"
+        ok = cycles.filter(F.col("reason").isNull()).select(*CYCLE_COLUMNS)
+        ok.write.mode("overwrite").parquet(f"{out}/cycles/{tag}")
+        with_key = ok.filter(F.col("rowkey") != "")
+        cells.cycle_cells(with_key).write.mode("overwrite").parquet(f"{out}/cell_puts/{tag}")
+        records.encode_records(ok, partitions).write.mode("overwrite").parquet(f"{out}/records/{tag}")
+        bad = cycles.filter(F.col("reason").isNotNull()).select("pos", "pos_prefix", "reason").unionByName(
+            ok.filter(F.col("rowkey") == "").select("pos", "pos_prefix", F.lit("empty_rowkey").alias("reason"))
+        )
+        bad.unionByName(late).write.mode("overwrite").parquet(f"{out}/cycle_rejects/{tag}")
+    finally:
+        cycles.unpersist()
 
 
 def run_cycle_job(spark: SparkSession, source: str, out: str, max_files: int | None = None,
@@ -49,22 +46,38 @@ def run_cycle_job(spark: SparkSession, source: str, out: str, max_files: int | N
     Outputs: ``readings`` (day-partitioned typed readings), ``rejects``
     (quarantined messages and readings with their reason), ``cycles``,
     ``cell_puts`` (the cell table's change log), ``records`` (keyed JSON
-    records with their topic partition) and ``cycle_rejects``. With
-    ``keep_readings`` false only the cycle outputs are written.
+    records with their topic partition, as the export job reads them) and
+    ``cycle_rejects`` (cycles that can't be computed or stored, and readings
+    behind their tube's last one). With ``keep_readings`` false only the cycle
+    outputs are written.
     """
-    ship_package(spark)
     clock_mode = "exact" if corrected else "historical"
     if keep_readings:
         run_readings_stream(spark, source, out, max_files, clock_mode=clock_mode)
-    parsed = parse_messages(furnace_stream(spark, source, max_files))
-    readings, _ = rd.extract(parsed, rd.CYCLE, clock_mode)
-    good = rd.accepted(readings)
-    if corrected:
-        good = good.filter(F.col("run_count") != -1)
-    cyc = stream_cycle_times(
-        good, end_time_unit="s" if corrected else "ms", rowkey_with_tube=corrected
-    )
-    run_available(cyc, f"{out}/_checkpoints/cycles", batch=_write_batch(out, partitions))
+    options = {"end_time_unit": "s" if corrected else "ms", "rowkey_with_tube": corrected}
+    tables = {f"{out}/state/readings": READING_COLUMNS, f"{out}/state/transitions": TRANSITION_COLUMNS}
+
+    def step(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        last_readings, last_transitions = (
+            keyed.previous_version(s, table, batch_id, ddl(columns)) for table, columns in tables.items()
+        )
+        good = rd.accepted(rd.extract(parse_messages(df), rd.CYCLE, clock_mode)[0])
+        if corrected:
+            good = good.filter(F.col("run_count") != -1)
+        good = good.select(*READING_COLUMNS).persist()
+        try:
+            fresh, late = split_late(good, last_readings)
+            cycles, transitions = advance(fresh, last_readings, last_transitions, **options)
+            _write_cycles(cycles, late, out, batch_id, partitions)
+            for (table, columns), rows, fold in zip(
+                tables.items(), (fresh, transitions), (latest_per_tube, last_transition_per_tube)
+            ):
+                keyed.merge_batch(s, table, batch_id, rows, ddl(columns), fold)
+        finally:
+            good.unpersist()
+
+    run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/cycles", batch=step)
 
 
 def read_cycles(spark: SparkSession, out: str) -> DataFrame:

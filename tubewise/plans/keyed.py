@@ -37,6 +37,16 @@ def read_version(spark: SparkSession, table: str, version: int, ddl: str) -> Dat
     return spark.read.schema(ddl).parquet(path)
 
 
+def previous_version(spark: SparkSession, table: str, version: int, ddl: str) -> DataFrame:
+    """The version that ``version`` builds on: empty for version 0, an error when it should exist and doesn't."""
+    if version == 0:
+        return spark.createDataFrame([], ddl)
+    previous = read_version(spark, table, version - 1, ddl)
+    if previous is None:
+        raise FileNotFoundError(f"{version_path(table, version - 1)} is missing; its rows would be lost")
+    return previous
+
+
 def read_latest(spark: SparkSession, table: str, ddl: str) -> DataFrame:
     """The greatest version of ``table``; an empty table when none exists."""
     if not _exists(spark, table):
@@ -63,10 +73,7 @@ def merge_batch(
     of the batch is already folded in.
     """
     cols = [c.strip().split(" ")[0].strip("`") for c in ddl.split(",")]
-    previous = read_version(spark, table, version - 1, ddl)
-    rows = batch.select(*cols)
-    if previous is not None:
-        rows = previous.select(*cols).unionByName(rows)
+    rows = previous_version(spark, table, version, ddl).select(*cols).unionByName(batch.select(*cols))
     fold(rows).select(*cols).write.mode("overwrite").parquet(version_path(table, version))
 
 

@@ -447,7 +447,7 @@ def cycle_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Cycle times computed incrementally from the message stream with keyed state."""
+    """Cycle times computed incrementally from the message stream."""
     from tubewise.plans.cycle_job import read_cycles, run_cycle_job
     from tubewise.session import work_dir
 
@@ -500,10 +500,9 @@ def write_csv_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_tube_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Tube readings extracted from the message stream into day-partitioned files."""
-    from tubewise.session import ship_package, work_dir
+    from tubewise.session import work_dir
     from tubewise.streaming.readings import read_readings, run_readings_stream
 
-    ship_package(spark)
     out = work_dir(spark, "stream_readings")
     run_readings_stream(spark, _messages_path(folder), out)
     return read_readings(spark, out)
@@ -511,10 +510,9 @@ def stream_tube_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_tube_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each tube's most recent reading, kept as a keyed table merged batch by batch from the stream."""
-    from tubewise.session import ship_package, work_dir
+    from tubewise.session import work_dir
     from tubewise.streaming.readings import read_latest_state, run_latest_state
 
-    ship_package(spark)
     out = work_dir(spark, "latest_tube_state")
     run_latest_state(spark, _messages_path(folder), f"{out}/table", f"{out}/_checkpoint")
     return read_latest_state(spark, f"{out}/table")
@@ -522,26 +520,24 @@ def latest_tube_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
     """The device-event job on the stream: each device's first allowed event per day and partner."""
-    from tubewise.session import ship_package, work_dir
+    from tubewise.session import work_dir
     from tubewise.streaming.devices import read_first_seen, run_first_seen_job
 
-    ship_package(spark)
     out = work_dir(spark, "device_first_seen")
     run_first_seen_job(spark, f"{folder.rstrip('/')}/device_messages.parquet", out, ALLOW_LIST)
     return read_first_seen(spark, out)
 
 
 def stream_device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily first-seen device events on the stream, with state bounded by a 24-hour watermark."""
+    """Daily first-seen device events on the stream; each micro-batch looks up only the days of its events."""
     return device_first_seen_job(spark, folder)
 
 
 def json_cell_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """Routing requests written from the stream as one keyed table of data cells per namespace:table."""
-    from tubewise.session import ship_package, work_dir
+    from tubewise.session import work_dir
     from tubewise.streaming.sinks import read_json_cells, run_json_cell_sink
 
-    ship_package(spark)
     out = work_dir(spark, "json_cell_sink")
     run_json_cell_sink(spark, f"{folder.rstrip('/')}/route_requests.parquet", out)
     return read_json_cells(spark, out)
@@ -549,10 +545,9 @@ def json_cell_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and bytes per model and arrival hour, counted on the stream."""
-    from tubewise.session import ship_package, work_dir
+    from tubewise.session import work_dir
     from tubewise.streaming.sinks import read_hourly_counts, run_hourly_counts
 
-    ship_package(spark)
     out = work_dir(spark, "hourly_message_counts")
     run_hourly_counts(spark, _messages_path(folder), out)
     return read_hourly_counts(spark, out)
@@ -573,10 +568,9 @@ def machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's activity sessions from the message stream, final over everything delivered."""
-    from tubewise.session import ship_package, work_dir
+    from tubewise.session import work_dir
     from tubewise.streaming.sessions import read_sessions, run_session_points
 
-    ship_package(spark)
     out = work_dir(spark, "machine_sessions")
     run_session_points(spark, _messages_path(folder), out)
     return read_sessions(spark, out)
@@ -615,10 +609,9 @@ def cycle_time_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_min_job(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding-minimum job on the stream: each tube's lowest-counter reading per closed hour window."""
-    from tubewise.session import ship_package, work_dir
+    from tubewise.session import work_dir
     from tubewise.streaming.windows import read_windows, run_sliding_min_job
 
-    ship_package(spark)
     out = work_dir(spark, "sliding_min")
     run_sliding_min_job(spark, _messages_path(folder), out)
     return read_windows(spark, out)

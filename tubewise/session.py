@@ -70,35 +70,3 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers of the session.
-
-    Clusters normally install the package (a wheel or ``--py-files``). When
-    the checkpoint folder is on a local file system (development and tests),
-    the package is zipped into it and added with ``addPyFile`` once per session.
-    """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    base = checkpoint_dir(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local or not os.path.isdir(local):
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(local, f"tubewise-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w") as z:
-        for root, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)

@@ -1,142 +1,59 @@
-"""Cycle times on a message stream with keyed state.
+"""Cycle times on a message stream.
 
-Batch uses two ``lag`` windows (:mod:`tubewise.operators.runs`); a stream
-cannot, so each tube keeps two rows of state: its last reading and its last
-transition. Every micro-batch hands a tube's new readings to
-:func:`advance`, which applies the same transition and cycle rules in
-arrival order. State never expires: a tube may pause for weeks and its next
-reading must still pair with the last one.
+Each tube keeps two rows of state: its last reading and its last transition.
+A micro-batch puts them before the tube's new readings and runs the same
+operators as the batch query (:mod:`tubewise.operators.runs`), so a busy tube
+is split over many tasks here too. State never expires: a tube may pause for
+weeks and its next reading must still pair with the last one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import math
-import re
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tubewise.functions.clock import SENTINEL_END_TIME
-from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS, ddl
-
-OUTPUT_SCHEMA = ddl(CYCLE_COLUMNS) + ", `reason` string"
-STATE_SCHEMA = "last_reading string, last_transition string"
-
-_NUMBER = re.compile(r"^[+-]?(NaN|Infinity|((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?))[dDfF]?$")
-
-
-def _number(text):
-    """The run time as a number, as the cycle job reads it; None when it is not one."""
-    if text is None:
-        return None
-    s = text.strip()
-    if not _NUMBER.match(s):
-        return None
-    v = float(s.rstrip("dDfF"))
-    return v
-
-
-def _truncate_long(v):
-    if v is None or math.isnan(v) or math.isinf(v):
-        return None
-    t = int(v)
-    if not (-(2**63) <= t < 2**63):
-        return None
-    return t
-
-
-def _display(seconds: int) -> str:
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S")
+from pyspark.sql import functions as F
 
+from tubewise.operators import runs
+from tubewise.operators.ordered import BLOCK, assign_blocks, block_width
+from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS, TRANSITION_COLUMNS
+from tubewise.session import materialize
 
-def cycle_of(prev_t: dict | None, t: dict, end_time_unit: str = "ms", rowkey_with_tube: bool = False):
-    """The cycle row produced when transition ``t`` follows ``prev_t`` (None: no row)."""
-    if prev_t is None:
-        return dict(t, rowkey="", ct=-1, end_time=SENTINEL_END_TIME, kind="first", reason=None)
-    diff = abs(int(t["run_count"]) - int(prev_t["run_count"]))
-    if diff == 0:
-        return None
-    up = prev_t["run_count"] < t["run_count"]
-    lo, hi = (prev_t, t) if up else (t, prev_t)
-    key = lo["id"] if rowkey_with_tube else lo["eqp_id"]
-    row = {c: lo[c] for c in READING_COLUMNS}
-    row.update(pos=t["pos"], pos_prefix=t["pos_prefix"], rowkey=str(lo["time_second"])[::-1] + "|" + key)
-    if diff > 1:
-        row.update(ct=-1, end_time=SENTINEL_END_TIME, kind="gap", reason=None)
-        return row
-    ct = _truncate_long(_number(hi["run_time"]))
-    if ct is None:
-        row.update(ct=None, end_time=None, kind="adjacent", reason="bad_run_time")
-        return row
-    if not str(lo["test_time"] or "").strip():
-        row.update(ct=ct, end_time=None, kind="adjacent", reason="blank_test_time")
-        return row
-    if ct == -100:
-        return None
-    shift = ct if end_time_unit == "s" else ct // 1000
-    row.update(ct=ct, end_time=_display(int(lo["time_second"]) + shift), kind="adjacent", reason=None)
-    return row
+LATE_READING = "late_reading"
 
 
-def advance(rows: list[dict], last_reading: dict | None, last_transition: dict | None, **options):
-    """Apply new readings (any order) after the state; returns (cycles, last_reading, last_transition).
+def split_late(readings: DataFrame, last_readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings after their tube's last one, rejects behind it), in (seq, prefix) order.
 
-    Readings at or before the last one in (seq, prefix) order are replays or
-    copies and change nothing.
+    Transitions before the last reading are settled, so a reading that arrives
+    behind it is rejected as ``late_reading``; a copy of the last reading itself
+    is neither. A copy of an earlier reading can't be told from a late one.
     """
-    out = []
-    for r in sorted(rows, key=lambda x: (x["seq"], x["prefix"])):
-        if last_reading is not None and (r["seq"], r["prefix"]) <= (last_reading["seq"], last_reading["prefix"]):
-            continue
-        if last_reading is not None and r["run_count"] != last_reading["run_count"]:
-            emitted = r if r["run_count"] > last_reading["run_count"] else last_reading
-            t = dict(emitted, pos=r["seq"], pos_prefix=r["prefix"])
-            c = cycle_of(last_transition, t, **options)
-            if c is not None:
-                out.append(c)
-            last_transition = t
-        last_reading = r
-    return out, last_reading, last_transition
-
-
-def _plain(row: dict) -> dict:
-    return {k: (v.item() if hasattr(v, "item") else v) for k, v in row.items()}
-
-
-def _state_fn(options: dict):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_reading = last_transition = None
-        if state.exists:
-            lr, lt = state.get
-            last_reading = json.loads(lr) if lr else None
-            last_transition = json.loads(lt) if lt else None
-        rows = []
-        for pdf in pdfs:
-            rows.extend(_plain(r) for r in pdf.astype(object).where(pdf.notna(), None).to_dict("records"))
-        out, last_reading, last_transition = advance(rows, last_reading, last_transition, **options)
-        state.update((json.dumps(last_reading) if last_reading else None,
-                      json.dumps(last_transition) if last_transition else None))
-        if out:
-            frame = pd.DataFrame.from_records(out, columns=CYCLE_COLUMNS + ["reason"])
-            for c in ("seq", "time_second", "ct", "pos"):
-                frame[c] = frame[c].astype("Int64")
-            for c in ("run_count", "run_no_lef"):
-                frame[c] = frame[c].astype("Int32")
-            yield frame
-
-    return fn
-
-
-def stream_cycle_times(readings: DataFrame, end_time_unit: str = "ms", rowkey_with_tube: bool = False) -> DataFrame:
-    """Cycle rows (with ``reason``) of a stream of accepted readings, keyed by tube ``id``."""
-    options = {"end_time_unit": end_time_unit, "rowkey_with_tube": rowkey_with_tube}
-    return readings.select(*READING_COLUMNS).groupBy("id").applyInPandasWithState(
-        _state_fn(options), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    place = F.struct("seq", "prefix")
+    last = last_readings.select("id", place.alias("_last"))
+    placed = readings.select(*READING_COLUMNS).join(last, "id", "left")
+    fresh = placed.filter(F.col("_last").isNull() | (place > F.col("_last"))).select(*READING_COLUMNS)
+    late = placed.filter(place < F.col("_last")).select(
+        F.col("seq").alias("pos"), F.col("prefix").alias("pos_prefix"), F.lit(LATE_READING).alias("reason")
     )
-
-
-__all__ = ["stream_cycle_times", "advance", "cycle_of"]
+    return fresh, late
+
+
+def advance(fresh: DataFrame, last_readings: DataFrame, last_transitions: DataFrame,
+            **options) -> tuple[DataFrame, DataFrame]:
+    """(cycle rows with ``reason``, new transitions) of readings that follow the stored state."""
+    lo, hi = fresh.agg(F.min("seq"), F.max("seq")).first()
+    width = block_width(fresh.sparkSession, lo, hi)
+    history = last_readings.select(*READING_COLUMNS).unionByName(fresh)
+    new = runs.run_transitions(history, width, materialize)
+    stored = assign_blocks(last_transitions.select(*TRANSITION_COLUMNS), "pos", width)
+    cycles = runs.cycle_times(new.select(*TRANSITION_COLUMNS, BLOCK).unionByName(stored), materialize, **options)
+    place = ["pos", "pos_prefix"]
+    cycles = cycles.join(last_transitions.select(*place), place, "left_anti")
+    return cycles.select(*CYCLE_COLUMNS, "reason"), new.select(*TRANSITION_COLUMNS)
+
+
+def last_transition_per_tube(transitions: DataFrame) -> DataFrame:
+    """One row per tube ``id``: the transition with the greatest (pos, pos_prefix)."""
+    best = transitions.groupBy("id").agg(
+        F.max_by(F.struct(*TRANSITION_COLUMNS), F.struct("pos", "pos_prefix")).alias("t")
+    )
+    return best.select("t.*")

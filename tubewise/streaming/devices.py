@@ -1,63 +1,21 @@
-"""The device-event job on a stream: first event per device, day and partner, with a bounded seen-set.
-
-Each (device_id, day, partner) key holds one flag of state: seen. The flag
-is dropped once the event-time watermark (the greatest ``gmtCreate`` seen,
-less the allowed lateness) passes the end of the key's day plus the
-lateness, so the seen-set only spans the days still open. An event whose
-key has already expired by then is dropped instead of being passed a
-second time; any event no further behind the stream than the lateness is
-judged exactly as in batch.
+"""The device-event job on a stream: first event per device, day and partner.
+
+The events passed so far are the seen-set. They are stored by day, and a
+micro-batch looks up only the days of its own events, so the look-up stays as
+small as those days however long the stream runs. No event is too late: a device
+whose clock runs ahead can't shut out the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tubewise.operators import devices
 from tubewise.streaming.sources import device_stream, run_available
 
-LATENESS = "24 hours"
-LATENESS_MS = 24 * 3600 * 1000
-DAY_MS = 24 * 3600 * 1000
-
-FIRST_SEEN_SCHEMA = "seq bigint, partner string, device_id string, gmt_create bigint, day string"
 FIRST_SEEN_COLUMNS = ["seq", "partner", "device_id", "gmt_create", "day"]
-
-
-def _first_event(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists or batch.empty:
-        return
-    first = batch.sort_values("seq", kind="stable").head(1)
-    day = str(first["day"].iloc[0])
-    day_start_ms = int(pd.Timestamp(day, tz="UTC").value // 1_000_000)
-    expiry = day_start_ms + DAY_MS + LATENESS_MS
-    if expiry <= state.getCurrentWatermarkMs():
-        return
-    state.update((True,))
-    state.setTimeoutTimestamp(expiry)
-    yield first[FIRST_SEEN_COLUMNS + ["record"]]
-
-
-def first_seen(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """First event per (device_id, day, partner) of a stream of allowed events (seq order matters).
-
-    ``events`` carries the first-seen columns plus ``record``, a string passed
-    through unchanged with the winning event.
-    """
-    timed = events.withColumn("event_time", F.timestamp_millis("gmt_create")).withWatermark("event_time", lateness)
-    return timed.groupBy("device_id", "day", "partner").applyInPandasWithState(
-        _first_event, FIRST_SEEN_SCHEMA + ", record string", "seen boolean", "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+SEEN_SCHEMA = "seq bigint, partner string, device_id string, gmt_create bigint, day string, batch_id bigint, ds string"
 
 
 def event_record(decoded: DataFrame):
@@ -66,34 +24,52 @@ def event_record(decoded: DataFrame):
     return F.to_json(body)
 
 
+def first_events(events: DataFrame) -> DataFrame:
+    """The event of smallest seq per (device_id, day, partner), with its ``record``."""
+    first = events.groupBy("device_id", "day", "partner").agg(F.min(F.struct("seq", "gmt_create", "record")).alias("_f"))
+    return first.select(
+        "_f.seq", "partner", "device_id", "_f.gmt_create", "day", "_f.record", F.coalesce("day", F.lit("none")).alias("ds")
+    )
+
+
+def unseen(first: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``first`` whose (device_id, day, partner) is not in ``seen``, of which only their days are read."""
+    known = seen.join(first.select("ds").distinct(), "ds", "left_semi").select("device_id", "ds", "partner")
+    return first.join(known, ["device_id", "ds", "partner"], "left_anti")
+
+
 def run_first_seen_job(spark: SparkSession, source: str, out: str, allow_list: str,
                        max_files: int | None = None) -> None:
     """Decode the device stream at ``source``; quarantine undecodable events to ``out/rejects``;
     pass each device's first allowed event per day and partner to ``out/first_seen`` and its
     (partner, JSON) record to ``out/records``. Restartable from ``out/_checkpoints``.
     """
-    decoded, rejects = devices.decode_events(device_stream(spark, source, max_files))
-    run_available(rejects, f"{out}/_checkpoints/rejects", sink=f"{out}/rejects")
-    allowed = decoded.filter(F.col("valid") & devices.allowed(F.col("partner"), allow_list))
-    events = allowed.select(
-        "seq", "partner", "device_id", "gmt_create", devices.event_day(F.col("gmt_create")).alias("day"),
-        event_record(allowed).alias("record"),
-    )
-    passed = first_seen(events)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        tag = f"batch_id={batch_id}"
+        decoded, rejects = devices.decode_events(df.distinct())
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects/{tag}")
+        allowed = decoded.filter(F.col("valid") & devices.allowed(F.col("partner"), allow_list))
+        passed = first_events(allowed.select(
+            "seq", "partner", "device_id", "gmt_create", devices.event_day(F.col("gmt_create")).alias("day"),
+            event_record(allowed).alias("record"),
+        )).persist()
+        new = passed
+        if batch_id > 0:
+            seen = df.sparkSession.read.schema(SEEN_SCHEMA).parquet(f"{out}/first_seen")
+            new = unseen(passed, seen.filter(F.col("batch_id") < batch_id))
         try:
-            tag = f"batch_id={batch_id}"
-            df.select(*FIRST_SEEN_COLUMNS).write.mode("overwrite").parquet(f"{out}/first_seen/{tag}")
-            df.select(F.col("partner").alias("key"), F.col("record").alias("value"), "seq").write.mode(
+            new.select(F.col("partner").alias("key"), F.col("record").alias("value"), "seq").write.mode(
                 "overwrite"
             ).parquet(f"{out}/records/{tag}")
+            new.select(*FIRST_SEEN_COLUMNS, "ds").write.mode("overwrite").partitionBy(
+                "ds"
+            ).parquet(f"{out}/first_seen/{tag}")
         finally:
-            df.unpersist()
+            passed.unpersist()
 
-    run_available(passed, f"{out}/_checkpoints/first_seen", batch=write)
+    run_available(device_stream(spark, source, max_files), f"{out}/_checkpoints/first_seen", batch=write)
 
 
 def read_first_seen(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/first_seen").select(*FIRST_SEEN_COLUMNS)
+    return spark.read.schema(SEEN_SCHEMA).parquet(f"{out}/first_seen").select(*FIRST_SEEN_COLUMNS)

@@ -1,8 +1,8 @@
 """Streaming extraction of tube readings, and the per-tube latest-state table.
 
-The message stream is de-duplicated on ``seq`` within a watermark on the
-arrival time (identical copies of a landed record share ``seq`` and
-``ingest_ts``), so state stays bounded however long the stream runs.
+A landed copy of a message may arrive at any time, and a source partition may
+lag for hours, so no watermark removes anything here: copies within a
+micro-batch go at once, the others when the readings are read.
 """
 
 from __future__ import annotations
@@ -16,64 +16,47 @@ from tubewise.plans import keyed
 from tubewise.schema import READING_COLUMNS, ddl
 from tubewise.streaming.sources import furnace_stream, run_available
 
-# How long after a record a landed copy of it may still arrive.
-COPY_DELAY = "1 hour"
-
 REJECT_SCHEMA = "seq bigint, prefix string, reason string"
 
 
-def distinct_messages(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """The message stream with landed copies (same seq and arrival time) removed."""
-    return stream.withWatermark("ingest_ts", delay).dropDuplicates(["seq", "ingest_ts"])
-
-
-def extract_stream(spark: SparkSession, source: str, profile: str = rd.CYCLE, max_files: int | None = None,
-                   clock_mode: str = "historical"):
-    """(readings with reason, message rejects) of the message files at ``source``, as streams."""
-    parsed = parse_messages(distinct_messages(furnace_stream(spark, source, max_files)))
-    return rd.extract(parsed, profile, clock_mode)
-
-
 def run_readings_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
                         clock_mode: str = "historical") -> None:
-    """Continuously write accepted readings to ``out/readings`` (partitioned by ``ds``) and the
+    """Continuously write accepted readings to ``out/readings`` (partitioned by ``day``, a copy of
+    ``ds``, since a partition's name can't tell an empty day from a null one) and the
     quarantined messages and readings to ``out/rejects`` (seq, prefix, reason).
 
-    The stream only removes landed copies; each micro-batch is then parsed
-    once and feeds both outputs. Each batch writes under its own
-    ``batch_id`` partition (below ``ds`` for readings), which a retry of the
-    batch overwrites, so restarts neither lose nor repeat rows.
+    Each micro-batch is parsed once and feeds both outputs. It writes under
+    its own ``batch_id`` folder, which a retry of the batch overwrites, so
+    restarts neither lose nor repeat rows.
     """
-    stream = distinct_messages(furnace_stream(spark, source, max_files))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        frame = rd.message_frame(parse_messages(df), rd.CYCLE, clock_mode=clock_mode)
+        frame = rd.message_frame(parse_messages(df.distinct()), rd.CYCLE, clock_mode=clock_mode)
         rows = rd.tube_records(frame, rd.CYCLE).persist()
         try:
             (
                 rd.accepted(rows.filter(F.col("prefix").isNotNull())).select(*READING_COLUMNS)
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .withColumn("day", F.col("ds"))
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ds", "batch_id")
-                .parquet(f"{out}/readings")
+                .partitionBy("day")
+                .parquet(f"{out}/readings/batch_id={batch_id}")
             )
             rd.rejected(rows).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
-    run_available(stream, f"{out}/_checkpoints/readings", batch=write)
+    run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/readings", batch=write)
 
 
 def read_readings(spark: SparkSession, out: str) -> DataFrame:
-    """Readings written by :func:`run_readings_stream` (the day key stays a string)."""
-    return spark.read.schema(ddl(READING_COLUMNS) + ", batch_id bigint").parquet(f"{out}/readings").select(
-        *READING_COLUMNS
-    )
+    """Readings written by :func:`run_readings_stream`, each once however often its message landed."""
+    rows = spark.read.schema(ddl(READING_COLUMNS) + ", batch_id bigint, day string").parquet(f"{out}/readings")
+    return rows.select(*READING_COLUMNS).distinct()
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/rejects").select("seq", "prefix", "reason")
+    """Quarantined messages (null ``prefix``) and readings, each once."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/rejects").select("seq", "prefix", "reason").distinct()
 
 
 def latest_per_tube(readings: DataFrame) -> DataFrame:
@@ -92,7 +75,7 @@ def run_latest_state(spark: SparkSession, source: str, table: str, checkpoint: s
                      max_files: int | None = None) -> None:
     """Keep ``table`` (a versioned keyed table, :mod:`tubewise.plans.keyed`) as each tube's latest
     reading, merging every micro-batch of the message stream into it."""
-    readings, _ = extract_stream(spark, source, max_files=max_files)
+    readings, _ = rd.extract(parse_messages(furnace_stream(spark, source, max_files)))
 
     def merge(df: DataFrame, batch_id: int) -> None:
         keyed.merge_batch(df.sparkSession, table, batch_id, df, ddl(READING_COLUMNS), latest_per_tube)

@@ -21,7 +21,6 @@ from tubewise.operators import readings as rd
 from tubewise.operators.parse import parse_messages
 from tubewise.operators.sessions import sessions
 from tubewise.session import materialize
-from tubewise.streaming.readings import distinct_messages
 from tubewise.streaming.sources import furnace_stream, run_available
 
 POINTS_SCHEMA = "eqp_id string, time_second bigint, seq bigint, batch_id bigint"
@@ -41,7 +40,7 @@ def timed_points(parsed: DataFrame, min_time: int = MIN_TIME) -> DataFrame:
 
 def run_session_points(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
     """Append the timed points of the message stream at ``source`` to ``out/points``."""
-    stream = distinct_messages(furnace_stream(spark, source, max_files))
+    stream = furnace_stream(spark, source, max_files)
 
     def write(df: DataFrame, batch_id: int) -> None:
         timed_points(parse_messages(df)).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(

@@ -1,9 +1,9 @@
 """Streaming jobs that keep keyed results in folders: routed JSON cells and hourly message counts.
 
-Both write each micro-batch under its own ``batch_id`` partition, which a
-retry of the batch overwrites (dynamic partition overwrite), so replays
-change nothing. Readers resolve the current value of each key from the
-batches: the greatest ``seq`` for a cell, the last batch for a count.
+Both write each micro-batch under its own ``batch_id``, which a retry of the
+batch overwrites, so replays change nothing. Readers resolve the current value
+of each key from all batches: a cell has the value of its greatest ``seq``, and
+a message counts once however often and late it landed.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from tubewise.functions.text import utf8_length
 from tubewise.operators import readings as rd
 from tubewise.operators import records
 from tubewise.operators.parse import parse_messages
-from tubewise.streaming.readings import COPY_DELAY, distinct_messages
 from tubewise.streaming.sources import furnace_stream, route_stream, run_available
 
 CELL_KEYS = ["namespace", "table_name", "rowkey", "qualifier"]
 CELL_SCHEMA = (
-    "rowkey string, family string, qualifier string, value string, seq bigint, "
-    "namespace string, table_name string, batch_id bigint"
+    "namespace string, table_name string, rowkey string, family string, qualifier string, value string, seq bigint, "
+    "ns string, tbl string, batch_id bigint"
 )
 
 
@@ -37,16 +36,19 @@ def _write_partitions(df: DataFrame, target: str, partitions: list[str]) -> None
 def run_json_cell_sink(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
     """Write every routing request of the stream at ``source`` as data cells of its own table.
 
-    Each ``namespace:table`` is a folder ``out/tables/namespace=<ns>/table_name=<table>``,
-    created on first write. Bad requests go to ``out/rejects`` with a reason.
+    Each ``namespace:table`` is a folder ``out/tables/ns=<namespace>/tbl=<table>``, created on
+    first write; the files keep both names too, since a folder's name can't tell an empty one
+    from null. Bad requests go to ``out/rejects`` with a reason.
     """
     requests = route_stream(spark, source, max_files)
 
     def write(df: DataFrame, batch_id: int) -> None:
         cells, rejects = records.route_json_rows(df.dropDuplicates(["seq"]))
-        tagged = cells.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _write_partitions(tagged, f"{out}/tables", ["namespace", "table_name", "batch_id"])
-        rejects.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        tagged = cells.select(
+            "*", F.col("namespace").alias("ns"), F.col("table_name").alias("tbl"), F.lit(batch_id).cast("long").alias("batch_id")
+        )
+        _write_partitions(tagged, f"{out}/tables", ["ns", "tbl", "batch_id"])
+        rejects.write.mode("overwrite").parquet(
             f"{out}/rejects/batch_id={batch_id}"
         )
 
@@ -63,41 +65,35 @@ def read_json_cells(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-COUNT_SCHEMA = "model string, hour_start timestamp, messages bigint, bytes bigint, batch_id bigint"
+SIZE_SCHEMA = "seq bigint, model string, hour_start timestamp, bytes bigint"
+
 
+def message_sizes(messages: DataFrame) -> DataFrame:
+    """Per message: seq, raw model, arrival hour (UTC) and size in bytes."""
+    parsed = parse_messages(messages)
+    return parsed.select(
+        "seq", rd.model_of(F.col("fields")).alias("model"), F.window("ingest_ts", "1 hour")["start"].alias("hour_start"),
+        utf8_length(F.col("value")).cast("long").alias("bytes"),
+    )
 
-def hourly_counts(messages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Per raw model and arrival hour (tumbling, UTC-aligned): distinct messages and their bytes.
 
-    Runs on a stream or a table. Landed copies count once.
-    """
-    distinct = distinct_messages(messages, delay)
-    parsed = parse_messages(distinct)
-    rows = parsed.select("ingest_ts", rd.model_of(F.col("fields")).alias("model"), utf8_length(F.col("value")).alias("b"))
-    g = rows.groupBy("model", F.window("ingest_ts", "1 hour")).agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("b").cast("long").alias("bytes")
+def hourly_counts(sizes: DataFrame) -> DataFrame:
+    """Distinct messages and their bytes per raw model and arrival hour."""
+    return sizes.distinct().groupBy("model", "hour_start").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("bytes").cast("long").alias("bytes")
     )
-    return g.select("model", F.col("window")["start"].alias("hour_start"), "messages", "bytes")
 
 
 def run_hourly_counts(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
-    """Count messages per model and arrival hour on the stream at ``source``.
-
-    Runs in update mode: every micro-batch writes the hours it changed, and
-    the watermark on arrival time lets closed hours leave the state.
-    """
-    counts = hourly_counts(furnace_stream(spark, source, max_files))
+    """Append one small row per message of the stream at ``source`` to ``out/sizes``, to be counted on reading."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out}/counts/batch_id={batch_id}"
-        )
+        message_sizes(df).write.mode("overwrite").parquet(f"{out}/sizes/batch_id={batch_id}")
 
-    run_available(counts, f"{out}/_checkpoint", batch=write, output_mode="update")
+    run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", batch=write)
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The final count of each (model, hour): the value written by its last batch."""
-    log = spark.read.schema(COUNT_SCHEMA).parquet(f"{out}/counts")
-    last = log.groupBy("model", "hour_start").agg(F.max_by(F.struct("messages", "bytes"), "batch_id").alias("c"))
-    return last.select("model", "hour_start", F.col("c")["messages"].alias("messages"), F.col("c")["bytes"].alias("bytes"))
+    """Messages and bytes of each (model, hour) over everything delivered so far."""
+    sizes = spark.read.schema(SIZE_SCHEMA + ", batch_id bigint").parquet(f"{out}/sizes")
+    return hourly_counts(sizes.drop("batch_id"))

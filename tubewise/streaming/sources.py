@@ -27,7 +27,8 @@ def _source_path(spark: SparkSession, path: str) -> str:
 def file_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files under ``path`` (a folder or glob), with a declared schema.
 
-    Files are taken in name order; ``max_files`` bounds each micro-batch.
+    Spark takes files by their modification time, so those of one topic must be written in
+    order; ``max_files`` bounds each micro-batch.
     A message topic is read the same way with ``format("kafka")`` where the
     connector is installed.
     """

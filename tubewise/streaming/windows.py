@@ -7,7 +7,9 @@ the windows that the batch closed (a window closes once a reading at or
 after its end has arrived, since arrival time only grows), and forgets
 slots that no open window still covers. When the input ends, the job
 closes the remaining windows. Each window is written once, under the batch
-that closed it; a replayed batch rewrites the same rows.
+that closed it; a replayed batch rewrites the same rows. A reading that comes
+after one of its windows closed still counts in the open ones and is kept
+among the rejects.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from tubewise.operators import readings as rd
 from tubewise.plans import keyed
 from tubewise.schema import READING_COLUMNS, ddl
-from tubewise.streaming.readings import extract_stream
-from tubewise.streaming.sources import run_available
+from tubewise.operators.parse import parse_messages
+from tubewise.streaming.sources import furnace_stream, run_available
 
 SLIDE_S = 300
 LENGTH_S = 3600
@@ -76,16 +78,28 @@ def run_sliding_min_job(spark: SparkSession, source: str, out: str, profile: str
     """Emit every tube's lowest-counter reading per closed sliding hour window to ``out/windows``.
 
     Readings are extracted from the message stream at ``source`` in
-    ``profile``; rejects go nowhere here (the readings job keeps them).
+    ``profile``. ``out/rejects`` (seq, prefix, reason) holds quarantined messages
+    and readings, and as ``window_closed`` those that missed a window.
     """
-    readings, _ = extract_stream(spark, source, profile, max_files)
-    good = rd.accepted(readings).select(*READING_COLUMNS, "ingest_ts")
 
     def step(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
+        frame = rd.message_frame(parse_messages(df), profile)
+        records = rd.tube_records(frame, profile).persist()
+        try:
+            fold(s, records, batch_id)
+        finally:
+            records.unpersist()
+
+    def fold(s: SparkSession, records: DataFrame, batch_id: int) -> None:
+        df = rd.accepted(records).select(*READING_COLUMNS, "ingest_ts")
         before = _clock(s, out, batch_id - 1)
         batch_max = df.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
         now = before if batch_max is None else max(batch_max, before or batch_max)
+        rejects = rd.rejected(records)
+        if before is not None:
+            rejects = rejects.unionByName(_missed_window(df, before))
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
         rows = slot_winners(df)
         previous = keyed.read_version(s, f"{out}/slots", batch_id - 1, SLOT_DDL)
         if previous is not None:
@@ -98,7 +112,7 @@ def run_sliding_min_job(spark: SparkSession, source: str, out: str, profile: str
             merged.unpersist()
         s.createDataFrame([(now,)], CLOCK_DDL).write.mode("overwrite").parquet(keyed.version_path(f"{out}/clock", batch_id))
 
-    q = run_available(good, f"{out}/_checkpoint", batch=step)
+    q = run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", batch=step)
     last = q.lastProgress["batchId"] if q.lastProgress else None
     if last is not None and last >= 0:
         slots = keyed.read_version(spark, f"{out}/slots", last, SLOT_DDL)
@@ -108,6 +122,13 @@ def run_sliding_min_job(spark: SparkSession, source: str, out: str, profile: str
             )
 
 
+def _missed_window(readings: DataFrame, closed_us: int) -> DataFrame:
+    """Readings whose earliest window had ended by ``closed_us``, as rejects."""
+    slide_us = SLIDE_S * 1_000_000
+    first_end = (F.floor(F.unix_micros("ingest_ts") / F.lit(slide_us)) + 1) * F.lit(slide_us)
+    return readings.filter(first_end <= F.lit(closed_us)).select("seq", "prefix", F.lit("window_closed").alias("reason"))
+
+
 def _open_slots(slots: DataFrame, now_us: int | None) -> DataFrame:
     """The slots that a window still open at ``now_us`` covers."""
     if now_us is None:
