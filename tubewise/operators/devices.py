@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tubewise.functions.text import is_blank, lookup
-from tubewise.operators.parse import MAP_OF_STRINGS, is_whole_object
+from tubewise.operators.parse import json_object
 
 # The device attributes an event's data object may carry, in the order the
 # device record lists them; partner and deviceId become their own columns.
@@ -27,10 +27,6 @@ OTHER_FIELDS = [f for f in DATA_FIELDS if f not in ("partner", "deviceId")]
 DECODED_COLUMNS = ["seq", "valid", "partner", "device_id", "type", "session_id", "true_ip", "gmt_create", "fields"]
 
 
-def _parse(text: Column) -> Column:
-    return F.when(is_whole_object(text), F.from_json(text, MAP_OF_STRINGS))
-
-
 def decode_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded, rejects) of device messages (seq, value), one row per input row.
 
@@ -38,7 +34,7 @@ def decode_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     values, unparsable envelopes or data, a zero time, or a blank partner or
     device. ``rejects`` holds (seq, reason) of events without an integer time.
     """
-    env = raw.select("seq", "value", F.explode(F.array(_parse(F.col("value")))).alias("_e"))
+    env = raw.select("seq", "value", F.explode(F.array(json_object(F.col("value")))).alias("_e"))
     e = F.col("_e")
     gmt_text = lookup(e, "gmtCreate")
     gmt_ok = gmt_text.rlike("^-?[0-9]+$") & gmt_text.try_cast("long").isNotNull()
@@ -46,7 +42,7 @@ def decode_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     has_data = data_text.isNotNull() & (data_text != "")
     env = env.select(
         "seq", "_e", gmt_ok.alias("_gmt_ok"), gmt_text.try_cast("long").alias("_gmt"), has_data.alias("_has_data"),
-        F.explode(F.array(F.when(has_data, _parse(data_text)))).alias("_d"),
+        F.explode(F.array(F.when(has_data, json_object(data_text)))).alias("_d"),
     )
     d = F.col("_d")
     partner = lookup(d, "partner")

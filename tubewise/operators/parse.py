@@ -22,15 +22,16 @@ def dedupe_keys(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(m), m).otherwise(rebuilt)
 
 
-def is_whole_object(text: Column) -> Column:
-    """True when the text, trimmed of spaces, starts with '{' and ends with '}'.
+def json_object(text: Column) -> Column:
+    """``text`` as a map when it is one JSON object, white space around it allowed; else null.
 
-    Spark's JSON reader stops at the end of the first value and would accept
-    trailing text; such messages are treated as unparsable. Two character
-    tests instead of a pattern keep this cheap on multi-kilobyte messages.
+    Spark's JSON reader stops at the end of the first value, so text after an
+    object would pass. Inside brackets the same text must be an array of exactly
+    one object.
     """
-    t = F.trim(text)
-    return t.startswith("{") & t.endswith("}")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{MAP_OF_STRINGS}>")
+    single = F.filter(F.array(listed), lambda found: F.size(found) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wins: bool = True) -> DataFrame:
@@ -44,7 +45,7 @@ def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wi
     """
     with_text = df.select("*", text.alias("_text"))
     t = F.col("_text")
-    raw = F.when(is_whole_object(t), F.from_json(t, MAP_OF_STRINGS))
+    raw = json_object(t)
     once = with_text.select(*[F.col(c) for c in df.columns], F.explode(F.array(raw)).alias("_parsed"))
     if not first_key_wins:
         return once.withColumnRenamed("_parsed", name)
@@ -56,8 +57,3 @@ def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wi
 def parse_messages(raw: DataFrame, value: str = "value", scrub_path: str = SCRUB_PATH) -> DataFrame:
     """Add ``fields``: the scrubbed message parsed as a map (null when it does not parse)."""
     return parse_object(raw, scrub(F.col(value), scrub_path))
-
-
-def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key for tables whose rows with equal keys are identical copies."""
-    return df.dropDuplicates(keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tubewise.functions.clock import SENTINEL_END_TIME
 from tubewise.functions.routing import DEFAULT_PARTITIONS, route_partition_of, string_hash32
-from tubewise.operators.parse import MAP_OF_STRINGS, is_whole_object, parse_object
+from tubewise.operators.parse import parse_object
 from tubewise.schema import COLUMN_TYPES, CYCLE_COLUMNS, RECORD_FIELDS
 
 # Fields of a cell-tester record, in record order.
@@ -114,7 +114,3 @@ def decode_records(records: DataFrame) -> DataFrame:
             v = F.coalesce(v, F.lit(""))
         cols.append(v.cast(COLUMN_TYPES[c]).alias(c))
     return r.select(*cols)
-
-
-def is_json_object(text) -> F.Column:
-    return is_whole_object(text) & F.from_json(text, MAP_OF_STRINGS).isNotNull()

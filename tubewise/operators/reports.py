@@ -129,6 +129,32 @@ def approx_distinct_boats_daily(readings: DataFrame, rsd: float = DISTINCT_RSD)
     )
 
 
+DAY_S = 86400
+
+
+def tube_utilization_daily(cycles: DataFrame, min_time: int = 946684800) -> DataFrame:
+    """Seconds and share of each UTC day that a tube was busy with runs.
+
+    Runs are adjacent cycles of 1 to 86,400 s that start in the year 2000 or
+    later. Time that several runs cover counts once; a run over midnight counts
+    in each day with its part.
+    """
+    run = cycles.filter(
+        (F.col("kind") == "adjacent") & (F.col("time_second") >= min_time) & F.col("ct").between(1, DAY_S)
+    ).select("id", F.col("time_second").alias("start"), (F.col("time_second") + F.col("ct")).alias("end"))
+    first, last = (F.floor(c / F.lit(DAY_S)).cast("long") for c in (F.col("start"), F.col("end") - 1))
+    part = run.select("*", F.explode(F.sequence(first, last)).alias("d")).select(
+        "id", "d", F.greatest("start", F.col("d") * DAY_S).alias("start"), F.least("end", (F.col("d") + 1) * DAY_S).alias("end")
+    )
+    before = Window.partitionBy("id", "d").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.lit(0).cast("long"), F.col("end") - F.greatest(F.col("start"), F.max("end").over(before)))
+    busy = part.select("id", "d", new.alias("new")).groupBy("id", "d").agg(F.sum("new").alias("busy_seconds"))
+    return busy.select(
+        "id", F.date_from_unix_date(F.col("d").cast("int")).alias("day"), "busy_seconds",
+        (F.col("busy_seconds") / F.lit(DAY_S)).alias("utilization"),
+    )
+
+
 def quarantine_counts(rejects: DataFrame) -> DataFrame:
     """Per reason: level ('message' when no prefix, else 'reading') and number of cases."""
     level = F.when(F.col("prefix").isNull(), F.lit("message")).otherwise(F.lit("reading"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tubewise.functions.clock import SENTINEL_END_TIME, display_time
 from tubewise.functions.routing import row_key
 from tubewise.operators.ordered import BLOCK, assign_blocks, with_previous
-from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS, TRANSITION_COLUMNS
+from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS
 
 FIRST = "first"
 ADJACENT = "adjacent"
@@ -126,8 +126,3 @@ def cycle_times(
 def cycle_rows(cycles: DataFrame) -> DataFrame:
     """Accepted cycle rows in the published column order."""
     return cycles.filter(F.col("reason").isNull()).select(*CYCLE_COLUMNS)
-
-
-def transition_rows(transitions: DataFrame) -> DataFrame:
-    """Transitions in the published column order."""
-    return transitions.select(*TRANSITION_COLUMNS)

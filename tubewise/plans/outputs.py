@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tubewise.functions.text import scrub
 from tubewise.schema import CYCLE_COLUMNS, ddl
 
+# Tasks that write one day of a backfill.
+DAY_TASKS = 8
+
 
 def day_range(ds: F.Column, first_day: str, last_day: str) -> F.Column:
     """True when the ``yyyyMMdd`` day key lies in ``[first_day, last_day]``."""
@@ -24,25 +27,30 @@ def backfill_days(cycles: DataFrame, target: str, first_day: str, last_day: str)
     """Replace the ``ds`` partitions ``first_day``..``last_day`` of the cycle table at ``target``.
 
     ``cycles`` must be computed over the whole message history so that
-    transitions spanning the start of the range pair correctly. Only the
-    partitions present in the selected rows are rewritten (dynamic partition
-    overwrite); every other day of ``target`` stays untouched, and a rerun
-    writes the same rows again. Returns the rows of those days as stored.
+    transitions spanning the start of the range pair correctly. Every other
+    day of ``target`` stays untouched, and a rerun writes the same rows again.
+    Each chosen day also gets a row without a position, which readers leave out,
+    so that a day that no longer has cycles is replaced as well. Returns the rows
+    of those days as stored.
     """
+    spark = cycles.sparkSession
     chosen = cycles.filter(day_range(F.col("ds"), first_day, last_day)).select(*CYCLE_COLUMNS)
+    ends = [F.to_date(F.lit(day), "yyyyMMdd") for day in (first_day, last_day)]
+    days = spark.range(1).select(F.explode(F.sequence(*ends)).alias("day")).select(F.date_format("day", "yyyyMMdd").alias("ds"))
     (
-        chosen.repartition("ds")
+        chosen.unionByName(days, allowMissingColumns=True)
+        .repartition("ds", F.pmod(F.hash("id", "pos"), F.lit(DAY_TASKS)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ds")
         .parquet(target)
     )
-    return read_cycle_table(cycles.sparkSession, target).filter(day_range(F.col("ds"), first_day, last_day))
+    return read_cycle_table(spark, target).filter(day_range(F.col("ds"), first_day, last_day))
 
 
 def read_cycle_table(spark: SparkSession, target: str) -> DataFrame:
     """A ``ds``-partitioned cycle table, with the day key kept as a string."""
-    return spark.read.schema(ddl(CYCLE_COLUMNS)).parquet(target).select(*CYCLE_COLUMNS)
+    return spark.read.schema(ddl(CYCLE_COLUMNS)).parquet(target).filter(F.col("pos").isNotNull()).select(*CYCLE_COLUMNS)
 
 
 def archive_raw(messages: DataFrame, target: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tubewise.operators import readings as rd
 from tubewise.operators.ordered import block_width
 from tubewise.operators.parse import parse_messages as parse_values
 from tubewise.schema import READING_COLUMNS, TRANSITION_COLUMNS
-from tubewise.session import materialize
+from tubewise.session import materialize, stored
 from tubewise.sources import tables
 
 
@@ -221,6 +221,29 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quarantine_counts(rejects)
 
 
+def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the cycle job sets aside, with its reason and the message as landed, written as a table."""
+    rows = rd.tube_records(rd.message_frame(messages(spark, folder)))
+    extracted = rd.rejected(rows).select(
+        F.when(F.col("prefix").isNull(), F.lit("message")).otherwise(F.lit("reading")).alias("level"), "reason", "seq",
+        F.coalesce("prefix", F.lit("")).alias("prefix"),
+    )
+    reason = F.when(F.col("kind") == runs.FIRST, F.lit("no_rowkey")).when(
+        F.col("reason") == "blank_test_time", F.when(F.col("ct") != -100, F.lit("no_test_time"))
+    ).otherwise(F.col("reason"))
+    cycles = cycles_with_reasons(spark, folder).select(
+        F.lit("cycle").alias("level"), reason.alias("reason"), F.col("pos").alias("seq"), F.col("pos_prefix").alias("prefix")
+    ).filter(F.col("reason").isNotNull())
+    texts = distinct_messages(spark, folder).select("seq", "value")
+    found = extracted.unionByName(cycles).join(texts, "seq")
+    return stored(found.select("level", "reason", "seq", "prefix", "value"), "quarantine")
+
+
+def tube_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day that every tube was busy with runs."""
+    return reports.tube_utilization_daily(cycle_times_corrected(spark, folder))
+
+
 def _message_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages with model, equipment id and raw clock; model null when unparsable."""
     m = messages(spark, folder)
@@ -343,6 +366,20 @@ def cycle_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cells.cycle_cells(cycle_times(spark, folder))
 
 
+def cycle_cells_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each cycle cell in write order, to find tubes that overwrite each other."""
+    return cells.cell_versions(cycle_times(spark, folder))
+
+
+CHANGES_SINCE = 1930867200000000  # 2031-03-10 00:00 UTC in microseconds
+
+
+def cell_changes_job(spark: SparkSession, folder: str, since: int = CHANGES_SINCE) -> DataFrame:
+    """What changed in the cell table from the version ``since`` on, to bring a copy up to date."""
+    log = tables.cell_log(spark, folder)
+    return cells.changes(cells.resolve(log.filter(F.col("version") < since))[0], cells.resolve(log)[0])
+
+
 def apply_cycle_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cell table after upserting the cycle cells over its change log."""
     state = cell_state(spark, folder)
