@@ -27,12 +27,12 @@ OTHER_FIELDS = [f for f in DATA_FIELDS if f not in ("partner", "deviceId")]
 DECODED_COLUMNS = ["seq", "valid", "partner", "device_id", "type", "session_id", "true_ip", "gmt_create", "fields"]
 
 
-def decode_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decoded, rejects) of device messages (seq, value), one row per input row.
+def event_records(raw: DataFrame) -> DataFrame:
+    """Device messages (seq, value) decoded, one row per input row, with a ``reason`` when set aside.
 
-    ``decoded`` has ``valid`` false, and every other column null, for blank
-    values, unparsable envelopes or data, a zero time, or a blank partner or
-    device. ``rejects`` holds (seq, reason) of events without an integer time.
+    ``valid`` is false, and every other column null, for blank values, unparsable
+    envelopes or data, a zero time, or a blank partner or device. Events without
+    an integer time have the reason ``bad_gmt_create``.
     """
     env = raw.select("seq", "value", F.explode(F.array(json_object(F.col("value")))).alias("_e"))
     e = F.col("_e")
@@ -63,12 +63,16 @@ def decode_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         lookup(e, "type").alias("type"), lookup(e, "sessionId").alias("session_id"),
         lookup(e, "trueIp").alias("true_ip"), F.col("_gmt").alias("gmt_create"), fields.alias("fields"),
     )
-    rejects = out.filter("_q").select("seq", F.lit("bad_gmt_create").alias("reason"))
-    keep = out.filter(~F.col("_q"))
-    decoded = keep.select(
-        "seq", "valid", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in DECODED_COLUMNS[2:]]
+    return out.select(
+        "seq", "valid", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in DECODED_COLUMNS[2:]],
+        F.when(F.col("_q"), F.lit("bad_gmt_create")).alias("reason"),
     )
-    return decoded, rejects
+
+
+def decode_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(decoded, rejects) of device messages: :func:`event_records` split by ``reason``."""
+    rows = event_records(raw)
+    return rows.filter(F.col("reason").isNull()).drop("reason"), rows.filter(F.col("reason").isNotNull()).select("seq", "reason")
 
 
 def event_day(gmt_ms: Column) -> Column:

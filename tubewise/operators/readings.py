@@ -96,6 +96,24 @@ def boat_on_tube(boat_list: Column, tube_no: Column) -> Column:
     )
 
 
+def boat_records(parsed: DataFrame) -> DataFrame:
+    """Per furnace message and tube number claimed by a boat: boat_prefix and boat_id.
+
+    A message that doesn't parse or has a boat without a tube number gives one
+    row with its ``reason`` and no tube.
+    """
+    f = F.col("fields")
+    found = parsed.filter(f.isNull() | keep_model(model_of(f))).select("seq", f.isNull().alias("_bad"), boats(f).alias("boats"))
+    reason = F.when(F.col("_bad"), F.lit("bad_json")).when(F.exists("boats", lambda b: b["tube_no"].isNull()), F.lit("bad_boat"))
+    tubes = F.array_distinct(F.transform("boats", lambda b: b["tube_no"]))
+    found = found.withColumn("reason", reason)
+    found = found.select(
+        "seq", "boats", "reason",
+        F.explode(F.when(F.col("reason").isNull(), tubes).otherwise(F.array(F.lit(None).cast("int")))).alias("tube_no"))
+    boat = boat_on_tube(F.col("boats"), F.col("tube_no"))
+    return found.select("seq", "tube_no", boat["prefix"].alias("boat_prefix"), boat["boat_id"].alias("boat_id"), "reason")
+
+
 def message_frame(parsed: DataFrame, profile: str = CYCLE, model_prefix: str = FURNACE_PREFIX,
                   clock_mode: str = "historical") -> DataFrame:
     """Per-message columns shared by every tube: model, equipment, clock, recipe, boats and a reason.

@@ -14,11 +14,11 @@ from tubewise.schema import COLUMN_TYPES, CYCLE_COLUMNS, RECORD_FIELDS
 TESTER_FIELDS = ["Eqpid", "TestTime", "EndTime", "CellIDStr", "Comment", "Operator", "Title"]
 
 
-def decode_tester_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, rejects) of tester messages (seq, value).
+def tester_records(raw: DataFrame) -> DataFrame:
+    """The seven string fields of each tester message (seq, value), and the ``reason`` ``bad_json`` when it doesn't parse.
 
-    Each of the seven fields takes the value of the key equal to its name
-    ignoring ASCII case; when several keys match, the last in the text wins.
+    Each field takes the value of the key equal to its name ignoring ASCII
+    case; when several keys match, the last in the text wins.
     """
     parsed = parse_object(raw.select("seq", "value"), F.col("value"), "m", first_key_wins=False)
     entries = F.map_entries(F.col("m"))
@@ -27,9 +27,7 @@ def decode_tester_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         hits = F.filter(entries, lambda e: F.lower(e["key"]) == name.lower())
         return F.get(hits, F.size(hits) - 1)["value"]
 
-    rejects = parsed.filter(F.col("m").isNull()).select("seq", F.lit("bad_json").alias("reason"))
-    records = parsed.filter(F.col("m").isNotNull()).select("seq", *[field(n).alias(n) for n in TESTER_FIELDS])
-    return records, rejects
+    return parsed.select("seq", *[field(n).alias(n) for n in TESTER_FIELDS], F.when(F.col("m").isNull(), F.lit("bad_json")).alias("reason"))
 
 
 def tester_daily_counts(records: DataFrame) -> DataFrame:
@@ -41,13 +39,13 @@ def tester_daily_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def route_json_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cells, rejects) of routing requests (seq, full_table, rowkey, data).
+def routed_cells(requests: DataFrame) -> DataFrame:
+    """Every cell that routing requests (seq, full_table, rowkey, data) write.
 
     ``full_table`` is ``namespace:table`` (a bare name is in namespace
-    ``default``). Every top-level key of ``data`` becomes a cell of family
-    ``data``; a JSON null gives no cell; for a cell written by several
-    requests the greatest seq wins.
+    ``default``). Every top-level key of ``data`` becomes a cell; a JSON null
+    gives none. A request without a row key or without an object gives one row
+    with a ``reason`` and no cell.
     """
     ft = F.col("full_table")
     has_ns = F.instr(ft, ":") > 0
@@ -58,17 +56,28 @@ def route_json_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         "data",
     )
     r = parse_object(r, F.col("data"), "m")
-    bad = F.col("rowkey").isNull() | (F.col("rowkey") == "") | F.col("m").isNull()
-    rejects = r.filter(bad).select(
-        "seq", F.when(F.col("m").isNull(), F.lit("not_object")).otherwise(F.lit("no_rowkey")).alias("reason")
+    reason = F.when(F.col("m").isNull(), F.lit("not_object")).when(F.col("rowkey").isNull() | (F.col("rowkey") == ""), F.lit("no_rowkey"))
+    r = r.withColumn("reason", reason)
+    none = F.create_map(F.lit(""), F.lit(None).cast("string"))
+    cells = r.select(
+        "seq", "namespace", "table_name", "rowkey", "reason",
+        F.explode(F.when(F.col("reason").isNull(), F.col("m")).otherwise(none)).alias("qualifier", "value"),
     )
-    cells = r.filter(~bad).select("seq", "namespace", "table_name", "rowkey", F.explode("m").alias("qualifier", "value"))
-    cells = cells.filter(F.col("value").isNotNull())
+    return cells.filter(F.col("value").isNotNull() | F.col("reason").isNotNull())
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell of family ``data``; of several writes the greatest seq wins."""
     keys = ["namespace", "table_name", "rowkey", "qualifier"]
     won = cells.groupBy(*keys).agg(F.max(F.struct("seq", "value")).alias("_w"))
-    out = won.select(*keys[:3], F.lit("data").alias("family"), "qualifier",
-                     F.col("_w")["value"].alias("value"), F.col("_w")["seq"].alias("seq"))
-    return out, rejects
+    return won.select(*keys[:3], F.lit("data").alias("family"), "qualifier",
+                      F.col("_w")["value"].alias("value"), F.col("_w")["seq"].alias("seq"))
+
+
+def route_json_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cells, rejects) of routing requests: the latest value of every cell, and (seq, reason) of bad requests."""
+    rows = routed_cells(requests)
+    return latest_cells(rows.filter(F.col("reason").isNull())), rows.filter(F.col("reason").isNotNull()).select("seq", "reason")
 
 
 def partition_of(eqp_id, partitions: int = DEFAULT_PARTITIONS):

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubewise.functions.clock import SENTINEL_CLOCK, clock_seconds_exact, utc_date
-from tubewise.functions.text import utf8_length
 
 # Relative standard deviation used for approximate distinct counts.
 DISTINCT_RSD = 0.01
@@ -195,11 +194,11 @@ def duplicate_message_report(raw_with_model: DataFrame) -> DataFrame:
 
 
 def partition_load(messages: DataFrame) -> DataFrame:
-    """Per topic partition of distinct messages: deliveries, distinct models, bytes and ingest range."""
+    """Per topic partition of distinct messages with their ``bytes``: deliveries, distinct models, bytes and ingest range."""
     return messages.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.countDistinct("model").alias("models"),
-        F.sum(utf8_length(F.col("value"))).cast("long").alias("bytes"),
+        F.sum("bytes").cast("long").alias("bytes"),
         F.min("ingest_ts").alias("first_ingest"),
         F.max("ingest_ts").alias("last_ingest"),
     )

@@ -2,7 +2,9 @@
 
 Each function takes a :class:`SparkSession` and the folder holding the
 tables (``furnace_messages.parquet`` and friends) and returns a DataFrame.
-They are thin compositions of the operators in :mod:`tubewise.operators`;
+They are thin compositions of the operators in :mod:`tubewise.operators`.
+Those with an argument ``out`` write their table there, together with the input
+they set aside and why (:mod:`tubewise.plans.checked`);
 jobs with side effects live in :mod:`tubewise.plans` and
 :mod:`tubewise.streaming`.
 """
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tubewise.functions.clock import clean_clock, clock_seconds, day_key, display_time
 from tubewise.functions.equipment import keep_model, normalize_equipment
-from tubewise.functions.text import lookup
+from tubewise.functions.text import lookup, utf8_length
 from tubewise.functions.routing import route_partition_of, string_hash32
 from tubewise.operators import cells, devices, enrich, records, reports, runs, windows
 from tubewise.operators import readings as rd
 from tubewise.operators.ordered import block_width
 from tubewise.operators.parse import parse_messages as parse_values
+from tubewise.plans.checked import write_checked
 from tubewise.schema import READING_COLUMNS, TRANSITION_COLUMNS
 from tubewise.session import materialize, stored
 from tubewise.sources import tables
@@ -42,9 +45,10 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return parse_values(distinct_messages(spark, folder))
 
 
-def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
+def parse_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Scrubbed, parsed furnace messages: (seq, fields) for every message that parses."""
-    return messages(spark, folder).filter(F.col("fields").isNotNull()).select("seq", "fields")
+    rows = messages(spark, folder).select("seq", "fields", F.when(F.col("fields").isNull(), F.lit("bad_json")).alias("reason"))
+    return write_checked(rows, "parsed_messages", out)
 
 
 def normalize_equipment_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,17 +83,9 @@ def parse_clock(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def attach_boat(spark: SparkSession, folder: str) -> DataFrame:
+def attach_boat(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per furnace message and tube number: the boat placed there (greatest boat prefix wins)."""
-    parsed = messages(spark, folder).filter(F.col("fields").isNotNull())
-    f = F.col("fields")
-    parsed = parsed.filter(keep_model(rd.model_of(f))).select("seq", rd.boats(f).alias("boats"))
-    parsed = parsed.filter(~F.exists("boats", lambda b: b["tube_no"].isNull()))
-    per_tube = parsed.select(
-        "seq", "boats", F.explode(F.array_distinct(F.transform("boats", lambda b: b["tube_no"]))).alias("tube_no")
-    )
-    win = rd.boat_on_tube(F.col("boats"), F.col("tube_no"))
-    return per_tube.select("seq", "tube_no", win["prefix"].alias("boat_prefix"), win["boat_id"].alias("boat_id"))
+    return write_checked(rd.boat_records(messages(spark, folder)), "boats", out)
 
 
 # ---------------------------------------------------------------- readings
@@ -111,14 +107,19 @@ def readings_with_reasons(spark: SparkSession, folder: str, profile: str = rd.CY
     return _extract(spark, folder, profile, clock_mode, distinct)[0]
 
 
-def tube_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed tube readings in the cycle profile, one per (seq, prefix)."""
-    return rd.accepted(readings_with_reasons(spark, folder)).select(*READING_COLUMNS)
+def _written_readings(spark: SparkSession, folder: str, profile: str, out: str | None) -> DataFrame:
+    rows = rd.tube_records(rd.message_frame(messages(spark, folder), profile), profile)
+    return write_checked(rows.select(*READING_COLUMNS, "reason"), f"{profile}_readings", out, day="ds")
+
+
+def tube_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed tube readings in the cycle profile, one per (seq, prefix), written by day."""
+    return _written_readings(spark, folder, rd.CYCLE, out)
 
 
-def tube_readings_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed tube readings in the monitor profile (every model, raw blank strings kept)."""
-    return rd.accepted(readings_with_reasons(spark, folder, rd.MONITOR)).select(*READING_COLUMNS)
+def tube_readings_monitor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed tube readings in the monitor profile (every model, raw blank strings kept), written by day."""
+    return _written_readings(spark, folder, rd.MONITOR, out)
 
 
 # ---------------------------------------------------------------- runs and cycles
@@ -216,9 +217,7 @@ def approx_distinct_boats_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and readings the cycle job sets aside, counted by reason."""
-    readings_all, message_rejects = rd.extract(messages(spark, folder))
-    rejects = message_rejects.unionByName(rd.rejected(readings_all))
-    return reports.quarantine_counts(rejects)
+    return reports.quarantine_counts(rd.rejected(rd.tube_records(rd.message_frame(messages(spark, folder)))))
 
 
 def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,20 +243,24 @@ def tube_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tube_utilization_daily(cycle_times_corrected(spark, folder))
 
 
-def _message_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct messages with model, equipment id and raw clock; model null when unparsable."""
-    m = messages(spark, folder)
+def _message_columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``columns`` of each distinct message, among them its model, equipment id and raw clock (null when unparsable).
+
+    Messages are parsed where they are read, and only these columns are shuffled to remove landed copies.
+    """
+    m = parse_values(tables.furnace_messages(spark, folder))
     f = F.col("fields")
     eqp, _ = normalize_equipment(rd.model_of(f))
-    return m.select(
-        "seq", "kafka_partition", "ingest_ts", "value", F.col("fields").isNotNull().alias("parsed"),
+    named = m.select(
+        "seq", "kafka_partition", "ingest_ts", utf8_length(F.col("value")).alias("bytes"),
         rd.model_of(f).alias("model"), eqp.alias("eqp_id"), lookup(f, rd.CLOCK_KEY).alias("raw_clock"),
     )
+    return named.select("seq", *columns).distinct()
 
 
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """How late furnace messages arrive behind their machine clock, per machine and arrival day."""
-    m = _message_columns(spark, folder).filter(keep_model(F.col("model")))
+    m = _message_columns(spark, folder, "ingest_ts", "model", "eqp_id", "raw_clock").filter(keep_model(F.col("model")))
     return reports.late_message_report(m)
 
 
@@ -269,12 +272,12 @@ def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries, models, bytes and ingest range per topic partition."""
-    return reports.partition_load(_message_columns(spark, folder))
+    return reports.partition_load(_message_columns(spark, folder, "kafka_partition", "ingest_ts", "model", "bytes"))
 
 
 def busiest_machines(spark: SparkSession, folder: str) -> DataFrame:
     """The ten models sending the most messages, with their share."""
-    return reports.busiest_models(_message_columns(spark, folder))
+    return reports.busiest_models(_message_columns(spark, folder, "model"))
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +287,7 @@ def late_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_key_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw key name with its two column-safe renderings and message count."""
-    return reports.clean_key_names(parse_messages(spark, folder))
+    return reports.clean_key_names(parse_values(tables.furnace_messages(spark, folder)))
 
 
 def sliding_min_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,9 +322,15 @@ def cell_state(spark: SparkSession, folder: str) -> DataFrame:
     return cells.resolve(tables.cell_log(spark, folder))[0]
 
 
-def resolve_cells(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Current cells (rowkey, family, qualifier, value, version) after applying the change log."""
-    return cell_state(spark, folder).select("rowkey", "family", "qualifier", "value", "version")
+    log = tables.cell_log(spark, folder)
+    found = stored(cells.current_cells(log), "current_cells")
+    columns = [*cells.CELL, "value", "version"]
+    late = found.filter(F.col("reason").isNotNull()).select(*cells.CELL, "reason", "cases")
+    refused = cells.bad_writes(log).unionByName(late)
+    both = found.select(*columns, F.lit(None).cast("string").alias("reason"), F.lit(None).cast("long").alias("cases"))
+    return write_checked(both.unionByName(refused, allowMissingColumns=True), "cells", out).select(*columns)
 
 
 def _log_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,9 +360,11 @@ def list_keys(spark: SparkSession, folder: str) -> DataFrame:
     return cells.list_keys(cell_state(spark, folder))
 
 
-def sorted_cells(spark: SparkSession, folder: str) -> DataFrame:
+def sorted_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Numeric cells of each row ranked by value across families."""
-    return cells.sorted_cells(cell_state(spark, folder))[0]
+    ranked, rejects = cells.sorted_cells(stored(cell_state(spark, folder), "current_cells"))
+    rows = ranked.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects, allowMissingColumns=True)
+    return write_checked(rows, "sorted_cells", out)
 
 
 def cells_to_cycles(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,9 +407,9 @@ def _decoded_devices(spark: SparkSession, folder: str) -> DataFrame:
     return devices.decode_events(raw)[0]
 
 
-def decode_device_events(spark: SparkSession, folder: str) -> DataFrame:
+def decode_device_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Device events with their embedded payload decoded and a validity flag."""
-    return _decoded_devices(spark, folder)
+    return write_checked(devices.event_records(tables.device_messages(spark, folder).distinct()), "device_events", out)
 
 
 def filter_partners(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,21 +439,20 @@ def approx_distinct_devices_daily(spark: SparkSession, folder: str) -> DataFrame
 
 # ---------------------------------------------------------------- tester, routing, output records
 
-def decode_tester_records(spark: SparkSession, folder: str) -> DataFrame:
+def decode_tester_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Cell-tester records as seven string fields, names matched regardless of case."""
-    raw = tables.tester_messages(spark, folder).distinct()
-    return records.decode_tester_records(raw)[0]
+    return write_checked(records.tester_records(tables.tester_messages(spark, folder).distinct()), "tester_records", out)
 
 
 def tester_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily tested-cell volume per tester."""
-    return records.tester_daily_counts(decode_tester_records(spark, folder))
+    return records.tester_daily_counts(rd.accepted(records.tester_records(tables.tester_messages(spark, folder).distinct())))
 
 
-def route_json_rows(spark: SparkSession, folder: str) -> DataFrame:
+def route_json_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Routing requests as data cells of their named tables (greatest seq wins)."""
-    req = tables.route_requests(spark, folder).distinct()
-    return records.route_json_rows(req)[0]
+    written = write_checked(records.routed_cells(tables.route_requests(spark, folder).distinct()), "routed_cells", out)
+    return records.latest_cells(written)
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
