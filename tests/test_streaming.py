@@ -11,7 +11,7 @@ from tubewise import queries as q
 from tubewise.plans.cycle_job import read_cycles, run_cycle_job
 from tubewise.streaming.devices import read_first_seen, run_first_seen_job
 from tubewise.streaming.readings import read_latest_state, read_readings, run_latest_state, run_readings_stream
-from tubewise.streaming.sinks import read_hourly_counts, read_json_cells, run_hourly_counts, run_json_cell_sink
+from tubewise.streaming.sinks import hourly_counts, message_sizes, read_hourly_counts, read_json_cells, run_hourly_counts, run_json_cell_sink
 from tubewise.streaming.windows import read_windows, run_sliding_min_job
 
 PIECES = 3
@@ -56,6 +56,22 @@ def test_cycle_job_equals_batch(spark, sf_small, cut_dir, tmp_path):
     _same(read_cycles(spark, out), q.cycle_times(spark, sf_small))
 
 
+def test_jobs_run_on_over_any_source(spark, sf_small, tmp_path):
+    rows = spark.read.parquet(os.path.join(sf_small, "furnace_messages.parquet"))
+    first, second = rows.filter("seq % 2 = 0"), rows.filter("seq % 2 = 1")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "counts")
+    first.write.json(landing)
+    query = run_hourly_counts(spark, spark.readStream.schema(rows.schema).json(landing), out, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        second.write.mode("append").json(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _same(read_hourly_counts(spark, out), hourly_counts(message_sizes(rows)))
+
+
 def test_readings_stream_equals_batch(spark, sf_small, cut_dir, tmp_path):
     out = str(tmp_path / "readings")
     run_readings_stream(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubewise.operators import cells, records
 from tubewise.operators import readings as rd
@@ -19,7 +20,7 @@ from tubewise.plans import keyed
 from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS, TRANSITION_COLUMNS, ddl
 from tubewise.streaming.cycles import advance, last_transition_per_tube, split_late
 from tubewise.streaming.readings import latest_per_tube, run_readings_stream
-from tubewise.streaming.sources import furnace_stream, run_available
+from tubewise.streaming.sources import furnace_stream, run_stream
 
 
 def _write_cycles(cycles: DataFrame, late: DataFrame, out: str, batch_id: int, partitions: int) -> None:
@@ -39,9 +40,10 @@ def _write_cycles(cycles: DataFrame, late: DataFrame, out: str, batch_id: int, p
         cycles.unpersist()
 
 
-def run_cycle_job(spark: SparkSession, source: str, out: str, max_files: int | None = None,
-                  partitions: int = 12, corrected: bool = False, keep_readings: bool = True) -> None:
-    """Run the cycle job over the message files at ``source``, writing under ``out``.
+def run_cycle_job(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None,
+                  partitions: int = 12, corrected: bool = False, keep_readings: bool = True,
+                  every: str | None = None) -> list[StreamingQuery]:
+    """Run the cycle job over the messages of ``source``, writing under ``out``.
 
     Outputs: ``readings`` (day-partitioned typed readings), ``rejects``
     (quarantined messages and readings with their reason), ``cycles``,
@@ -49,11 +51,10 @@ def run_cycle_job(spark: SparkSession, source: str, out: str, max_files: int | N
     records with their topic partition, as the export job reads them) and
     ``cycle_rejects`` (cycles that can't be computed or stored, and readings
     behind their tube's last one). With ``keep_readings`` false only the cycle
-    outputs are written.
+    outputs are written. With ``every``, the queries keep running at that interval.
     """
     clock_mode = "exact" if corrected else "historical"
-    if keep_readings:
-        run_readings_stream(spark, source, out, max_files, clock_mode=clock_mode)
+    queries = [run_readings_stream(spark, source, out, max_files, clock_mode, every)] if keep_readings else []
     options = {"end_time_unit": "s" if corrected else "ms", "rowkey_with_tube": corrected}
     tables = {f"{out}/state/readings": READING_COLUMNS, f"{out}/state/transitions": TRANSITION_COLUMNS}
 
@@ -77,7 +78,7 @@ def run_cycle_job(spark: SparkSession, source: str, out: str, max_files: int | N
         finally:
             good.unpersist()
 
-    run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/cycles", batch=step)
+    return [*queries, run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/cycles", step, every)]
 
 
 def read_cycles(spark: SparkSession, out: str) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubewise.operators import devices
-from tubewise.streaming.sources import device_stream, run_available
+from tubewise.streaming.sources import device_stream, run_stream
 
 FIRST_SEEN_COLUMNS = ["seq", "partner", "device_id", "gmt_create", "day"]
 SEEN_SCHEMA = "seq bigint, partner string, device_id string, gmt_create bigint, day string, batch_id bigint, ds string"
@@ -38,8 +39,8 @@ def unseen(first: DataFrame, seen: DataFrame) -> DataFrame:
     return first.join(known, ["device_id", "ds", "partner"], "left_anti")
 
 
-def run_first_seen_job(spark: SparkSession, source: str, out: str, allow_list: str,
-                       max_files: int | None = None) -> None:
+def run_first_seen_job(spark: SparkSession, source: str | DataFrame, out: str, allow_list: str,
+                       max_files: int | None = None, every: str | None = None) -> StreamingQuery:
     """Decode the device stream at ``source``; quarantine undecodable events to ``out/rejects``;
     pass each device's first allowed event per day and partner to ``out/first_seen`` and its
     (partner, JSON) record to ``out/records``. Restartable from ``out/_checkpoints``.
@@ -68,7 +69,7 @@ def run_first_seen_job(spark: SparkSession, source: str, out: str, allow_list: s
         finally:
             passed.unpersist()
 
-    run_available(device_stream(spark, source, max_files), f"{out}/_checkpoints/first_seen", batch=write)
+    return run_stream(device_stream(spark, source, max_files), f"{out}/_checkpoints/first_seen", write, every)
 
 
 def read_first_seen(spark: SparkSession, out: str) -> DataFrame:

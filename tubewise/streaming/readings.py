@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubewise.operators import readings as rd
 from tubewise.operators.parse import parse_messages
 from tubewise.plans import keyed
 from tubewise.schema import READING_COLUMNS, ddl
-from tubewise.streaming.sources import furnace_stream, run_available
+from tubewise.streaming.sources import furnace_stream, run_stream
 
 REJECT_SCHEMA = "seq bigint, prefix string, reason string"
 
 
-def run_readings_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
-                        clock_mode: str = "historical") -> None:
+def run_readings_stream(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None,
+                        clock_mode: str = "historical", every: str | None = None) -> StreamingQuery:
     """Continuously write accepted readings to ``out/readings`` (partitioned by ``day``, a copy of
     ``ds``, since a partition's name can't tell an empty day from a null one) and the
     quarantined messages and readings to ``out/rejects`` (seq, prefix, reason).
@@ -45,7 +46,7 @@ def run_readings_stream(spark: SparkSession, source: str, out: str, max_files: i
         finally:
             rows.unpersist()
 
-    run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/readings", batch=write)
+    return run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/readings", write, every)
 
 
 def read_readings(spark: SparkSession, out: str) -> DataFrame:
@@ -71,8 +72,8 @@ def latest_per_tube(readings: DataFrame) -> DataFrame:
     return best.select(*[F.col("r")[c].alias(c) for c in READING_COLUMNS])
 
 
-def run_latest_state(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     max_files: int | None = None) -> None:
+def run_latest_state(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
+                     max_files: int | None = None, every: str | None = None) -> StreamingQuery:
     """Keep ``table`` (a versioned keyed table, :mod:`tubewise.plans.keyed`) as each tube's latest
     reading, merging every micro-batch of the message stream into it."""
     readings, _ = rd.extract(parse_messages(furnace_stream(spark, source, max_files)))
@@ -80,7 +81,7 @@ def run_latest_state(spark: SparkSession, source: str, table: str, checkpoint: s
     def merge(df: DataFrame, batch_id: int) -> None:
         keyed.merge_batch(df.sparkSession, table, batch_id, df, ddl(READING_COLUMNS), latest_per_tube)
 
-    run_available(rd.accepted(readings).select(*READING_COLUMNS), checkpoint, batch=merge)
+    return run_stream(rd.accepted(readings).select(*READING_COLUMNS), checkpoint, merge, every)
 
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tubewise.operators import readings as rd
 from tubewise.operators.parse import parse_messages
 from tubewise.operators.sessions import sessions
 from tubewise.session import materialize
-from tubewise.streaming.sources import furnace_stream, run_available
+from tubewise.streaming.sources import furnace_stream, run_stream
 
 POINTS_SCHEMA = "eqp_id string, time_second bigint, seq bigint, batch_id bigint"
 MIN_TIME = 946684800  # 2000-01-01 00:00:00 UTC
@@ -38,7 +38,7 @@ def timed_points(parsed: DataFrame, min_time: int = MIN_TIME) -> DataFrame:
     return timed.filter(F.col("time_second") >= min_time)
 
 
-def run_session_points(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
+def run_session_points(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None) -> None:
     """Append the timed points of the message stream at ``source`` to ``out/points``."""
     stream = furnace_stream(spark, source, max_files)
 
@@ -47,7 +47,7 @@ def run_session_points(spark: SparkSession, source: str, out: str, max_files: in
             "overwrite"
         ).parquet(f"{out}/points/batch_id={batch_id}")
 
-    run_available(stream, f"{out}/_checkpoint", batch=write)
+    run_stream(stream, f"{out}/_checkpoint", batch=write)
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubewise.functions.text import utf8_length
 from tubewise.operators import readings as rd
 from tubewise.operators import records
 from tubewise.operators.parse import parse_messages
-from tubewise.streaming.sources import furnace_stream, route_stream, run_available
+from tubewise.streaming.sources import furnace_stream, route_stream, run_stream
 
 CELL_KEYS = ["namespace", "table_name", "rowkey", "qualifier"]
 CELL_SCHEMA = (
@@ -33,7 +34,8 @@ def _write_partitions(df: DataFrame, target: str, partitions: list[str]) -> None
     )
 
 
-def run_json_cell_sink(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
+def run_json_cell_sink(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None,
+                       every: str | None = None) -> StreamingQuery:
     """Write every routing request of the stream at ``source`` as data cells of its own table.
 
     Each ``namespace:table`` is a folder ``out/tables/ns=<namespace>/tbl=<table>``, created on
@@ -52,7 +54,7 @@ def run_json_cell_sink(spark: SparkSession, source: str, out: str, max_files: in
             f"{out}/rejects/batch_id={batch_id}"
         )
 
-    run_available(requests, f"{out}/_checkpoint", batch=write)
+    return run_stream(requests, f"{out}/_checkpoint", write, every)
 
 
 def read_json_cells(spark: SparkSession, out: str) -> DataFrame:
@@ -84,13 +86,14 @@ def hourly_counts(sizes: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_counts(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
+def run_hourly_counts(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None,
+                      every: str | None = None) -> StreamingQuery:
     """Append one small row per message of the stream at ``source`` to ``out/sizes``, to be counted on reading."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         message_sizes(df).write.mode("overwrite").parquet(f"{out}/sizes/batch_id={batch_id}")
 
-    run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", batch=write)
+    return run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", write, every)
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -24,62 +24,53 @@ def _source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def file_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files under ``path`` (a folder or glob), with a declared schema.
+def file_stream(spark: SparkSession, source: str | DataFrame, ddl: str, max_files: int | None = None) -> DataFrame:
+    """A stream of messages with the columns of ``ddl``.
 
-    Spark takes files by their modification time, so those of one topic must be written in
-    order; ``max_files`` bounds each micro-batch.
-    A message topic is read the same way with ``format("kafka")`` where the
-    connector is installed.
+    ``source`` is a folder or glob of Parquet files, or a stream from any other
+    source that has these columns. Spark takes files by their modification time,
+    so those of one topic must be written in order; ``max_files`` bounds each
+    micro-batch.
     """
+    if isinstance(source, DataFrame):
+        return source.select(*[column.split()[0] for column in ddl.split(",")])
     reader = spark.readStream.schema(ddl)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(_source_path(spark, path))
+    return reader.parquet(_source_path(spark, source))
 
 
-def furnace_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def furnace_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
     """The furnace message files as a stream, hash-spread on ``seq`` over the shuffle partitions.
 
     A few large files would otherwise be parsed by as many tasks as they have
     splits; the spread lets every core parse. (A broker source already
     arrives in one task per topic partition.)
     """
-    stream = file_stream(spark, path, schema.FURNACE_MESSAGE_SCHEMA, max_files)
+    stream = file_stream(spark, source, schema.FURNACE_MESSAGE_SCHEMA, max_files)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return stream.repartition(parts, "seq")
 
 
-def device_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    return file_stream(spark, path, schema.DEVICE_MESSAGE_SCHEMA, max_files)
+def device_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    return file_stream(spark, source, schema.DEVICE_MESSAGE_SCHEMA, max_files)
 
 
-def route_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    return file_stream(spark, path, schema.ROUTE_REQUEST_SCHEMA, max_files)
+def route_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    return file_stream(spark, source, schema.ROUTE_REQUEST_SCHEMA, max_files)
 
 
-def run_available(
-    df: DataFrame,
-    checkpoint: str,
-    batch: Callable[[DataFrame, int], None] | None = None,
-    output_mode: str = "append",
-    sink: str | None = None,
-    partition_by: list[str] | None = None,
+def run_stream(
+    df: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None], every: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming query over everything available now and wait for it to finish.
+    """Give every micro-batch of ``df`` to ``batch``.
 
-    With ``batch`` every micro-batch goes to that function (``foreachBatch``);
-    otherwise rows are appended as Parquet files to ``sink``, whose commit log
-    makes the output exactly-once across restarts.
+    Works through everything available now and waits for the end. With
+    ``every``, such as ``"1 minute"``, the query keeps looking for new input at
+    that interval and is returned while it runs.
     """
-    w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True)
-    if batch is not None:
-        q = w.foreachBatch(batch).start()
-    else:
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        q = w.format("parquet").start(sink)
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    return q
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = df.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(batch).start()
+    if not every:
+        query.awaitTermination()
+    return query

@@ -21,7 +21,7 @@ from tubewise.operators import readings as rd
 from tubewise.plans import keyed
 from tubewise.schema import READING_COLUMNS, ddl
 from tubewise.operators.parse import parse_messages
-from tubewise.streaming.sources import furnace_stream, run_available
+from tubewise.streaming.sources import furnace_stream, run_stream
 
 SLIDE_S = 300
 LENGTH_S = 3600
@@ -73,7 +73,7 @@ def _clock(spark: SparkSession, out: str, version: int) -> int | None:
     return None if c is None else c.first()[0]
 
 
-def run_sliding_min_job(spark: SparkSession, source: str, out: str, profile: str = rd.MONITOR,
+def run_sliding_min_job(spark: SparkSession, source: str | DataFrame, out: str, profile: str = rd.MONITOR,
                         max_files: int | None = None) -> None:
     """Emit every tube's lowest-counter reading per closed sliding hour window to ``out/windows``.
 
@@ -112,7 +112,7 @@ def run_sliding_min_job(spark: SparkSession, source: str, out: str, profile: str
             merged.unpersist()
         s.createDataFrame([(now,)], CLOCK_DDL).write.mode("overwrite").parquet(keyed.version_path(f"{out}/clock", batch_id))
 
-    q = run_available(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", batch=step)
+    q = run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", batch=step)
     last = q.lastProgress["batchId"] if q.lastProgress else None
     if last is not None and last >= 0:
         slots = keyed.read_version(spark, f"{out}/slots", last, SLOT_DDL)
