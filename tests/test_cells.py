@@ -113,3 +113,13 @@ def test_ensure_table_is_idempotent(spark, tmp_path):
     assert ensure_table(spark, "plant_a", "cycles", loc) == name
     spark.catalog.refreshTable(name)
     assert spark.table(name).count() == 1
+
+
+def test_cycle_cells_go_over_the_change_log(spark, sf_small):
+    from tubewise import queries as q
+
+    want = {(r.rowkey, r.family, r.qualifier): r.value for r in q.resolve_cells(spark, sf_small).collect()}
+    for r in sorted(q.cycle_cells(spark, sf_small).collect(), key=lambda r: (r.pos, r.pos_prefix)):
+        want[r.rowkey, r.family, r.qualifier] = r.value
+    got = q.apply_cycle_cells(spark, sf_small).collect()
+    assert len(got) == len(want) and {(r.rowkey, r.family, r.qualifier): r.value for r in got} == want
