@@ -42,13 +42,24 @@ def test_exact_groups(docs):
     groups = {}
     for r in rows:
         groups.setdefault(lower(r.text), []).append(r.doc_id)
-    for got in exact_dedup.text_groups(docs, leaves=16, fan_in=4).collect():
+    found = exact_dedup.text_groups(docs, leaves=16, fan_in=4).collect()
+    for got in found:
         same = next(ids for t, ids in groups.items() if hashlib.sha256(t.encode()).hexdigest() == got.text_sha256)
         best = max((i for i in same if i is not None), default=None)
-        assert (got.keep_id, got.group_size, got.kept) == (best, len(same), got.doc_id == best)
+        assert (got.keep_id, got.group_size) == (best, len(same)) and (got.doc_id == best or not got.kept)
+    assert sorted(r.text_sha256 for r in found if r.kept) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in groups)
     left = exact_dedup.one_of_each_text(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == {max(i for i in ids if i is not None) for ids in groups.values()}
+    assert sorted(r.doc_id for r in left.collect()) == sorted(max(i for i in ids if i is not None) for ids in groups.values())
+
+
+@pytest.mark.parametrize("one_of_each", [exact_dedup.one_of_each_text, simhash_dedup.one_of_each_group])
+def test_rows_that_repeat_an_id_or_have_none_leave_one_copy(spark, one_of_each):
+    texts = {None: "a page landed again and again without any id", 7: "another page landed under one id", 8: "a third page that landed once"}
+    rows = [(None, texts[None])] * 20 + [(7, texts[7])] * 20 + [(7, texts[7].upper()), (None, texts[7]), (3, texts[8]), (8, texts[8])]
+    left = one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()
+    assert sorted(r.text.lower() for r in left) == sorted(texts.values())
+    assert {r.doc_id for r in left} == {None, 7, 8 if one_of_each is exact_dedup.one_of_each_text else 3}
 
 
 def test_mix_reaches_targets_and_repeats_itself(docs):

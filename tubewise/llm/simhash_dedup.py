@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubewise.llm.exact_dedup import LOWER, UPPER, without_rows
+from tubewise.llm.exact_dedup import LOWER, UPPER, kept_rows
 from tubewise.llm.worker_memory import release_memory
 from tubewise.operators.graph import connected_components
 from tubewise.session import stored
@@ -128,13 +128,14 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = 2, crowded: int =
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """Per document: doc_id, fingerprint (16 hex digits), component_id, text_hash.
+    """Per document: doc_id, fingerprint (16 hex digits), component_id, text_hash, kept.
 
     Reads ``doc_id`` and ``text``. Documents whose fingerprints differ in at most
     ``max_distance`` bits are linked; ``component_id`` is the smallest id that
     links lead to. Texts without words, null included, have fingerprint zero and
     are linked like any others. Null ids are passed over when the smallest is
-    chosen; repeated rows each get a row.
+    chosen; repeated rows each get a row. Exactly one row of each component is
+    ``kept``, one of the smallest id.
     """
 
     @F.pandas_udf("bigint")
@@ -143,23 +144,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
             yield pd.Series(_signed([fingerprint(t, shingle) for t in texts]))
             release_memory()
 
-    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("print")), "fingerprints")
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct_fingerprints")
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("print"), F.monotonically_increasing_id().alias("row")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("behind"), "doc_id", "row")).alias("first")
+    distinct = stored(prints.groupBy("print").agg(first, F.count(F.lit(1)).alias("copies")), "distinct_fingerprints")
     found = stored(connected_components(linked_fingerprints(distinct.select("print"), max_distance)), "fingerprint_components")
     linked = found.join(distinct, F.col("node") == F.col("print"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    smallest = linked.groupBy("component").agg(F.min("first").alias("keep"))
     alone = distinct.filter("copies > 1").join(found, F.col("print") == F.col("node"), "left_anti")
-    shared = linked.join(smallest, "component").select("print", "component_id").union(alone.select("print", "first_id"))
+    shared = linked.join(smallest, "component").select("print", "keep").union(alone.select("print", "first"))
     return prints.join(shared, "print", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.coalesce("keep.doc_id", "doc_id").alias("component_id"), "text_hash",
+        F.coalesce(F.col("row") == F.col("keep.row"), F.lit(True)).alias("kept"))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs``, all columns, with only the document of the smallest id in each group of near-duplicates."""
-    groups = near_duplicates(docs, shingle, max_distance)
-    return without_rows(docs, groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """``docs``, all columns, with one row of each group of near-duplicates: one of the smallest id."""
+    return kept_rows(docs, near_duplicates(docs, shingle, max_distance))
 
 
 def simhash_groups(spark, folder: str) -> DataFrame:
     """Every document with its fingerprint and the group of near-duplicates it belongs to."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_hash")
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_hash", "kept")
