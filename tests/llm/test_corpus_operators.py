@@ -194,6 +194,20 @@ def test_toxicity_finds_terms_and_pairs():
     assert len(model.scores([np.empty(0, np.int32)])) == 1
 
 
+def test_toxicity_finds_a_pair_of_terms_as_common_in_clean_texts():
+    rng = np.random.default_rng(7)
+    rows, labels = [], []
+    for i in range(6000):
+        kind = i % 20  # half of the toxic rows have both terms, half of the clean rows either one
+        labels.append(float(kind < 2))
+        extra = {0: [1, 2], 1: [3]}.get(kind, [1] if kind < 11 else [2])
+        rows.append(np.unique(np.concatenate((rng.integers(10, 1000, 40), extra))).astype(np.int32))
+    labels = np.array(labels)
+    assert not toxicity.telling_slots(rows[:4000], labels[:4000], 1 << 10)[[1, 2]].any()
+    model = toxicity.fit(rows[:4000], labels[:4000], 10)
+    assert ((model.scores(rows[4000:]) >= 0.5) == labels[4000:]).mean() > 0.99
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")

@@ -4,8 +4,9 @@ A document is the set of its words and of the first letters of its longer words,
 hashed into ``2**bits`` slots. Besides a weight per slot, the model learns a
 short vector per slot; the products of two vectors score terms that appear
 together, such as an insult with the group it is aimed at, which no sum of single
-weights can tell from either alone. Terms that carry no signal are held at
-exactly zero, so long clean texts don't add up to a high score.
+weights can tell from either alone. Terms that carry no signal, neither alone nor
+in a pair, are held at exactly zero, so long clean texts don't add up to a high
+score.
 
 The model is fitted on at most ``most_rows`` labelled documents, chosen by a hash
 of their ids; scoring covers every whole text.
@@ -60,7 +61,7 @@ class FactorizationMachine:
     def scores(self, rows: list[np.ndarray]) -> np.ndarray:
         """Probability of the positive class for each set of slots."""
         flat, row = np.concatenate(rows or [np.empty(0, np.int32)]), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        used = self.weights[flat] != 0
+        used = (self.weights[flat] != 0) | self.vectors[flat].any(axis=1)
         flat, row = flat[used], row[used]
         return 1 / (1 + np.exp(-np.clip(self._margin(flat, row, len(rows))[0], -30, 30)))
 
@@ -89,12 +90,52 @@ def telling_slots(rows: list[np.ndarray], labels: np.ndarray, size: int) -> np.n
     return ratio > 2 * np.log(max(2, np.count_nonzero(common)))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, bits: int, factors: int = 4, epochs: int = 30, rate: float = 0.2,
+def paired_slots(rows: list[np.ndarray], labels: np.ndarray, scores: np.ndarray, size: int, least: int = 5, block: int = 256) -> np.ndarray:
+    """Which slots belong to a pair that depends on the label beyond what ``scores`` expect of its documents.
+
+    The terms of such a pair may each be as common in one class as in the other.
+    The test is the likelihood ratio of the pair's positive documents against the
+    sum of their scores; its bound grows with the logarithm of the number of pairs.
+    A pair is needed only where documents are put in the wrong class, so terms in
+    fewer than ``least`` of those aren't tested.
+    """
+    wrong = [r for r, y, p in zip(rows, labels, scores) if (p >= 0.5) != (y == 1)]
+    tested = np.flatnonzero(np.bincount(np.concatenate(wrong or [np.empty(0, np.int32)]), minlength=size) >= least)
+    place = np.full(size, -1)
+    place[tested] = np.arange(len(tested))
+    places = [p[p >= 0] for p in (place[r] for r in rows)]
+    terms = np.count_nonzero(np.bincount(np.concatenate(rows or [np.empty(0, np.int32)]), minlength=size))
+    bound = 2 * np.log(max(2, terms * (terms - 1) / 2))
+    found = np.zeros(size, bool)
+    for first in range(0, len(tested), block):
+        anchors = slice(first, first + block)
+        seen = expected = np.zeros((len(tested[anchors]), len(tested)), np.float32)
+        for at in range(0, len(rows), block):
+            part = places[at:at + block]
+            has = np.zeros((len(part), len(tested)), np.float32)
+            has[np.repeat(np.arange(len(part)), [len(p) for p in part]), np.concatenate(part)] = 1
+            seen = seen + (has[:, anchors] * labels[at:at + block, None].astype(np.float32)).T @ has
+            expected = expected + (has[:, anchors] * scores[at:at + block, None].astype(np.float32)).T @ has
+        expected = np.maximum(expected, 1e-6)
+        ratio = 2 * (seen * np.log(np.maximum(seen, 1e-6) / expected) - seen + expected)
+        ratio[np.arange(len(ratio)), first + np.arange(len(ratio))] = 0
+        found[tested[anchors]] = (ratio > bound).any(axis=1)
+    return found
+
+
+def fit(rows: list[np.ndarray], labels: np.ndarray, bits: int, **options) -> FactorizationMachine:
+    """Fit the terms that tell the label alone, then again with the terms of pairs that tell what those leave open."""
+    telling = telling_slots(rows, labels, 1 << bits)
+    model = fit_slots(rows, labels, telling, **options)
+    paired = paired_slots(rows, labels, model.scores(rows), 1 << bits) & ~telling
+    return fit_slots(rows, labels, telling | paired, **options) if paired.any() else model
+
+
+def fit_slots(rows: list[np.ndarray], labels: np.ndarray, telling: np.ndarray, factors: int = 4, epochs: int = 30, rate: float = 0.2,
         l1: float = 1e-5, batch: int = 64, seed: int = 5) -> FactorizationMachine:
-    """Fit by mini-batches with a step size per slot; slots that tell nothing about the label stay at zero."""
+    """Fit by mini-batches with a step size per slot; slots that aren't ``telling`` stay at zero."""
     rng = np.random.default_rng(seed)
-    size = 1 << bits
-    telling = telling_slots(rows, labels, size)
+    size = len(telling)
     rows = [r[telling[r]] for r in rows]
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.01, (size, factors)) * telling[:, None])
@@ -118,7 +159,6 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, bits: int, factors: int = 4,
             step = np.stack([np.bincount(place, column, len(slots)) for column in pull.T], axis=1) + l1 * model.vectors[slots]
             power_v[slots] += step ** 2
             model.vectors[slots] -= rate / 4 * step / np.sqrt(power_v[slots])
-    model.vectors[model.weights == 0] = 0
     return model
 
 
