@@ -146,6 +146,19 @@ def test_vectors_against_brute_force(spark):
     assert all(got[1000 + i][1:] == (0, 1000 + i, True) for i in range(6))
 
 
+@pytest.mark.parametrize("free", [3, 6, 64])
+def test_recall_of_vectors_that_vary_in_few_directions(spark, free):
+    rng = np.random.default_rng(free)
+    rows = rng.normal(size=(2000, free)) @ rng.normal(size=(free, 64)) + rng.normal(0, 0.05, (2000, 64))
+    rows[1000:] = rows[:1000] + rng.normal(size=(1000, free)) @ rng.normal(size=(free, 64)) * 0.15
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(
+        spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<double>")).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = np.array([got[i] for i in range(2000)])
+    assert want.sum() > 500 and (found <= want).all() and found.sum() >= 0.97 * want.sum()
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK", 1000)
     bodies = ["<p>é</p>" * 700, "", None, "x", "x", "<p>é</p>" * 700, "end\r\n\r\nWARC/1.1\r\n"]
@@ -208,6 +221,26 @@ def test_toxicity_finds_a_pair_of_terms_as_common_in_clean_texts():
     assert ((model.scores(rows[4000:]) >= 0.5) == labels[4000:]).mean() > 0.99
 
 
+def test_toxicity_scores_are_sums_over_terms_and_pairs():
+    rng = np.random.default_rng(2)
+    model = toxicity.FactorizationMachine(0.3, rng.normal(0, 0.2, 64) * rng.integers(0, 2, 64), rng.normal(0, 0.2, (64, 3)))
+    rows = [np.sort(rng.choice(64, n, replace=False)).astype(np.int32) for n in (0, 1, 2, 9, 30)]
+    for got, row in zip(model.scores(rows, block=2), rows):
+        pairs = sum(model.vectors[a] @ model.vectors[b] for i, a in enumerate(row) for b in row[:i])
+        assert got == pytest.approx(1 / (1 + np.exp(-(0.3 + model.weights[row].sum() + pairs))))
+
+
+def test_toxicity_of_odd_rows(spark):
+    docs = spark.createDataFrame([(i, "calm words" if i % 2 else "vile words") for i in range(400)] + [(None, "vile"), (7, None), (8, ""), (8, "")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)] + [(None, 1), (3, None)], "doc_id bigint, label int")
+    model = toxicity.fit_documents(docs, labels)
+    scored = docs.select("text", toxicity.toxicity_score(F.col("text"), model, spark).alias("score")).collect()
+    assert len(scored) == 404 and all((r.score >= 0.5) == ("vile" in r.text) for r in scored if r.text)
+    assert len({r.score for r in scored if not r.text}) == 1
+    nothing = toxicity.fit_documents(docs.limit(0), labels)
+    assert {r[0] for r in docs.select(toxicity.toxicity_score(F.col("text"), nothing, spark)).collect()} == {0.5}
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")

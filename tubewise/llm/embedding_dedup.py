@@ -68,14 +68,26 @@ def fit_quantiser(sample: np.ndarray, lists: int, width: int = 8, words: int = 3
     return model
 
 
-def probed_lists(distances: np.ndarray, gaps: np.ndarray, reach: float) -> list[np.ndarray]:
-    """For each row of squared ``distances`` to all centres, the lists whose border is at most ``reach`` away.
+def border_widths(centres: np.ndarray, sample: np.ndarray, reach: float, spreads: float) -> np.ndarray:
+    """For each pair of centres, how far apart a vector's squared distances to them may be for it to have neighbours across the border.
 
-    ``gaps`` holds the distances between centres.
+    Neighbours are at most ``reach`` apart. How much of that points from one centre
+    to the other is judged by how far the vectors of ``sample`` lie from their own
+    centres in that direction, as ``spreads`` standard deviations; it is never more
+    than ``reach``, where no neighbour can be missed.
     """
+    rest = sample - centres[_distances(sample, centres).argmin(1)]
+    spread = rest.T @ rest / max((rest ** 2).sum(), 1e-300)
+    along = centres @ spread @ centres.T
+    along = np.maximum(np.diag(along)[:, None] + np.diag(along) - 2 * along, 0)
+    return 2 * reach * np.minimum(np.sqrt(_distances(centres, centres)), spreads * np.sqrt(along)) + 1e-9
+
+
+def probed_lists(distances: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
+    """For each row of squared ``distances`` to all centres, the lists that ``widths`` of borders put within reach."""
     home = distances.argmin(1)
     nearest = distances[np.arange(len(home)), home][:, None]
-    return [np.flatnonzero(row).astype(np.int32) for row in distances - nearest <= 2 * reach * gaps[home]]
+    return [np.flatnonzero(row).astype(np.int32) for row in distances - nearest <= widths[home]]
 
 
 def compare(group: pd.DataFrame, model: Quantiser, least_cosine: float) -> pd.DataFrame:
@@ -128,8 +140,8 @@ def near_duplicate_vectors(
     lead to. A vector that is null or zero, has null or non-finite components or
     no id, or isn't of the most common length, links with nothing. There are about
     sqrt(n) lists, ``most_lists`` at most, fitted on ``sample_rows`` vectors. A
-    query searches every list whose border lies within ``spreads`` standard
-    deviations of where a difference of the largest allowed length can reach.
+    query searches every list whose border is within reach of a near-duplicate, by
+    ``spreads`` standard deviations in the border's direction (see ``border_widths``).
     """
     lengths = vectors.filter("vec_id is not null and size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count()
     common = lengths.orderBy(F.desc("count"), "n").first()
@@ -156,9 +168,9 @@ def near_duplicate_vectors(
     sample = distinct.filter(place <= 1_000_000 * sample_rows // total).select("unit", "key").orderBy("key").limit(sample_rows).toPandas()
     if sample.empty:
         sample = distinct.limit(1).toPandas()
-    model = fit_quantiser(np.stack([np.frombuffer(u) for u in sample.unit]), min(most_lists, int(np.ceil(np.sqrt(total)))))
-    gaps = np.sqrt(_distances(model.centres, model.centres))
-    reach = spreads * np.sqrt((2 - 2 * least_cosine) / length)
+    sample = np.stack([np.frombuffer(u) for u in sample.unit])
+    model = fit_quantiser(sample, min(most_lists, int(np.ceil(np.sqrt(total)))))
+    widths = border_widths(model.centres, sample, np.sqrt(2 - 2 * least_cosine), spreads)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,7 +182,7 @@ def near_duplicate_vectors(
                 rest = model.residuals(vectors, home)
                 codes = np.stack([_distances(rest[:, p], words).argmin(1) for p, words in enumerate(model.codewords)], axis=1)
                 error = np.sqrt(((rest - model.codewords[np.arange(codes.shape[1]), codes]) ** 2).sum((1, 2)))
-                yield part.assign(code=[c.tobytes() for c in codes.astype(np.uint8)], error=error, lists=[[h] for h in home], probes=probed_lists(distances, gaps, reach))
+                yield part.assign(code=[c.tobytes() for c in codes.astype(np.uint8)], error=error, lists=[[h] for h in home], probes=probed_lists(distances, widths))
 
     filed = stored(distinct.select("id", "weight", "unit").mapInPandas(
         file, "id bigint, weight bigint, unit binary, code binary, error double, lists array<int>, probes array<int>"), "filed_vectors")

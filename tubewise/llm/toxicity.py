@@ -58,8 +58,11 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
-    def scores(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Probability of the positive class for each set of slots."""
+    def scores(self, rows: list[np.ndarray], block: int = 512) -> np.ndarray:
+        """Probability of the positive class for each set of slots, worked out for ``block`` sets at a time."""
+        return np.concatenate([np.empty(0), *(self._scores(rows[at:at + block]) for at in range(0, len(rows), block))])
+
+    def _scores(self, rows: list[np.ndarray]) -> np.ndarray:
         flat, row = np.concatenate(rows or [np.empty(0, np.int32)]), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         used = (self.weights[flat] != 0) | self.vectors[flat].any(axis=1)
         flat, row = flat[used], row[used]
@@ -90,17 +93,20 @@ def telling_slots(rows: list[np.ndarray], labels: np.ndarray, size: int) -> np.n
     return ratio > 2 * np.log(max(2, np.count_nonzero(common)))
 
 
-def paired_slots(rows: list[np.ndarray], labels: np.ndarray, scores: np.ndarray, size: int, least: int = 5, block: int = 256) -> np.ndarray:
+def paired_slots(rows: list[np.ndarray], labels: np.ndarray, scores: np.ndarray, size: int, least: int = 5, most: int = 4000, block: int = 256) -> np.ndarray:
     """Which slots belong to a pair that depends on the label beyond what ``scores`` expect of its documents.
 
     The terms of such a pair may each be as common in one class as in the other.
     The test is the likelihood ratio of the pair's positive documents against the
     sum of their scores; its bound grows with the logarithm of the number of pairs.
     A pair is needed only where documents are put in the wrong class, so terms in
-    fewer than ``least`` of those aren't tested.
+    fewer than ``least`` of those aren't tested, and of more than ``most`` terms only
+    the most frequent there.
     """
     wrong = [r for r, y, p in zip(rows, labels, scores) if (p >= 0.5) != (y == 1)]
-    tested = np.flatnonzero(np.bincount(np.concatenate(wrong or [np.empty(0, np.int32)]), minlength=size) >= least)
+    hits = np.bincount(np.concatenate(wrong or [np.empty(0, np.int32)]), minlength=size)
+    tested = np.flatnonzero(hits >= least)
+    tested = np.sort(tested[np.argsort(-hits[tested], kind="stable")[:most]])
     place = np.full(size, -1)
     place[tested] = np.arange(len(tested))
     places = [p[p >= 0] for p in (place[r] for r in rows)]
@@ -181,7 +187,10 @@ def fit_documents(docs: DataFrame, labels: DataFrame, bits: int = 18, most_rows:
 
     sample = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("doc_id", terms("text").alias("terms"), "label")
     sample = sample.toPandas().sort_values("doc_id", kind="stable")
-    return fit([np.frombuffer(t, np.int32) for t in sample.terms], sample.label.to_numpy(float), bits)
+    model = fit([np.frombuffer(t, np.int32) for t in sample.terms], sample.label.to_numpy(float), bits)
+    del sample
+    release_memory()
+    return model
 
 
 def toxicity_score(text: Column, model: FactorizationMachine, spark) -> Column:
