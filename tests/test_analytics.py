@@ -1,4 +1,4 @@
-"""Sensor analytics: anomaly scores against pandas, cluster assignments, held-out model error."""
+"""Sensor analytics: anomaly scores against pandas, cluster assignments."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tubewise import queries as q
 from tubewise.operators.analytics import SENSORS
@@ -43,18 +42,3 @@ def test_clusters_are_nearest_centres(spark, sf01):
     # k-means stopping tolerance only.
     own = d[np.arange(len(out)), np.searchsorted(centres.index, out["cluster"])]
     np.testing.assert_allclose(out["distance"], own, atol=0.05)
-
-
-def test_model_holds_out_later_cycles(spark, sf01):
-    p = q.cycle_time_model(spark, sf01).cache()
-    splits = {r.split: r.n for r in p.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert splits.get("train", 0) > 0 and splits.get("test", 0) > 0
-    cut = p.filter("split = 'train'").agg(F.max("time_second")).first()[0]
-    assert p.filter("split = 'test'").agg(F.min("time_second")).first()[0] > cut
-    mean = p.filter("split = 'train'").agg(F.avg("ct")).first()[0]
-    err = p.filter("split = 'test'").agg(
-        F.sqrt(F.avg((F.col("prediction") - F.col("ct")) ** 2)).alias("model"),
-        F.sqrt(F.avg((F.lit(mean) - F.col("ct")) ** 2)).alias("mean"),
-    ).first()
-    # The landed cycle times carry little signal; the penalised model must stay near the mean baseline.
-    assert err.model <= 1.15 * err.mean

@@ -1,4 +1,4 @@
-"""Sensor analytics over tube readings and cycles: anomaly scores, profile clusters, a cycle-time model.
+"""Sensor analytics over tube readings and cycles: anomaly scores and profile clusters.
 
 Per-tube statistics are grouped aggregates joined back to the readings
 (never a window over a tube's whole history), and the learning steps use
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubewise.operators.ordered import BLOCK, assign_blocks, with_previous
 from tubewise.session import materialize
 
 # Gas sensors of a reading and the short names used in derived columns.
@@ -93,59 +92,3 @@ def sensor_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
                         dist.alias("distance"))
     prev = F.lag("cluster").over(Window.partitionBy("id").orderBy("ds"))
     return out.withColumn("moved", F.coalesce(prev != F.col("cluster"), F.lit(False)))
-
-
-def cycle_features(cycles: DataFrame, width: int) -> DataFrame:
-    """Completed cycles with model features: recipe, tube number, the starting reading's gas
-    sensors and the tube's previous completed cycle time. ``width`` is the block width of ``pos``.
-    """
-    done = cycles.filter((F.col("kind") == "adjacent") & (F.col("ct") >= 0))
-    done = done.select(
-        "id", "pos", "pos_prefix", "recipe", "tube_id", "time_second", "ct",
-        *[sensor_value(c).alias(n) for c, n in SENSORS],
-    )
-    done = assign_blocks(done, "pos", width)
-    done = with_previous(done, "id", ["pos", "pos_prefix"], ["ct"], "_prev", materialize)
-    return done.withColumn("prev_ct", F.col("_prev")["ct"].cast("double")).drop("_prev", BLOCK)
-
-
-def cycle_time_model(cycles: DataFrame, width: int, train_share: float = 0.8, reg: float = 5.0) -> DataFrame:
-    """Learn cycle time from recipe, tube, starting sensors and the previous cycle time.
-
-    The earliest ``train_share`` of cycles by machine time train a ridge
-    regression over one-hot recipe and tube plus the numeric features (a
-    missing value is 0 with a missing-indicator feature); every cycle gets a ``prediction`` and a
-    ``split`` ('train' or 'test'), so the held-out error can be read off
-    the later cycles. The penalty keeps the model near the mean when the
-    features carry little signal, instead of fitting noise.
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    data = materialize(cycle_features(cycles, width))
-    cut = data.agg(F.percentile_approx("time_second", train_share, 10000)).first()[0]
-    data = data.withColumn("split", F.when(F.col("time_second") <= F.lit(cut), "train").otherwise("test"))
-    nums = ["level", "volume", "temp", "prev_ct"]
-    pipe = Pipeline(stages=[
-        StringIndexer(inputCols=["_recipe_s", "_tube_s"], outputCols=["_recipe", "_tube"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_recipe", "_tube"], outputCols=["_recipe_v", "_tube_v"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["_recipe_v", "_tube_v"] + [f"_{n}" for n in nums] + [f"_{n}_missing" for n in nums],
-            outputCol="_x",
-        ),
-        LinearRegression(featuresCol="_x", labelCol="label", regParam=reg, elasticNetParam=0.0),
-    ])
-    # Category names are prefixed so that an empty recipe still names a feature.
-    data = data.select(
-        "*", F.col("ct").cast("double").alias("label"),
-        F.concat(F.lit("recipe:"), F.coalesce("recipe", F.lit(""))).alias("_recipe_s"),
-        F.concat(F.lit("tube:"), F.coalesce("tube_id", F.lit(""))).alias("_tube_s"),
-        *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(f"_{n}") for n in nums],
-        *[F.col(n).isNull().cast("double").alias(f"_{n}_missing") for n in nums],
-    )
-    model = pipe.fit(data.filter(F.col("split") == "train"))
-    return model.transform(data).select(
-        "id", "pos", "pos_prefix", "recipe", "tube_id", "time_second", "ct", "prev_ct",
-        "level", "volume", "temp", "prediction", "split",
-    )

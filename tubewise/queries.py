@@ -647,11 +647,33 @@ def sensor_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters(_distinct_readings(spark, folder))
 
 
+FORECAST_FROM = "20310313"
+
+
 def cycle_time_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Cycle-time predictions from recipe, tube, starting sensors and the previous cycle, with a held-out split."""
-    from tubewise.operators.analytics import cycle_time_model as model
+    """Forecast cycle times of machines that change recipes, learned from the cycles before a day."""
+    from tubewise.operators.cycle_forecast import forecast_cycle_times
+
+    raw = tables.recipe_messages(spark, folder).distinct()
+    readings = stored(rd.accepted(rd.extract(parse_values(raw))[0]), "recipe_readings")
+    width = block_width(spark, *readings.agg(F.min("seq"), F.max("seq")).first())
+    cycles = runs.cycle_rows(runs.cycle_times(runs.run_transitions(readings, width, materialize), materialize))
+    return forecast_cycle_times(cycles, readings, FORECAST_FROM)
+
+
+def run_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The gas sensors over each single run of each tube, by true machine time."""
+    from tubewise.operators.run_profile import run_profile as profile
+
+    readings = rd.accepted(readings_with_reasons(spark, folder, clock_mode="exact"))
+    return profile(readings.filter((F.col("run_count") != -1) & (F.col("time_second") >= MIN_SESSION_TIME)))
+
+
+def sensor_history_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every numeric measurement of every tube, written by day; values that aren't numbers are set aside."""
+    from tubewise.operators.measurements import tube_measurements
 
-    return model(cycle_times(spark, folder), seq_block_width(spark, folder))
+    return write_checked(tube_measurements(messages(spark, folder)), "sensor_history", out, day="ds")
 
 
 def sliding_min_job(spark: SparkSession, folder: str) -> DataFrame:

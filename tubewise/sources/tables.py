@@ -36,6 +36,11 @@ def furnace_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(_read(spark, folder, "furnace_messages", schema.FURNACE_MESSAGE_SCHEMA))
 
 
+def recipe_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw snapshots of machines that change recipes, in the form of the furnace snapshots."""
+    return spread(_read(spark, folder, "recipe_messages", schema.FURNACE_MESSAGE_SCHEMA))
+
+
 def tester_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Cell-tester records: seq, ingest_ts, value."""
     return _read(spark, folder, "tester_messages", schema.TESTER_MESSAGE_SCHEMA)
