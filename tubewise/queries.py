@@ -623,6 +623,16 @@ def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_sessions(spark, out)
 
 
+def stream_machine_sessions_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's activity sessions, put out by the stream as they close; late messages are written apart."""
+    from tubewise.session import work_dir
+    from tubewise.streaming.live_sessions import read_live_sessions, run_live_sessions
+
+    out = work_dir(spark, "live_sessions")
+    run_live_sessions(spark, _messages_path(folder), out)
+    return read_live_sessions(spark, out)
+
+
 def boat_tube_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Tubes and boats grouped into connected components of the boat-tube graph."""
     from tubewise.operators.graph import boat_tube_components

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubewise.functions.clock import clean_clock, clock_seconds
 from tubewise.functions.equipment import keep_model, normalize_equipment
@@ -27,18 +28,19 @@ POINTS_SCHEMA = "eqp_id string, time_second bigint, seq bigint, batch_id bigint"
 MIN_TIME = 946684800  # 2000-01-01 00:00:00 UTC
 
 
-def timed_points(parsed: DataFrame, min_time: int = MIN_TIME) -> DataFrame:
-    """(seq, eqp_id, time_second) of parsed furnace messages with a valid machine time at or after ``min_time``."""
+def timed_points(parsed: DataFrame, min_time: int = MIN_TIME, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(seq, eqp_id, time_second) of parsed furnace messages with a valid machine time at or after ``min_time``, and their columns ``keep``."""
     f = F.col("fields")
     model = rd.model_of(f)
     m = parsed.filter(F.col("fields").isNotNull() & keep_model(model))
     eqp, _ = normalize_equipment(model)
     clock = clean_clock(lookup(f, rd.CLOCK_KEY), F.map_contains_key(f, F.lit(rd.CLOCK_KEY)))
-    timed = m.select("seq", eqp.alias("eqp_id"), clock_seconds(clock).alias("time_second"))
+    timed = m.select("seq", *keep, eqp.alias("eqp_id"), clock_seconds(clock).alias("time_second"))
     return timed.filter(F.col("time_second") >= min_time)
 
 
-def run_session_points(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None) -> None:
+def run_session_points(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None,
+                       every: str | None = None) -> StreamingQuery:
     """Append the timed points of the message stream at ``source`` to ``out/points``."""
     stream = furnace_stream(spark, source, max_files)
 
@@ -47,7 +49,7 @@ def run_session_points(spark: SparkSession, source: str | DataFrame, out: str, m
             "overwrite"
         ).parquet(f"{out}/points/batch_id={batch_id}")
 
-    run_stream(stream, f"{out}/_checkpoint", batch=write)
+    return run_stream(stream, f"{out}/_checkpoint", write, every)
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
