@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from tubewise.operators import cells
@@ -103,16 +106,36 @@ def test_increment_cells(spark):
         ("r1", "t", "not_integer", 1), ("r2", "n", "overflow", 1)}
 
 
-def test_ensure_table_is_idempotent(spark, tmp_path):
-    from tubewise.plans.keyed import ensure_table
+def test_upserts_touch_only_their_buckets_and_may_be_repeated(spark, tmp_path):
+    from tubewise.plans.cell_table import ensure_table, read_cells, upsert_cells
+
+    table = str(tmp_path / "cells")
+    batches = [
+        [("k1", "info", "ct", "1", None, None), ("k1", "info", "ds", "d", None, None), ("k2", "info", "ct", "2", None, None)],
+        [("k1", "info", "ct", "3", 7, "Tube1"), ("k1", "info", "ct", "4", 7, "Tube2"), ("k3", "info", "ct", "5", 9, "Tube1")],
+        [("k1", "info", "ct", "late", 5, "Tube1")], []]
+    want = {"k1": "4", "k2": "2", "k3": "5"}
+
+    def put(batch):
+        upsert_cells(spark, table, batch, spark.createDataFrame(batches[batch], "rowkey string, family string, qualifier string, value string, pos bigint, pos_prefix string"), buckets=64)
+
+    for batch in (0, 1, 1, 2, 3, 3):
+        put(batch)
+        name = ensure_table(spark, "plant_a", "cycle_cells", table)
+        assert sorted(spark.table(name).collect()) == sorted(read_cells(spark, table).collect())
+    got = {(r.rowkey, r.qualifier): r.value for r in spark.table(name).collect()}
+    assert got == {(k, "ct"): v for k, v in want.items()} | {("k1", "ds"): "d"}
+    assert len(os.listdir(f"{table}/data/written=2")) < len(os.listdir(f"{table}/data/written=1"))
+    with pytest.raises(FileNotFoundError):
+        upsert_cells(spark, table, 9, read_cells(spark, table).selectExpr("*", "1L pos", "'' pos_prefix"))
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from tubewise.operators.cells import sorted_cells
 
-    loc = str(tmp_path / "cells")
-    name = ensure_table(spark, "plant_a", "cycles", loc)
-    spark.createDataFrame([("k", "info", "ct", "1", 1)], "rowkey string, family string, qualifier string, "
-                          "value string, version bigint").write.mode("append").parquet(loc)
-    assert ensure_table(spark, "plant_a", "cycles", loc) == name
-    spark.catalog.refreshTable(name)
-    assert spark.table(name).count() == 1
+    state = spark.createDataFrame([("r", "f", "a", "5"), ("r", "f", "b", "5\n"), ("r", "f", "c", " 6 ")], "rowkey string, family string, qualifier string, value string")
+    ranked, rejects = sorted_cells(state)
+    assert [r.qualifier for r in ranked.orderBy("rank").collect()] == ["a", "c"] and [r.qualifier for r in rejects.collect()] == ["b"]
 
 
 def test_cycle_cells_go_over_the_change_log(spark, sf_small):

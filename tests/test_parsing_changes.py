@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tubewise import queries as q
 from tubewise.operators import cells, reports
-from tubewise.operators.parse import json_object
+from tubewise.operators.parse import json_object, parse_messages
 from tubewise.plans.outputs import backfill_days, read_cycle_table
 
 
@@ -64,3 +64,13 @@ def test_quarantine_agrees_with_its_report(spark, sf_small):
     counts = rows.filter("level != 'cycle'").groupBy("reason").count()
     assert {r.reason: r["count"] for r in counts.collect()} == {r[0]: r[1] for r in report.select("reason", report.columns[-1]).collect()}
     assert rows.count() == rows.select("seq", "prefix").distinct().count()
+
+
+def test_numbers_keep_their_text(spark):
+    texts = {
+        '{"a": 1.50, "b":1E3 ,"c":-0, "d": "x\\": 1.50, y", "e": true, "f": 12345678901234567890.10}':
+            {"a": "1.50", "b": "1E3", "c": "-0", "d": 'x": 1.50, y', "e": "true", "f": "12345678901234567890.10"},
+        '{"a": 01}': None, '{"a": 1.}': None, '{"a": 1.50': None, '{"a": "1.50"}': {"a": "1.50"}, '{"a": {"b": 7}}': {"a": '{"b":7}'},
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "seq bigint, value string")
+    assert {r.value: r.fields for r in parse_messages(rows).collect()} == texts

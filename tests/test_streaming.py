@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tubewise import queries as q
 from tubewise.plans.cycle_job import read_cycles, run_cycle_job
+from tubewise.plans.outputs import run_raw_archive
 from tubewise.streaming.devices import read_first_seen, run_first_seen_job
 from tubewise.streaming.readings import read_latest_state, read_readings, run_latest_state, run_readings_stream
 from tubewise.streaming.sinks import hourly_counts, message_sizes, read_hourly_counts, read_json_cells, run_hourly_counts, run_json_cell_sink
@@ -51,9 +52,24 @@ def _same(a, b):
 
 def test_cycle_job_equals_batch(spark, sf_small, cut_dir, tmp_path):
     out = str(tmp_path / "cycles")
-    run_cycle_job(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1)
+    run_cycle_job(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1, catalogue=("plant_b", "cycle_cells"))
     run_cycle_job(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1)  # restart: nothing new
     _same(read_cycles(spark, out), q.cycle_times(spark, sf_small))
+    cells = {}
+    for r in sorted(q.cycle_cells(spark, sf_small).collect(), key=lambda r: (r.pos, r.pos_prefix)):
+        cells[r.rowkey, r.family, r.qualifier] = r.value
+    assert {tuple(r)[:3]: r.value for r in spark.table("plant_b.cycle_cells").collect()} == cells
+
+
+def test_raw_archive_repeats_no_line_after_a_restart(spark, cut_dir, tmp_path):
+    source, target = os.path.join(cut_dir, "furnace_messages"), str(tmp_path / "archive")
+    rows = spark.read.parquet(source)
+    landing = str(tmp_path / "landing")
+    for part in ("seq % 2 = 0", "seq % 2 = 1"):
+        rows.filter(part).write.mode("append").parquet(landing)
+        for _ in range(2):
+            run_raw_archive(spark.readStream.schema(rows.schema).parquet(landing), target, str(tmp_path / "checkpoint"))
+    _same(spark.read.text(target), rows.select(F.coalesce("value", F.lit("")).alias("value")))
 
 
 def test_jobs_run_on_over_any_source(spark, sf_small, tmp_path):

@@ -1,66 +1 @@
-"""Column expressions shared by the operators.
-
-Everything here returns a :class:`pyspark.sql.Column` built from Spark's
-built-in functions, so it runs inside whole-stage code generation.
-"""
-
-from tubewise.functions.text import (
-    is_blank,
-    blank_or,
-    absent_or,
-    lookup,
-    scrub,
-    SCRUB_PATH,
-    clean_key,
-    cut_key,
-    utf8_length,
-)
-from tubewise.functions.numbers import (
-    to_long_truncated,
-    to_double,
-    to_int_truncated,
-    is_int32_text,
-    number_text,
-)
-from tubewise.functions.clock import (
-    SENTINEL_CLOCK,
-    SENTINEL_END_TIME,
-    clean_clock,
-    clock_seconds,
-    clock_seconds_exact,
-    day_key,
-    display_time,
-    utc_date,
-)
-from tubewise.functions.equipment import normalize_equipment, keep_model
-from tubewise.functions.routing import string_hash32, route_partition_of, row_key
-
-__all__ = [
-    "is_blank",
-    "blank_or",
-    "absent_or",
-    "lookup",
-    "scrub",
-    "SCRUB_PATH",
-    "clean_key",
-    "cut_key",
-    "utf8_length",
-    "to_double",
-    "to_int_truncated",
-    "to_long_truncated",
-    "is_int32_text",
-    "number_text",
-    "SENTINEL_CLOCK",
-    "SENTINEL_END_TIME",
-    "clean_clock",
-    "clock_seconds",
-    "clock_seconds_exact",
-    "day_key",
-    "display_time",
-    "utc_date",
-    "normalize_equipment",
-    "keep_model",
-    "string_hash32",
-    "route_partition_of",
-    "row_key",
-]
+"""Column expressions shared by the operators."""

@@ -15,24 +15,12 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | ~c.rlike(r"\S")
 
 
-def blank_or(c: Column, default) -> Column:
-    """``c`` unless it is blank, else ``default``."""
-    return F.when(is_blank(c), F.lit(default) if not isinstance(default, Column) else default).otherwise(c)
-
-
 def lookup(m: Column, key: Column | str) -> Column:
     """Value of ``key`` in map ``m`` (first occurrence when a key repeats); null when absent."""
     k = F.lit(key) if isinstance(key, str) else key
     return F.try_element_at(m, k)
 
 
-def absent_or(m: Column, key: Column | str, default) -> Column:
-    """Value of ``key`` in map ``m``; ``default`` only when the key is absent (a JSON null stays null)."""
-    k = F.lit(key) if isinstance(key, str) else key
-    d = F.lit(default) if not isinstance(default, Column) else default
-    return F.when(F.map_contains_key(m, k), lookup(m, k)).otherwise(d)
-
-
 def scrub(value: Column, path: str = SCRUB_PATH) -> Column:
     """Remove every literal occurrence of ``path`` from the raw message text."""
     return F.replace(value, F.lit(path), F.lit(""))

@@ -37,7 +37,7 @@ def event_records(raw: DataFrame) -> DataFrame:
     env = raw.select("seq", "value", F.explode(F.array(json_object(F.col("value")))).alias("_e"))
     e = F.col("_e")
     gmt_text = lookup(e, "gmtCreate")
-    gmt_ok = gmt_text.rlike("^-?[0-9]+$") & gmt_text.try_cast("long").isNotNull()
+    gmt_ok = gmt_text.rlike(r"^-?[0-9]+\z") & gmt_text.try_cast("long").isNotNull()
     data_text = lookup(e, "data")
     has_data = data_text.isNotNull() & (data_text != "")
     env = env.select(

@@ -34,6 +34,19 @@ def json_object(text: Column) -> Column:
     return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
+def numbers_as_strings(text: Column) -> Column:
+    """The text of a flat JSON object with bare numbers put in quotes, so that parsing keeps them as written (``1.50``, ``1E3``).
+
+    Texts without such numbers, or with nested values, come back unchanged.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[^"]++|"'), F.lit(0))
+    outside = F.array_join(F.filter(pieces, lambda p: ~p.startswith('"')), "")
+    number = r"(?<![\w.+-])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![\w.+-])"
+    quoted = F.array_join(F.transform(pieces, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, number, '"$0"'))), "")
+    flat = ~outside.contains("[") & (F.length(outside) - F.length(F.replace(outside, F.lit("{"))) == 1)
+    return F.when(text.rlike(r'"\s*:\s*-?[0-9]'), F.when(flat, quoted).otherwise(text)).otherwise(text)
+
+
 def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wins: bool = True) -> DataFrame:
     """Add column ``name``: ``text`` parsed as a JSON object of strings (null when it is not one).
 
@@ -56,4 +69,4 @@ def parse_object(df: DataFrame, text: Column, name: str = "fields", first_key_wi
 
 def parse_messages(raw: DataFrame, value: str = "value", scrub_path: str = SCRUB_PATH) -> DataFrame:
     """Add ``fields``: the scrubbed message parsed as a map (null when it does not parse)."""
-    return parse_object(raw, scrub(F.col(value), scrub_path))
+    return parse_object(raw, numbers_as_strings(scrub(F.col(value), scrub_path)))

@@ -78,7 +78,7 @@ def boats(fields: Column) -> Column:
     def placement(e):
         prefix = F.substring_index(e["key"], "@", 1)
         token = F.get(F.split(e["value"], "-"), 1)
-        tube_no = F.when(token.rlike("^[+-]?[0-9]+$"), token.try_cast("int"))
+        tube_no = F.when(token.rlike(r"^[+-]?[0-9]+\z"), token.try_cast("int"))
         boat_id = lookup(fields, F.concat(prefix, F.lit("@BoatID%String")))
         return F.struct(prefix.alias("prefix"), tube_no.alias("tube_no"), boat_id.alias("boat_id"))
 
@@ -208,7 +208,7 @@ def tube_records(frame: DataFrame, profile: str = CYCLE) -> DataFrame:
         F.explode(F.when(F.col("reason").isNull(), F.col("prefixes")).otherwise(none)).alias("prefix"),
     )
     tube_id = F.substring(p, 5, 1)
-    digit = tube_id.rlike("^[0-9]$")
+    digit = tube_id.rlike(r"^[0-9]\z")
     boat = boat_on_tube(F.col("boats"), F.when(digit, tube_id.cast("int")))
     level, bad_level = _number_or(val(LEVEL_SUFFIX), -100.0)
     volume, bad_volume = _number_or(val(VOLUME_SUFFIX), -100.0)

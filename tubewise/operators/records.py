@@ -33,7 +33,7 @@ def tester_records(raw: DataFrame) -> DataFrame:
 def tester_daily_counts(records: DataFrame) -> DataFrame:
     """Per (Eqpid, test day): records and distinct non-null cell ids (null keys are groups too)."""
     head = F.substring(F.col("TestTime"), 1, 10)
-    day = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date"))
+    day = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date"))
     return records.groupBy("Eqpid", day.alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("CellIDStr").alias("cells")
     )

@@ -3,8 +3,8 @@
 Runs as a Structured Streaming query. Each micro-batch's output is written
 under a ``batch_id=N`` folder that a retry of the same batch overwrites, so
 a replayed batch changes nothing and a restart from the checkpoint neither
-loses nor repeats rows. The keyed cell table is kept as a log of puts; its
-current state is resolved on read (:func:`read_cell_table`).
+loses nor repeats rows. The cells of each micro-batch are put into the keyed cell
+table (:mod:`tubewise.plans.cell_table`).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tubewise.operators import cells, records
 from tubewise.operators import readings as rd
 from tubewise.operators.parse import parse_messages
 from tubewise.plans import keyed
+from tubewise.plans.cell_table import ensure_table, upsert_cells
 from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS, TRANSITION_COLUMNS, ddl
 from tubewise.streaming.cycles import advance, last_transition_per_tube, split_late
 from tubewise.streaming.readings import latest_per_tube, run_readings_stream
@@ -30,7 +31,7 @@ def _write_cycles(cycles: DataFrame, late: DataFrame, out: str, batch_id: int, p
         ok = cycles.filter(F.col("reason").isNull()).select(*CYCLE_COLUMNS)
         ok.write.mode("overwrite").parquet(f"{out}/cycles/{tag}")
         with_key = ok.filter(F.col("rowkey") != "")
-        cells.cycle_cells(with_key).write.mode("overwrite").parquet(f"{out}/cell_puts/{tag}")
+        upsert_cells(cycles.sparkSession, f"{out}/cells", batch_id, cells.cycle_cells(with_key))
         records.encode_records(ok, partitions).write.mode("overwrite").parquet(f"{out}/records/{tag}")
         bad = cycles.filter(F.col("reason").isNotNull()).select("pos", "pos_prefix", "reason").unionByName(
             ok.filter(F.col("rowkey") == "").select("pos", "pos_prefix", F.lit("empty_rowkey").alias("reason"))
@@ -42,16 +43,17 @@ def _write_cycles(cycles: DataFrame, late: DataFrame, out: str, batch_id: int, p
 
 def run_cycle_job(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None,
                   partitions: int = 12, corrected: bool = False, keep_readings: bool = True,
-                  every: str | None = None) -> list[StreamingQuery]:
+                  every: str | None = None, catalogue: tuple[str, str] | None = None) -> list[StreamingQuery]:
     """Run the cycle job over the messages of ``source``, writing under ``out``.
 
     Outputs: ``readings`` (day-partitioned typed readings), ``rejects``
     (quarantined messages and readings with their reason), ``cycles``,
-    ``cell_puts`` (the cell table's change log), ``records`` (keyed JSON
-    records with their topic partition, as the export job reads them) and
+    ``cells`` (the keyed cell table), ``records`` (keyed JSON records with their
+    topic partition, as the export job reads them) and
     ``cycle_rejects`` (cycles that can't be computed or stored, and readings
     behind their tube's last one). With ``keep_readings`` false only the cycle
     outputs are written. With ``every``, the queries keep running at that interval.
+    ``catalogue``, a namespace and a name, makes the cell table known there.
     """
     clock_mode = "exact" if corrected else "historical"
     queries = [run_readings_stream(spark, source, out, max_files, clock_mode, every)] if keep_readings else []
@@ -71,6 +73,8 @@ def run_cycle_job(spark: SparkSession, source: str | DataFrame, out: str, max_fi
             fresh, late = split_late(good, last_readings)
             cycles, transitions = advance(fresh, last_readings, last_transitions, **options)
             _write_cycles(cycles, late, out, batch_id, partitions)
+            if catalogue:
+                ensure_table(s, *catalogue, f"{out}/cells")
             for (table, columns), rows, fold in zip(
                 tables.items(), (fresh, transitions), (latest_per_tube, last_transition_per_tube)
             ):
@@ -84,10 +88,3 @@ def run_cycle_job(spark: SparkSession, source: str | DataFrame, out: str, max_fi
 def read_cycles(spark: SparkSession, out: str) -> DataFrame:
     """Cycle rows written by :func:`run_cycle_job`."""
     return spark.read.parquet(f"{out}/cycles").select(*CYCLE_COLUMNS)
-
-
-def read_cell_table(spark: SparkSession, out: str, base: DataFrame | None = None) -> DataFrame:
-    """Current cell table: ``base`` cells (if any) with the job's puts applied in (pos, pos_prefix) order."""
-    puts = spark.read.parquet(f"{out}/cell_puts")
-    state = base if base is not None else puts.limit(0).select(*cells.CELL, "value")
-    return cells.apply_puts(state, puts, ["pos", "pos_prefix"])

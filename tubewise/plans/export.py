@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubewise.operators.records import decode_records
-from tubewise.plans.keyed import _exists
+from tubewise.plans.keyed import exists
 from tubewise.session import materialize
 
 RECORD_SCHEMA = "pos bigint, pos_prefix string, key string, value string, partition int"
@@ -33,7 +33,7 @@ def export_records(spark: SparkSession, topic: str, target: str, positions: str,
     rows exported by this run.
     """
     records = spark.read.schema(RECORD_SCHEMA).parquet(topic)
-    if _exists(spark, positions):
+    if exists(spark, positions):
         done = spark.read.schema(POSITION_SCHEMA).parquet(positions).first()
         if done is not None:
             after = (F.col("pos") > F.lit(done.pos)) | (

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 VERSION = "version"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -32,7 +33,7 @@ def version_path(table: str, version: int) -> str:
 def read_version(spark: SparkSession, table: str, version: int, ddl: str) -> DataFrame | None:
     """Version ``version`` of ``table`` (None when it was never written)."""
     path = version_path(table, version)
-    if version < 0 or not _exists(spark, path):
+    if version < 0 or not exists(spark, path):
         return None
     return spark.read.schema(ddl).parquet(path)
 
@@ -49,7 +50,7 @@ def previous_version(spark: SparkSession, table: str, version: int, ddl: str) ->
 
 def read_latest(spark: SparkSession, table: str, ddl: str) -> DataFrame:
     """The greatest version of ``table``; an empty table when none exists."""
-    if not _exists(spark, table):
+    if not exists(spark, table):
         return spark.createDataFrame([], ddl)
     versions = spark.read.parquet(table).select(VERSION).distinct()
     latest = versions.agg(F.max(VERSION)).first()[0]
@@ -75,17 +76,3 @@ def merge_batch(
     cols = [c.strip().split(" ")[0].strip("`") for c in ddl.split(",")]
     rows = previous_version(spark, table, version, ddl).select(*cols).unionByName(batch.select(*cols))
     fold(rows).select(*cols).write.mode("overwrite").parquet(version_path(table, version))
-
-
-def ensure_table(spark: SparkSession, namespace: str, table: str, location: str,
-                 ddl: str = "rowkey string, family string, qualifier string, value string, version bigint") -> str:
-    """Create the namespace and a Parquet cell table at ``location`` in the session catalog when absent.
-
-    Returns the qualified table name. Existing namespaces and tables are left
-    as they are, so calling it before every write is safe.
-    """
-    ns = namespace.replace("`", "``")
-    name = f"`{ns}`.`{table.replace('`', '``')}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
-    return name

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubewise.functions.text import scrub
 from tubewise.schema import CYCLE_COLUMNS, ddl
@@ -63,6 +64,21 @@ def archive_raw(messages: DataFrame, target: str) -> DataFrame:
     return messages.sparkSession.read.text(target)
 
 
+def run_raw_archive(stream: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append the raw text of a message stream to text files under ``target``, one line per landed message.
+
+    Spark's file sink notes in ``target`` which files are complete, so a restart
+    from ``checkpoint`` repeats no line for those who read the folder with Spark.
+    Messages that land twice are archived twice. With ``every``, keeps running.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    lines = stream.select(F.coalesce(F.col("value"), F.lit("")).alias("value"))
+    query = lines.writeStream.format("text").option("path", target).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if not every:
+        query.awaitTermination()
+    return query
+
+
 def publish_raw(messages: DataFrame, target: str) -> DataFrame:
     """Publish the scrubbed message strings, unkeyed, as topic records (key, value) under ``target``.
 

@@ -392,9 +392,15 @@ def cell_changes_job(spark: SparkSession, folder: str, since: int = CHANGES_SINC
 
 
 def apply_cycle_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The cell table after upserting the cycle cells over its change log."""
-    state = cell_state(spark, folder)
-    return cells.apply_puts(state, cells.cycle_cells(cycle_times(spark, folder)), ["pos", "pos_prefix"])
+    """The cell table, filled from its change log, after the cycle cells were put into it."""
+    from tubewise.plans.cell_table import read_cells, upsert_cells
+    from tubewise.session import work_dir
+
+    table = work_dir(spark, "cell_table")
+    first = cell_state(spark, folder).select(*cells.CELL, "value", F.lit(None).cast("long").alias("pos"), F.lit(None).cast("string").alias("pos_prefix"))
+    for batch, puts in enumerate((first, cells.cycle_cells(cycle_times(spark, folder)))):
+        upsert_cells(spark, table, batch, puts)
+    return read_cells(spark, table)
 
 
 # ---------------------------------------------------------------- devices
@@ -675,8 +681,7 @@ def run_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The gas sensors over each single run of each tube, by true machine time."""
     from tubewise.operators.run_profile import run_profile as profile
 
-    readings = rd.accepted(readings_with_reasons(spark, folder, clock_mode="exact"))
-    return profile(readings.filter((F.col("run_count") != -1) & (F.col("time_second") >= MIN_SESSION_TIME)))
+    return profile(_timed_readings(spark, folder).filter(F.col("run_count") != -1))
 
 
 def sensor_history_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -686,6 +691,54 @@ def sensor_history_job(spark: SparkSession, folder: str, out: str | None = None)
     return write_checked(tube_measurements(messages(spark, folder)), "sensor_history", out, day="ds")
 
 
+def message_key_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key that furnace messages carry, with its use and kind of values."""
+    from tubewise.operators.key_catalog import key_catalog
+
+    return key_catalog(messages(spark, folder).filter(F.col("fields").isNotNull()))
+
+
+def _timed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted readings by true machine time, without times before 2000."""
+    readings = rd.accepted(readings_with_reasons(spark, folder, clock_mode="exact"))
+    return readings.filter(F.col("time_second") >= MIN_SESSION_TIME)
+
+
+def sensor_grid_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each tube's gas sensors every ten minutes with their last known values, written by day."""
+    from tubewise.functions.clock import utc_date
+    from tubewise.operators.sensor_grid import sensor_grid
+
+    rows = sensor_grid(_timed_readings(spark, folder)).select("*", utc_date(F.col("grid_time")).cast("string").alias("date"), F.lit(None).cast("string").alias("reason"))
+    return write_checked(rows, "sensor_grid", out, day="date").drop("date")
+
+
+def device_partner_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """For each device event, the events and partners that the device had in the week before."""
+    from tubewise.operators.partner_spread import partner_spread
+
+    return partner_spread(_decoded_devices(spark, folder).filter("valid"))
+
+
+SUSPECT_TUBE, SUSPECT_SINCE = "Z2-DF-07731-1", 1930348800  # 2031-03-04 00:00:00 UTC
+
+
+def contamination_trace_job(spark: SparkSession, folder: str, tube: str = SUSPECT_TUBE, since: int = SUSPECT_SINCE) -> DataFrame:
+    """Every boat and tube that contamination can have reached from ``tube``, and since when."""
+    from tubewise.functions.text import is_blank
+    from tubewise.operators.contamination import contamination
+
+    return contamination(_timed_readings(spark, folder).filter(~is_blank(F.col("boat_id"))), tube, since)
+
+
+def message_repair_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Readings of messages that parse once their wrong escapes are repaired, added to a readings table by day."""
+    from tubewise.plans.repair import repair_messages
+    from tubewise.session import work_dir
+
+    return repair_messages(distinct_messages(spark, folder), table or f"{work_dir(spark, 'repaired')}/readings")
+
+
 def sliding_min_job(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding-minimum job on the stream: each tube's lowest-counter reading per closed hour window."""
     from tubewise.session import work_dir
