@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -45,12 +45,15 @@ def with_previous(
     name: str = "prev",
     materialize: Callable[[DataFrame], DataFrame] | None = None,
     repartition: bool = True,
+    keep: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``name``: a struct of ``payload`` columns of the previous row of the same ``key``
     in ``order`` (null for a key's first row). ``df`` must carry the block column.
 
     When ``repartition`` is false the input must already be hash-partitioned on
-    ``(key, block)``, as the output of this function is.
+    ``(key, block)``, as the output of this function is. ``keep`` tells from the
+    previous row whether a row is wanted; others are left out before anything is
+    stored, but for a few at the edges of blocks.
     """
     # An explicit partition count keeps adaptive execution from coalescing this
     # exchange, so the checkpointed rows keep their hash partitioning and the
@@ -64,6 +67,8 @@ def with_previous(
         F.lag(row).over(w).alias("_local_prev"),
         F.lead(F.lit(True)).over(w).isNull().alias("_block_last"),
     )
+    if keep is not None:
+        win = win.filter(F.col("_local_prev").isNull() | F.col("_block_last") | keep(F.col("_local_prev")))
     if materialize is not None:
         win = materialize(win)
     last = win.filter("_block_last").select(key, BLOCK, F.struct(*[F.col(c) for c in payload]).alias("_p"))

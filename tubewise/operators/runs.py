@@ -51,15 +51,18 @@ def run_transitions(
     if skip_missing_counter:
         r = r.filter(F.col("run_count") != -1)
     r = assign_blocks(r, "seq", width)
-    r = with_previous(r, "id", ["seq", "prefix"], READING_COLUMNS, "prev", materialize)
+
+    def changed(prev: Column) -> Column:
+        copy = (prev["seq"] == F.col("seq")) & (prev["prefix"] == F.col("prefix"))
+        return prev.isNotNull() & ~F.coalesce(copy, F.lit(False)) & (prev["run_count"] != F.col("run_count"))
+
+    r = with_previous(r, "id", ["seq", "prefix"], READING_COLUMNS, "prev", materialize, keep=changed)
     prev = F.col("prev")
-    copy = (prev["seq"] == F.col("seq")) & (prev["prefix"] == F.col("prefix"))
-    changed = prev.isNotNull() & ~F.coalesce(copy, F.lit(False)) & (prev["run_count"] != F.col("run_count"))
     emitted = F.when(F.col("run_count") > prev["run_count"], _reading_struct()).otherwise(prev)
     # The emitted reading always belongs to the same tube, so ``id`` is taken from
     # the row itself: the output then keeps the (id, block) hash partitioning and
     # the cycle step needs no new exchange.
-    return r.filter(changed).select(
+    return r.filter(changed(prev)).select(
         F.col("seq").alias("pos"),
         F.col("prefix").alias("pos_prefix"),
         BLOCK,

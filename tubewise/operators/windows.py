@@ -85,18 +85,18 @@ def earliest_updates(readings: DataFrame, width: int,
     The running minimum is split into seq blocks of ``width``: a per-block
     running minimum plus the minimum of all earlier blocks, taken from a
     small per-block aggregate. A long-lived counter value never lands in a
-    single task. ``materialize`` (for example a reliable checkpoint) keeps
-    the readings from being extracted twice for the two branches.
+    single task. Only a block's own new minimums can pass, so just these are kept
+    by ``materialize`` (for example a reliable checkpoint), which saves extracting
+    the readings twice for the two branches.
     """
     keys = ["id", "run_count"]
-    r = assign_blocks(readings, "seq", width)
+    w = Window.partitionBy(*keys, BLOCK).orderBy("seq", "prefix").rowsBetween(Window.unboundedPreceding, -1)
+    lows = assign_blocks(readings, "seq", width).withColumn("_local", F.min("time_second").over(w))
+    lows = lows.filter(F.col("_local").isNull() | (F.col("time_second") < F.col("_local"))).drop("_local")
     if materialize is not None:
-        r = materialize(r)
-    block_min = r.groupBy(*keys, BLOCK).agg(F.min("time_second").alias("_bmin"))
+        lows = materialize(lows)
+    block_min = lows.groupBy(*keys, BLOCK).agg(F.min("time_second").alias("_bmin"))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = block_min.select(*keys, BLOCK, F.min("_bmin").over(before).alias("_carry"))
-    w = Window.partitionBy(*keys, BLOCK).orderBy("seq", "prefix").rowsBetween(Window.unboundedPreceding, -1)
-    local = r.withColumn("_local", F.min("time_second").over(w))
-    joined = local.join(carry, [*keys, BLOCK], "left")
-    prior = F.least(F.col("_local"), F.col("_carry"))
-    return joined.filter(prior.isNull() | (F.col("time_second") < prior)).select(*READING_COLUMNS)
+    joined = lows.join(carry, [*keys, BLOCK], "left")
+    return joined.filter(F.col("_carry").isNull() | (F.col("time_second") < F.col("_carry"))).select(*READING_COLUMNS)
