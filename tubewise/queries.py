@@ -611,6 +611,16 @@ def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 MIN_SESSION_TIME = 946684800  # 2000-01-01 00:00:00 UTC
 
 
+def stream_bubbler_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts raised and cleared by the stream as bubblers run low and are filled again."""
+    from tubewise.session import work_dir
+    from tubewise.streaming.alerts import read_alerts, run_level_alerts
+
+    out = work_dir(spark, "bubbler_alerts")
+    run_level_alerts(spark, _messages_path(folder), out)
+    return read_alerts(spark, out)
+
+
 def machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's activity sessions, in batch: snapshots separated by silences over ten minutes."""
     from tubewise.operators.sessions import sessions
@@ -666,15 +676,28 @@ def sensor_clusters(spark: SparkSession, folder: str) -> DataFrame:
 FORECAST_FROM = "20310313"
 
 
+def _recipe_cycles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cycle rows, stored readings) of furnace messages in arrival order."""
+    readings = stored(rd.accepted(rd.extract(parse_values(raw))[0]), "recipe_readings")
+    width = block_width(raw.sparkSession, *readings.agg(F.min("seq"), F.max("seq")).first())
+    return runs.cycle_rows(runs.cycle_times(runs.run_transitions(readings, width, materialize), materialize)), readings
+
+
 def cycle_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast cycle times of machines that change recipes, learned from the cycles before a day."""
     from tubewise.operators.cycle_forecast import forecast_cycle_times
 
+    return forecast_cycle_times(*_recipe_cycles(tables.recipe_messages(spark, folder).distinct()), FORECAST_FROM)
+
+
+def cycle_driver_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which measurements go with longer or shorter runs of the same recipe."""
+    from tubewise.operators.cycle_drivers import cycle_drivers
+    from tubewise.operators.measurements import tube_measurements
+
     raw = tables.recipe_messages(spark, folder).distinct()
-    readings = stored(rd.accepted(rd.extract(parse_values(raw))[0]), "recipe_readings")
-    width = block_width(spark, *readings.agg(F.min("seq"), F.max("seq")).first())
-    cycles = runs.cycle_rows(runs.cycle_times(runs.run_transitions(readings, width, materialize), materialize))
-    return forecast_cycle_times(cycles, readings, FORECAST_FROM)
+    measured = tube_measurements(parse_values(raw)).filter("reason is null")
+    return cycle_drivers(_recipe_cycles(raw)[0], measured)
 
 
 def run_profile(spark: SparkSession, folder: str) -> DataFrame:
