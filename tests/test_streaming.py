@@ -108,6 +108,28 @@ def test_sliding_min_stream_equals_batch(spark, sf_small, cut_dir, tmp_path):
     _same(read_windows(spark, out), q.sliding_min_run(spark, sf_small))
 
 
+def test_sliding_min_goes_on_after_the_end(spark, sf_small, cut_dir, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    whole = spark.read.parquet(os.path.join(cut_dir, "furnace_messages"))
+    middle = whole.select(F.median(F.unix_seconds("ingest_ts"))).first()[0]
+    early = F.unix_seconds("ingest_ts") <= middle
+    whole.filter(early).coalesce(1).write.parquet(source)
+    run_sliding_min_job(spark, source, out)
+    before = read_windows(spark, out).count()
+    query = None
+    try:
+        query = run_sliding_min_job(spark, source, out, every="1 second")
+        whole.filter(~early).coalesce(1).write.mode("append").parquet(source)
+        query.processAllAvailable()
+        assert query.isActive and query.exception() is None
+    finally:
+        if query:
+            query.stop()
+    run_sliding_min_job(spark, source, out)
+    assert read_windows(spark, out).count() > before
+    _same(read_windows(spark, out), q.sliding_min_run(spark, sf_small))
+
+
 def test_hourly_counts_stream_equal_batch(spark, sf_small, cut_dir, tmp_path):
     from tubewise.streaming.sinks import hourly_counts, message_sizes
     from tubewise.sources import tables

@@ -6,7 +6,8 @@ reading. Every micro-batch folds its slot winners into that state, emits
 the windows that the batch closed (a window closes once a reading at or
 after its end has arrived, since arrival time only grows), and forgets
 slots that no open window still covers. When the input ends, the job
-closes the remaining windows. Each window is written once, under the batch
+closes the remaining windows; should more input come, these give way to the
+windows of later batches. Each window is written once, under the batch
 that closed it; a replayed batch rewrites the same rows. A reading that comes
 after one of its windows closed still counts in the open ones and is kept
 among the rejects.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubewise.operators import readings as rd
 from tubewise.plans import keyed
@@ -28,7 +30,7 @@ LENGTH_S = 3600
 ORDER = ["run_count", "seq", "prefix"]
 SLOT_DDL = ddl(READING_COLUMNS) + ", `slot` bigint"
 CLOCK_DDL = "clock_us bigint"
-WINDOW_COLUMNS = ["window_start", "window_end"] + READING_COLUMNS
+WINDOW_DDL = "window_start timestamp, window_end timestamp, " + ddl(READING_COLUMNS)
 
 
 def _best() -> F.Column:
@@ -74,10 +76,11 @@ def _clock(spark: SparkSession, out: str, version: int) -> int | None:
 
 
 def run_sliding_min_job(spark: SparkSession, source: str | DataFrame, out: str, profile: str = rd.MONITOR,
-                        max_files: int | None = None) -> None:
+                        max_files: int | None = None, every: str | None = None) -> StreamingQuery:
     """Emit every tube's lowest-counter reading per closed sliding hour window to ``out/windows``.
 
-    Readings are extracted from the message stream at ``source`` in
+    Without ``every``, the windows still open at the end of the input are closed too, in
+    ``out/last_windows``. Readings are extracted from the message stream at ``source`` in
     ``profile``. ``out/rejects`` (seq, prefix, reason) holds quarantined messages
     and readings, and as ``window_closed`` those that missed a window.
     """
@@ -112,14 +115,19 @@ def run_sliding_min_job(spark: SparkSession, source: str | DataFrame, out: str,
             merged.unpersist()
         s.createDataFrame([(now,)], CLOCK_DDL).write.mode("overwrite").parquet(keyed.version_path(f"{out}/clock", batch_id))
 
-    q = run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", batch=step)
-    last = q.lastProgress["batchId"] if q.lastProgress else None
-    if last is not None and last >= 0:
+    q = run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoint", step, every)
+    last = _last_batch(spark, out) if not every else None
+    if last is not None:
         slots = keyed.read_version(spark, f"{out}/slots", last, SLOT_DDL)
-        if slots is not None:
-            closed_windows(slots, _clock(spark, out, last), None).write.mode("overwrite").parquet(
-                f"{out}/windows/batch_id=end"
-            )
+        closed_windows(slots, _clock(spark, out, last), None).write.mode("overwrite").parquet(keyed.version_path(f"{out}/last_windows", last))
+    return q
+
+
+def _last_batch(spark: SparkSession, out: str) -> int | None:
+    """The last micro-batch that was written whole; its clock is written last."""
+    if not keyed.exists(spark, f"{out}/clock"):
+        return None
+    return spark.read.schema(f"{CLOCK_DDL}, version int").parquet(f"{out}/clock").agg(F.max("version")).first()[0]
 
 
 def _missed_window(readings: DataFrame, closed_us: int) -> DataFrame:
@@ -138,4 +146,8 @@ def _open_slots(slots: DataFrame, now_us: int | None) -> DataFrame:
 
 
 def read_windows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/windows").select(*WINDOW_COLUMNS)
+    """The windows closed so far, with those closed by the end of the input if nothing has come since."""
+    last = _last_batch(spark, out)
+    windows = spark.read.schema(f"{WINDOW_DDL}, batch_id int").parquet(f"{out}/windows").filter(F.col("batch_id") <= F.lit(last)).drop("batch_id")
+    at_end = None if last is None else keyed.read_version(spark, f"{out}/last_windows", last, WINDOW_DDL)
+    return windows if at_end is None else windows.union(at_end)
