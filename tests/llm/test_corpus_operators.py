@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 
@@ -80,6 +81,27 @@ def test_mix_reaches_targets_and_repeats_itself(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_takes_the_lowest_ranks(spark):
+    rng = random.Random(12)
+    rows = [(i, rng.choice(["a", "b", "c", None]), rng.choice([0, 1, 5, 80, 3000])) for i in range(600)]
+    sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint").withColumn("preference", mixing.preference(F.col("size")))
+    got = mixing.mixed(sizes, mixing.sampling_plan(sizes)).collect()
+    for source in ("a", "b", "c", None):
+        mine = [r for r in got if r.source == source]
+        copies, part = divmod(mine[0].target / mine[0].source_size, 1)
+        left = round(mine[0].target - copies * mine[0].source_size)
+
+        def rank(r):
+            draw = xxhash.xxh64_intdigest((17).to_bytes(4, "little"), xxhash.xxh64_intdigest(r.doc_id.to_bytes(8, "little"), 42))
+            u = ((draw >> 12) + 0.5) / 2 ** 52
+            return u / (1 - u) / (part / (1 - part) * math.log2(r["size"] + 2)) if part else 0
+
+        for r in sorted(mine, key=rank):
+            extra = min(r["size"], left)
+            left -= extra
+            assert abs(r.taken - copies * r["size"] - extra) <= 1
+
+
 def test_preferred_documents_are_sampled_more_often(spark):
     sizes = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit(1).cast("long").alias("size"), F.expr("if(id % 2 = 0, 4.0, 1.0)").alias("preference"))
     got = mixing.mixed(sizes, mixing.sampling_plan(sizes, share=0.5)).filter("taken > 0").groupBy(F.expr("doc_id % 2").alias("odd")).count()
@@ -159,6 +181,19 @@ def test_recall_of_vectors_that_vary_in_few_directions(spark, free):
     assert want.sum() > 500 and (found <= want).all() and found.sum() >= 0.97 * want.sum()
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=(4, 9, 16)[i % 3]).tolist()) for i in range(90)]
+    rows += [(100 + i, (np.array(v) * 3 + 0.001).tolist()) for i, v in rows[:60]] + [(200, [1.0, 2.0]), (201, [1.0, 2.0]), (202, [1.0]), (60, rows[60][1])]
+    got = sorted(tuple(r)[:3] for r in embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect())
+    unit = [np.array(v) / np.linalg.norm(v) for _, v in rows]
+    linked = [[len(a) == len(b) and a @ b >= 0.95 for b in unit] for a in unit]
+    root = [i for i, _ in rows]
+    for _ in rows:
+        root = [min(r for r, near in zip(root, line) if near) for line in linked]
+    assert got == sorted((i, sum(line) - 1, r) for (i, _), line, r in zip(rows, linked, root))
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK", 1000)
     bodies = ["<p>é</p>" * 700, "", None, "x", "x", "<p>é</p>" * 700, "end\r\n\r\nWARC/1.1\r\n"]

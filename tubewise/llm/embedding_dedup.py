@@ -138,20 +138,17 @@ def near_duplicate_vectors(
     Reads ``vec_id`` and ``embedding``. Vectors with a cosine of at least
     ``least_cosine`` are linked; ``component_id`` is the smallest id that links
     lead to. A vector that is null or zero, has null or non-finite components or
-    no id, or isn't of the most common length, links with nothing. There are about
-    sqrt(n) lists, ``most_lists`` at most, fitted on ``sample_rows`` vectors. A
+    no id links with nothing; vectors of different lengths can't be compared, so each
+    length is searched apart. There are about sqrt(n) lists for each, ``most_lists``
+    at most, fitted on ``sample_rows`` vectors. A
     query searches every list whose border is within reach of a near-duplicate, by
     ``spreads`` standard deviations in the border's direction (see ``border_widths``).
     """
-    lengths = vectors.filter("vec_id is not null and size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count()
-    common = lengths.orderBy(F.desc("count"), "n").first()
-    length = common.n if common else 0
-
     @F.pandas_udf("binary")
     def unit(column: pd.Series) -> pd.Series:
         found = []
         for value in column:
-            vector = np.asarray(value if value is not None and len(value) == length else [], float)
+            vector = np.asarray(value if value is not None else [], float)
             scale = np.abs(vector).max(initial=0)
             usable = 0 < scale < np.inf
             vector = vector / scale if usable else vector
@@ -161,9 +158,19 @@ def near_duplicate_vectors(
     units = stored(vectors.select("vec_id", F.when(F.col("vec_id").isNotNull(), unit("embedding")).alias("unit")).withColumn("key", F.sha1("unit")), "unit_vectors")
     distinct = stored(units.filter("unit is not null").groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("unit").alias("unit")), "distinct_vectors")
-    total = distinct.count()
-    if not total:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    lengths = distinct.groupBy(F.octet_length("unit").alias("n_bytes")).agg(F.count(F.lit(1)).alias("vectors"), F.first("id").alias("id"))
+    lengths = stored(lengths, "vector_lengths")
+    alone = distinct.join(lengths.filter("vectors = 1").select("id"), "id", "left_semi")
+    groups = alone.select("key", (F.col("weight") - 1).alias("n_links"), F.col("id").alias("component_id"))
+    for n_bytes, total in lengths.filter("vectors > 1").select("n_bytes", "vectors").collect():
+        groups = groups.union(_linked(distinct.filter(F.octet_length("unit") == n_bytes), total, least_cosine, most_lists, sample_rows, block, spreads))
+    return units.join(groups, "key", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
+    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _linked(distinct: DataFrame, total: int, least_cosine: float, most_lists: int, sample_rows: int, block: int, spreads: float) -> DataFrame:
+    """Per vector of ``distinct``, which holds ``total`` of one length: key, n_links, component_id."""
     place = F.pmod(F.xxhash64("key"), F.lit(1_000_000))
     sample = distinct.filter(place <= 1_000_000 * sample_rows // total).select("unit", "key").orderBy("key").limit(sample_rows).toPandas()
     if sample.empty:
@@ -198,11 +205,8 @@ def near_duplicate_vectors(
         "list", "home_block", "probe_block").applyInPandas(lambda group: compare(group, model, least_cosine), "id bigint, root bigint, links bigint"), "vector_links")
     links = found.groupBy("id").agg((F.sum("links") - 1).alias("n_links"))
     components = connected_components(found.filter("id != root").select("id", "root"))
-    groups = distinct.select("key", "id").join(links, "id").join(components, F.col("id") == F.col("node"), "left").select(
+    return distinct.select("key", "id").join(links, "id").join(components, F.col("id") == F.col("node"), "left").select(
         "key", "n_links", F.coalesce("component", "id").alias("component_id"))
-    return units.join(groups, "key", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
-    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_groups(spark, folder: str) -> DataFrame:

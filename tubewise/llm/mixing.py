@@ -119,9 +119,15 @@ def mixed(sizes: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
         (F.col("copies") * F.col("size") + F.round(F.col("_extra") * F.col("size"))).cast("long").alias("taken"))
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size in words, and an equal preference for every document."""
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("preference"))
+def preference(size: Column) -> Column:
+    """How much likelier than an empty text one of ``size`` words is taken: fragments are repeated less often than whole articles."""
+    return F.log2(size + 2)
+
+
+def document_sizes(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, source, size in words, the columns ``more``, and the preference that goes with the size."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *more)
+    return sized.withColumn("preference", preference(F.col("size")))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
@@ -130,8 +136,7 @@ def mixed_documents(docs: DataFrame, weights: tuple = (5, 2, 1), share: float =
     Documents are taken whole, so a source may miss its target by half a document.
     """
     plan = sampling_plan(stored(document_sizes(docs), "sizes"), weights, share, repeats, seed)
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("preference"), F.struct("*").alias("document"))
-    taken = mixed(rows, plan, seed).filter("copies > 0")
+    taken = mixed(document_sizes(docs, F.struct("*").alias("document")), plan, seed).filter("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
