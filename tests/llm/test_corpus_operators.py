@@ -120,6 +120,17 @@ def test_shards_are_equal_and_gapless(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_shards_one_after_another_are_all_documents_in_key_order(spark, tmp_path):
+    rows = [(i, f"text {i}" if i % 3 else "the same text everywhere") for i in range(900)] + [(None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    want = [tuple(r)[:2] for r in docs.withColumn("key", sharding.sort_key()).orderBy("key").collect()]
+    got = sharding.sharded(docs, shards=4, pieces=3).collect()
+    assert [(r.doc_id, r.text) for r in sorted(got, key=lambda r: (r.shard, r.slot))] == want
+    sharding.write_shards(docs, str(tmp_path / "shards"), 4)
+    files = [spark.read.parquet(str(tmp_path / "shards" / f"shard={s}")).coalesce(1).collect() for s in range(4)]
+    assert [tuple(r) for part in files for r in part] == want
+
+
 def test_fingerprints_and_components(docs):
     def plain(text):
         words = [w for w in lower(text).replace("\t", " ").replace("\n", " ").split(" ") if w]

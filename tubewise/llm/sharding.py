@@ -1,11 +1,13 @@
 """Sharding documents into files of equal bytes by histogram sort.
 
 Documents are ordered by a hash of their text, then of their id, so equal texts
-are neighbours. The boundaries between shards come from counting, not from a
-sample: each round counts the exact bytes in the cells around every boundary
-still in doubt, all partitions at once, and looks more closely only into those
-cells. Once each boundary is within the tolerance, the documents move once. A
-text with a third of all rows is cut between ids like any other range.
+are neighbours. Every partition sorts its keys. The boundaries between shards come
+from counting, not from a sample: each round counts the exact bytes in the cells
+around every boundary still in doubt, all partitions at once, and looks more closely
+only into those cells. Once each boundary is within the tolerance, the documents
+move once, to the range that holds their key, and are put in order there, so that
+the shards one after another are the whole table in order. A text with a third of
+all rows is cut between ids like any other range.
 """
 
 from __future__ import annotations
@@ -73,47 +75,61 @@ def splitters(rows: DataFrame, shards: int, tolerance: float = 0.002) -> list[st
     return [cut[i] for i in range(shards - 1)]
 
 
+def text_size() -> Column:
+    """The text's UTF-8 bytes plus one; a null text counts as empty."""
+    return (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
+
+
+def sorted_keys(docs: DataFrame) -> DataFrame:
+    """Key and size of every document, each partition in key order."""
+    return stored(docs.select(sort_key().alias("key"), text_size().alias("size")).sortWithinPartitions("key"), "shard_keys")
+
+
 def shard_of(key: Column, cuts: list[str]) -> Column:
     """The shard that holds ``key``: the number of splitters at or before it."""
-    return sum(((key >= c).cast("int") for c in cuts), F.lit(0))
+    return F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<string>"), lambda cut: cut <= key))
 
 
-def sharded(docs: DataFrame, shards: int = 16, pieces: int = 64) -> DataFrame:
-    """Per document: doc_id, size, text_crc32, shard, slot.
+def sharded(docs: DataFrame, shards: int = 16, pieces: int = 16) -> DataFrame:
+    """The documents, moved to their shards: all columns of ``docs``, then size, shard and slot.
 
     ``size`` is the text's UTF-8 bytes plus one; a null text counts as empty.
-    ``slot`` numbers a shard's documents from 0 without gaps. A shard is numbered
-    in ``pieces`` drawn by a hash of the id, each in key order, so that
-    ``shards * pieces`` tasks share the work. Repeated rows are numbered
-    separately; an empty table gives an empty result.
+    ``slot`` numbers a shard's documents from 0 without gaps, in key order. Each
+    shard is sorted in about ``pieces`` ranges of keys, so that ``shards * pieces``
+    tasks share the work. Repeated rows are numbered separately; an empty table
+    gives an empty result. Columns of ``docs`` already named so are replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), sort_key().alias("key")), "shard_keys")
-    cuts = splitters(rows, shards)
-    piece = F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.lit(pieces)).cast("int")
-    placed = rows.withColumn("shard", shard_of(F.col("key"), cuts)).withColumn("piece", piece)
-    counts = placed.groupBy("shard", "piece").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(counts.select("shard", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")), "shard_starts")
-    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("key", "size"))
-    return placed.withColumn("place", place).join(starts, ["shard", "piece"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("place") - 1).alias("slot"))
+    keys = sorted_keys(docs)
+    cuts = splitters(keys, shards)
+    # Ranges only share out the sorting: one may be off by a quarter of a shard where a single text is that large.
+    ranges = sorted({*cuts, *splitters(keys, shards * pieces, tolerance=pieces / 4)})
+    key = F.col("key")
+    placed = {"shard": shard_of(key, cuts), "range": shard_of(key, ranges)}
+    counts = keys.withColumns(placed).groupBy("shard", "range").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(counts.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")), "shard_starts")
+    moved = docs.select(F.struct("*").alias("doc"), text_size().alias("size"), sort_key().alias("key")).withColumns(placed)
+    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "size"))
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
+    return moved.withColumn("place", place).join(F.broadcast(starts), "range").select(
+        *kept, "size", "shard", (F.col("start") + F.col("place") - 1).alias("slot"))
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> None:
-    """Write all columns of ``docs`` as Parquet under ``folder``/shard=0 to ``shards`` - 1, equal in text bytes.
+    """Write all columns of ``docs`` as Parquet under ``folder``/shard=0 to ``shards`` - 1, equal in text bytes and in key order.
 
     A column already named ``shard`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    keys = stored(docs.select(sort_key().alias("key"), (F.octet_length(text) + 1).cast("long").alias("size")), "shard_keys")
-    placed = docs.withColumn("shard", shard_of(sort_key(), splitters(keys, shards)))
-    placed.repartitionById(shards, "shard").write.partitionBy("shard").parquet(folder)
+    cuts = splitters(sorted_keys(docs), shards)
+    placed = docs.select(F.struct("*").alias("doc"), sort_key().alias("key")).withColumn("shard", shard_of(F.col("key"), cuts))
+    ordered = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "key")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "shard"]
+    ordered.select(*kept, "shard").write.partitionBy("shard").parquet(folder)
 
 
 def equal_byte_shards(spark, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, with their place in the shard."""
-    found = sharded(spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    found = sharded(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return found.select(
+        "doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
