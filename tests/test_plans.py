@@ -33,3 +33,12 @@ def test_cycle_chain_input_reads_only_seq_and_value(spark, data_root):
     plan = _plan(readings)
     schemas = {line.split("ReadSchema: ")[1].strip() for line in plan.splitlines() if "ReadSchema: " in line}
     assert schemas == {"struct<seq:bigint,value:string>"}
+
+
+def test_filter_on_reason_looks_up_no_values_again(spark, data_root):
+    from tubewise.operators import readings as rd
+
+    rejected = rd.rejected(q.readings_with_reasons(spark, os.path.join(data_root, "sf0.001")))
+    filters = [line for line in rejected._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert any("reason" in line for line in filters)
+    assert not any(rd.LEVEL_SUFFIX in line for line in filters)

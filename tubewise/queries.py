@@ -130,11 +130,14 @@ def seq_block_width(spark: SparkSession, folder: str, blocks: int | None = None)
     return block_width(spark, lo, hi, blocks)
 
 
+def _transitions_of(spark: SparkSession, folder: str, readings: DataFrame, skip_missing_counter: bool = False) -> DataFrame:
+    return runs.run_transitions(rd.accepted(readings), seq_block_width(spark, folder), materialize, skip_missing_counter)
+
+
 def transitions_frame(spark: SparkSession, folder: str, clock_mode: str = "historical",
                       skip_missing_counter: bool = False) -> DataFrame:
-    width = seq_block_width(spark, folder)
-    readings = rd.accepted(readings_with_reasons(spark, folder, clock_mode=clock_mode, distinct=False))
-    return runs.run_transitions(readings, width, materialize, skip_missing_counter)
+    readings = readings_with_reasons(spark, folder, clock_mode=clock_mode, distinct=False)
+    return _transitions_of(spark, folder, readings, skip_missing_counter)
 
 
 def run_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,21 +224,28 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything the cycle job sets aside, with its reason and the message as landed, written as a table."""
-    rows = rd.tube_records(rd.message_frame(messages(spark, folder)))
+    """Everything the cycle job sets aside, with its reason and the message as landed, written as a table.
+
+    Messages are parsed once, for the readings set aside and for the cycles. Their
+    texts are joined to what was set aside before landed copies are dropped, so only
+    the texts that are wanted take part in that.
+    """
+    landed = tables.furnace_messages(spark, folder)
+    rows = stored(rd.tube_records(rd.message_frame(parse_values(landed))).select(*READING_COLUMNS, "reason"), "checked_readings")
     extracted = rd.rejected(rows).select(
         F.when(F.col("prefix").isNull(), F.lit("message")).otherwise(F.lit("reading")).alias("level"), "reason", "seq",
         F.coalesce("prefix", F.lit("")).alias("prefix"),
-    )
+    ).distinct()
     reason = F.when(F.col("kind") == runs.FIRST, F.lit("no_rowkey")).when(
         F.col("reason") == "blank_test_time", F.when(F.col("ct") != -100, F.lit("no_test_time"))
     ).otherwise(F.col("reason"))
-    cycles = cycles_with_reasons(spark, folder).select(
+    transitions = _transitions_of(spark, folder, rows.filter(F.col("prefix").isNotNull()))
+    cycles = runs.cycle_times(transitions, materialize).select(
         F.lit("cycle").alias("level"), reason.alias("reason"), F.col("pos").alias("seq"), F.col("pos_prefix").alias("prefix")
     ).filter(F.col("reason").isNotNull())
-    texts = distinct_messages(spark, folder).select("seq", "value")
-    found = extracted.unionByName(cycles).join(texts, "seq")
-    return stored(found.select("level", "reason", "seq", "prefix", "value"), "quarantine")
+    found = stored(extracted.unionByName(cycles), "set_aside")
+    texts = tables.furnace_messages(spark, folder).select("seq", "value")
+    return stored(texts.join(found, "seq").select("level", "reason", "seq", "prefix", "value").distinct(), "quarantine")
 
 
 def tube_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
