@@ -50,6 +50,12 @@ def _same(a, b):
     assert _rows(a.select(*cols)) == _rows(b)
 
 
+def test_cycle_job_reads_messages_once_for_all_outputs(spark, sf_small, cut_dir, tmp_path):
+    out = str(tmp_path / "once")
+    assert len(run_cycle_job(spark, os.path.join(cut_dir, "furnace_messages"), out)) == 1
+    _same(read_readings(spark, out), q.tube_readings(spark, sf_small))
+
+
 def test_cycle_job_equals_batch(spark, sf_small, cut_dir, tmp_path):
     out = str(tmp_path / "cycles")
     run_cycle_job(spark, os.path.join(cut_dir, "furnace_messages"), out, max_files=1, catalogue=("plant_b", "cycle_cells"))

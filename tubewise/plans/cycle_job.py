@@ -20,7 +20,7 @@ from tubewise.plans import keyed
 from tubewise.plans.cell_table import ensure_table, upsert_cells
 from tubewise.schema import CYCLE_COLUMNS, READING_COLUMNS, TRANSITION_COLUMNS, ddl
 from tubewise.streaming.cycles import advance, last_transition_per_tube, split_late
-from tubewise.streaming.readings import latest_per_tube, run_readings_stream
+from tubewise.streaming.readings import latest_per_tube, write_readings
 from tubewise.streaming.sources import furnace_stream, run_stream
 
 
@@ -52,11 +52,11 @@ def run_cycle_job(spark: SparkSession, source: str | DataFrame, out: str, max_fi
     topic partition, as the export job reads them) and
     ``cycle_rejects`` (cycles that can't be computed or stored, and readings
     behind their tube's last one). With ``keep_readings`` false only the cycle
-    outputs are written. With ``every``, the queries keep running at that interval.
+    outputs are written. Each micro-batch is parsed once for all outputs. With ``every``,
+    the query keeps running at that interval.
     ``catalogue``, a namespace and a name, makes the cell table known there.
     """
     clock_mode = "exact" if corrected else "historical"
-    queries = [run_readings_stream(spark, source, out, max_files, clock_mode, every)] if keep_readings else []
     options = {"end_time_unit": "s" if corrected else "ms", "rowkey_with_tube": corrected}
     tables = {f"{out}/state/readings": READING_COLUMNS, f"{out}/state/transitions": TRANSITION_COLUMNS}
 
@@ -65,11 +65,15 @@ def run_cycle_job(spark: SparkSession, source: str | DataFrame, out: str, max_fi
         last_readings, last_transitions = (
             keyed.previous_version(s, table, batch_id, ddl(columns)) for table, columns in tables.items()
         )
-        good = rd.accepted(rd.extract(parse_messages(df), rd.CYCLE, clock_mode)[0])
-        if corrected:
-            good = good.filter(F.col("run_count") != -1)
-        good = good.select(*READING_COLUMNS).persist()
+        landed = parse_messages(df.distinct() if keep_readings else df)
+        checked = rd.tube_records(rd.message_frame(landed, rd.CYCLE, clock_mode=clock_mode), rd.CYCLE)
+        checked = checked.select(*READING_COLUMNS, "reason").persist()
         try:
+            if keep_readings:
+                write_readings(checked, out, batch_id)
+            good = rd.accepted(checked.filter(F.col("prefix").isNotNull()))
+            if corrected:
+                good = good.filter(F.col("run_count") != -1)
             fresh, late = split_late(good, last_readings)
             cycles, transitions = advance(fresh, last_readings, last_transitions, **options)
             _write_cycles(cycles, late, out, batch_id, partitions)
@@ -80,9 +84,9 @@ def run_cycle_job(spark: SparkSession, source: str | DataFrame, out: str, max_fi
             ):
                 keyed.merge_batch(s, table, batch_id, rows, ddl(columns), fold)
         finally:
-            good.unpersist()
+            checked.unpersist()
 
-    return [*queries, run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/cycles", step, every)]
+    return [run_stream(furnace_stream(spark, source, max_files), f"{out}/_checkpoints/cycles", step, every)]
 
 
 def read_cycles(spark: SparkSession, out: str) -> DataFrame:

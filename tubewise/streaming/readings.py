@@ -20,29 +20,36 @@ from tubewise.streaming.sources import furnace_stream, run_stream
 REJECT_SCHEMA = "seq bigint, prefix string, reason string"
 
 
+def write_readings(rows: DataFrame, out: str, batch_id: int) -> None:
+    """Write the checked tube rows of a micro-batch: accepted readings to ``out/readings`` (partitioned
+    by ``day``, a copy of ``ds``, since a partition's name can't tell an empty day from a null one), the
+    quarantined messages and readings to ``out/rejects`` (seq, prefix, reason).
+
+    A batch writes under its own ``batch_id`` folder, which a retry of it overwrites, so restarts neither
+    lose nor repeat rows.
+    """
+    (
+        rd.accepted(rows.filter(F.col("prefix").isNotNull())).select(*READING_COLUMNS)
+        .withColumn("day", F.col("ds"))
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(f"{out}/readings/batch_id={batch_id}")
+    )
+    rd.rejected(rows).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+
+
 def run_readings_stream(spark: SparkSession, source: str | DataFrame, out: str, max_files: int | None = None,
                         clock_mode: str = "historical", every: str | None = None) -> StreamingQuery:
-    """Continuously write accepted readings to ``out/readings`` (partitioned by ``day``, a copy of
-    ``ds``, since a partition's name can't tell an empty day from a null one) and the
-    quarantined messages and readings to ``out/rejects`` (seq, prefix, reason).
+    """Continuously write accepted readings and rejects under ``out`` (:func:`write_readings`).
 
-    Each micro-batch is parsed once and feeds both outputs. It writes under
-    its own ``batch_id`` folder, which a retry of the batch overwrites, so
-    restarts neither lose nor repeat rows.
+    Each micro-batch is parsed once and feeds both outputs.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         frame = rd.message_frame(parse_messages(df.distinct()), rd.CYCLE, clock_mode=clock_mode)
         rows = rd.tube_records(frame, rd.CYCLE).persist()
         try:
-            (
-                rd.accepted(rows.filter(F.col("prefix").isNotNull())).select(*READING_COLUMNS)
-                .withColumn("day", F.col("ds"))
-                .write.mode("overwrite")
-                .partitionBy("day")
-                .parquet(f"{out}/readings/batch_id={batch_id}")
-            )
-            rd.rejected(rows).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+            write_readings(rows, out, batch_id)
         finally:
             rows.unpersist()
 
