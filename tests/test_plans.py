@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from tests.conftest import FURNACE_DDL, furnace_rows, write_table
 from tubewise import queries as q
 
 
@@ -42,3 +43,14 @@ def test_filter_on_reason_looks_up_no_values_again(spark, data_root):
     filters = [line for line in rejected._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
     assert any("reason" in line for line in filters)
     assert not any(rd.LEVEL_SUFFIX in line for line in filters)
+
+
+def test_texts_that_are_only_passed_on_stay_in_place(spark, tmp_path):
+    rows = furnace_rows(["a", None, "b", "a"])
+    write_table(spark, str(tmp_path), "furnace_messages", rows + rows[:2] + rows[:1], FURNACE_DDL)
+    kept = q.messages_in_place(spark, str(tmp_path))
+    assert sorted(r.seq for r in kept.collect()) == sorted(r[0] for r in rows)
+    assert q.messages_in_place(spark, str(tmp_path), many=1).count() == len(rows)
+    anti = _plan(kept).split("LeftAnti")[0]
+    assert "BroadcastHashJoin" in anti and "Exchange hashpartitioning" not in anti
+    assert q.archive_raw_messages(spark, str(tmp_path)).count() == len(rows)

@@ -40,6 +40,20 @@ def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     return tables.furnace_messages(spark, folder).distinct()
 
 
+def messages_in_place(spark: SparkSession, folder: str, many: int = 2_000_000) -> DataFrame:
+    """The rows of :func:`distinct_messages` for jobs that only pass the text on: texts stay in the task that reads them.
+
+    Only messages whose seq landed more than once are shuffled to find copies. Should
+    there be more than ``many`` of those, the whole table is.
+    """
+    landed = tables.furnace_messages(spark, folder, spread_out=False)
+    repeated = stored(landed.groupBy("seq").count().filter("count > 1").select(F.col("seq").alias("again")), "repeated_seqs")
+    if repeated.count() > many:
+        return landed.distinct()
+    again = F.broadcast(repeated), F.col("seq").eqNullSafe(F.col("again"))
+    return landed.join(*again, "left_anti").unionByName(landed.join(*again, "left_semi").distinct())
+
+
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed furnace messages, one row per distinct seq, with parsed ``fields``."""
     return parse_values(distinct_messages(spark, folder))
@@ -537,8 +551,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     from tubewise.plans.outputs import archive_raw
     from tubewise.session import work_dir
 
-    raw = tables.furnace_messages(spark, folder).distinct()
-    return archive_raw(raw, work_dir(spark, "raw_archive"))
+    return archive_raw(messages_in_place(spark, folder), work_dir(spark, "raw_archive"))
 
 
 def publish_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,8 +559,7 @@ def publish_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     from tubewise.plans.outputs import publish_raw
     from tubewise.session import work_dir
 
-    raw = tables.furnace_messages(spark, folder).distinct()
-    return publish_raw(raw, work_dir(spark, "raw_topic"))
+    return publish_raw(messages_in_place(spark, folder), work_dir(spark, "raw_topic"))
 
 
 def write_csv_table(spark: SparkSession, folder: str) -> DataFrame:
