@@ -6,8 +6,10 @@ import hashlib
 import math
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -236,6 +238,40 @@ def test_token_counts_and_ids_match_the_library(docs):
     assert sorted(len(r.tokens) for r in coded) == want and all(r.round_trip for r in coded)
 
 
+def test_each_word_is_encoded_once():
+    class Counting:
+        asked: list[str] = []
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            self.asked += words
+            return [SimpleNamespace(ids=[len(word)]) for word in words]
+
+    find = piece_encoding.WordTokens(Counting(), most=3)
+    texts = pa.array([" a bb  a", "", " bb", "c "], pa.large_string())
+    words, bounds = piece_encoding.words_of(texts)
+    assert words.to_pylist() == [" a", " bb", "  a", " bb", "c", " "] and bounds.tolist() == [0, 3, 3, 4, 6]
+    sizes = [np.frombuffer(ids, np.int32).tolist() for ids in find([" a", " bb", "  a"]) + find([" bb", " " * 80])]
+    assert sizes == [[2], [3], [3], [3], [80]] and find([" a"]) == find([" a"])
+    assert Counting.asked == [" a", " bb", "  a", " " * 80, " a"]
+
+
+def test_models_with_pieces_across_words_encode_whole_texts(spark, tmp_path):
+    import sentencepiece
+
+    file = str(tmp_path / "small.model")
+    with open(file, "wb") as out:
+        sentencepiece.SentencePieceTrainer.train(
+            sentence_iterator=iter(["one two three", "two  three four", "three four five six"] * 20), model_writer=out, model_type="bpe", vocab_size=300,
+            byte_fallback=True, normalization_rule_name="identity", remove_extra_whitespaces=False, split_by_whitespace=False, minloglevel=2)
+    assert not piece_model.splits_at_spaces(piece_model.read_model(file))
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    texts = ["two three", "two  three ", "", None, "four é six"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    coded = sorted(piece_encoding.encoded(docs, file).collect())
+    assert [r.tokens for r in coded] == [library.encode(text or "") for text in texts]
+    assert all(r.round_trip for r in coded)
+
+
 def test_unigram_models_are_rebuilt():
     pieces = [("<unk>", 0.0, 2), ("▁", -3.0, 1), ("a", -2.0, 1), ("b", -2.0, 1), ("ab", -2.5, 1), ("▁ab", -3.5, 1)]
     model = piece_model.PieceModel(pieces, piece_model.UNIGRAM, False, b"", True, True, True)

@@ -2,24 +2,29 @@
 
 The model file is parsed and rebuilt as a tokenizer: its normaliser, the marker
 for spaces, unigram scores or byte-pair merges, and the fall-back to bytes.
-Batches are encoded in one call by two threads, or by as many as the task has CPUs
-(``spark.task.cpus``), and decoded again to check that no text changes.
+Where no piece reaches into the next word, texts are cut into words and each
+distinct one is encoded once; Python workers keep the tokens of those they have
+seen. New words are encoded in one call by two threads, or by as many as the task
+has CPUs (``spark.task.cpus``). The tokens of every whole text are decoded again
+to check that it doesn't change.
 ``check_parity`` compares the rebuilt tokenizer with the model's own library.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from tubewise.llm.piece_model import BPE, NORMAL, SPACE, UNIGRAM, UNKNOWN, PieceModel, read_model, splits_at_spaces
+from tubewise.llm.piece_model import BPE, BYTE, NORMAL, SPACE, UNIGRAM, UNKNOWN, PieceModel, read_model, splits_at_spaces
 from tubewise.llm.worker_memory import release_memory
 
 #: Texts in which spaces, bytes outside the vocabulary and marker characters meet.
@@ -74,11 +79,47 @@ def check_parity(tokenizer: Tokenizer, model_file: str, texts: tuple | list = PA
             raise ValueError(f"the rebuilt tokenizer differs on {text!r}: {got.ids} instead of {want}")
 
 
+def piece_bytes(model: PieceModel) -> pa.Array:
+    """What each piece stands for in a text, by id."""
+    return pa.array([
+        bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(SPACE, " ").encode() for text, _, kind in model.pieces], pa.large_binary())
+
+
+def words_of(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """All words, each with the spaces before it, and the places among them where each text begins and the last one ends."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    space = np.frombuffer(data or b"", np.uint8)[:bounds[-1]] == ord(" ")
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, bounds[-1])), data])
+    return words, np.searchsorted(starts, bounds)
+
+
+class WordTokens:
+    """Tokens of words, as bytes of 32-bit ids; keeps those of short words until it holds ``most``."""
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 400_000):
+        self.tokenizer, self.most = tokenizer, most
+        self.kept: dict[str, bytes] = {}
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        new = [word for word in words if word not in self.kept]
+        fresh = {word: array("i", e.ids).tobytes() for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        found = [fresh[word] if word in fresh else self.kept[word] for word in words]
+        if len(self.kept) + len(fresh) > self.most:
+            self.kept.clear()
+        self.kept.update((word, ids) for word, ids in fresh.items() if len(word) <= 64)
+        return found
+
+
 @cache
-def _worker_tokenizer(state: str) -> Tokenizer:
-    """The tokenizer that this Python process keeps from one task to the next."""
+def _worker_tokens(state: str) -> WordTokens:
+    """The tokenizer and the words that this Python process keeps from one task to the next."""
     os.environ.setdefault("RAYON_NUM_THREADS", str(max(2, TaskContext.get().cpus())))
-    return Tokenizer.from_str(state)
+    return WordTokens(Tokenizer.from_str(state))
 
 
 def encoded(docs: DataFrame, model_file: str) -> DataFrame:
@@ -88,21 +129,46 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     tokens. A text with the marker character itself decodes to one with a space
     there, so ``round_trip`` is false. ``model_file`` is on the driver's disk.
     """
-    tokenizer = build_tokenizer(read_model(model_file))
+    model = read_model(model_file)
+    tokenizer = build_tokenizer(model)
     check_parity(tokenizer, model_file)
-    state = tokenizer.to_str()
+    by_word = splits_at_spaces(model) and model.escape_spaces and not model.charsmap and not model.trim_spaces
+    if by_word:
+        tokenizer.normalizer = tokenizer.pre_tokenizer = None
+    state, pieces = tokenizer.to_str(), piece_bytes(model)
+    prefix = pa.scalar(" " * model.dummy_prefix, pa.large_string())
+    empty = pa.scalar("", pa.large_string())
+
+    def tokens_of(texts: pa.Array, marked: pa.Array, find: WordTokens) -> pa.ListArray:
+        if by_word:
+            words, bounds = words_of(pc.replace_substring(marked, SPACE, " "))
+        else:
+            words, bounds = texts, np.arange(len(texts) + 1)
+        distinct = words.dictionary_encode()
+        spelt = pc.replace_substring(distinct.dictionary, " ", SPACE) if by_word else distinct.dictionary
+        found = find(spelt.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lists = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), np.frombuffer(b"".join(found), np.int32))
+        ends = np.append(0, sizes[distinct.indices.to_numpy()].cumsum())
+        return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), lists.take(distinct.indices).flatten())
+
+    def decoded(tokens: pa.ListArray) -> pa.Array:
+        """The texts that ``tokens`` stand for, with the space put before each."""
+        _, offsets, data = pieces.take(tokens.values).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[tokens.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(bounds), data])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = _worker_tokenizer(state)
+        find = _worker_tokens(state)
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = [e.ids for e in worker.encode_batch_fast(texts, add_special_tokens=False)]
-                same = [a == b for a, b in zip(texts, worker.decode_batch(ids, skip_special_tokens=False))]
-                sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-                tokens = pa.ListArray.from_arrays(np.concatenate(([0], sizes.cumsum())).astype(np.int32), np.concatenate([np.array(i, np.int32) for i in ids]))
-                yield pa.RecordBatch.from_arrays([part.column(0), tokens, pa.array(sizes), pa.array(same)], ["doc_id", "tokens", "n_tokens", "round_trip"])
+            rows = max(1, batch.num_rows * (4 << 20) // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                texts = part.column(1).cast(pa.large_string()).fill_null("")
+                marked = pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(prefix, texts, empty))
+                tokens = tokens_of(texts, marked, find)
+                same = pc.equal(decoded(tokens), marked.cast(pa.large_binary()))
+                yield pa.RecordBatch.from_arrays([part.column(0), tokens, tokens.value_lengths(), same], ["doc_id", "tokens", "n_tokens", "round_trip"])
             release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
