@@ -255,6 +255,24 @@ def test_each_word_is_encoded_once():
     assert Counting.asked == [" a", " bb", "  a", " " * 80, " a"]
 
 
+def test_new_words_and_texts_are_encoded_in_small_parts():
+    class Counting:
+        asked: list[int] = []
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            self.asked.append(len(words))
+            return [SimpleNamespace(ids=[int(word)]) for word in words]
+
+    found = piece_encoding.WordTokens(Counting())([str(i) for i in range(20_000)])
+    assert np.frombuffer(b"".join(found), np.int32).tolist() == list(range(20_000)) and max(Counting.asked) <= 4096
+    texts = ["a" * 10, None, "", "b" * 250, "c", "d" * 99, "e"]
+    batch = pa.record_batch({"doc_id": range(7), "text": texts})
+    parts = [part.column(1).to_pylist() for part in piece_encoding.small_parts(batch, most=100)]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert all(sum(len(text or "") for text in part[1:]) <= 100 for part in parts)
+    assert not list(piece_encoding.small_parts(batch.slice(0, 0)))
+
+
 def test_models_with_pieces_across_words_encode_whole_texts(spark, tmp_path):
     import sentencepiece
 

@@ -98,16 +98,31 @@ def words_of(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarra
     return words, np.searchsorted(starts, bounds)
 
 
+def small_parts(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batch`` in order, in parts that exceed ``most`` bytes of text (the second column) by one text at most."""
+    filled = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).cumsum() // most
+    edges = np.unique([0, *np.flatnonzero(np.diff(filled)) + 1, batch.num_rows])
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield batch.slice(start, end - start)
+
+
 class WordTokens:
-    """Tokens of words, as bytes of 32-bit ids; keeps those of short words until it holds ``most``."""
+    """Tokens of words, as bytes of 32-bit ids; keeps those of short words until it holds ``most``.
+
+    The tokenizer describes each token at many times the size of its id, so new
+    words are given to it ``block`` at a time.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 400_000):
-        self.tokenizer, self.most = tokenizer, most
+    def __init__(self, tokenizer: Tokenizer, most: int = 200_000, block: int = 4096):
+        self.tokenizer, self.most, self.block = tokenizer, most, block
         self.kept: dict[str, bytes] = {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
         new = [word for word in words if word not in self.kept]
-        fresh = {word: array("i", e.ids).tobytes() for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        fresh = {}
+        for at in range(0, len(new), self.block):
+            part = new[at:at + self.block]
+            fresh.update((word, array("i", e.ids).tobytes()) for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
         found = [fresh[word] if word in fresh else self.kept[word] for word in words]
         if len(self.kept) + len(fresh) > self.most:
             self.kept.clear()
@@ -161,9 +176,7 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _worker_tokens(state)
         for batch in batches:
-            rows = max(1, batch.num_rows * (4 << 20) // max(1, batch.nbytes))
-            for at in range(0, batch.num_rows, rows):
-                part = batch.slice(at, rows)
+            for part in small_parts(batch):
                 texts = part.column(1).cast(pa.large_string()).fill_null("")
                 marked = pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(prefix, texts, empty))
                 tokens = tokens_of(texts, marked, find)
